@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import growth, sum_lines, total, total_or_zero
+from tallystar.functions.money import growth, total, total_or_zero
 from tallystar.functions.periods import month_label
 from tallystar.model import Star
 from tallystar.operators.joins import broadcast_if_small, lookup
 from tallystar.operators.series import over
 from tallystar.operators.stacking import union_all
-from tallystar.operators.view import sales_view
+from tallystar.operators.view import sales_view, sum_measures
 from tallystar.sources.scratch import materialize
 
 SERIES = ("dimension", "member")
@@ -24,6 +24,12 @@ SERIES = ("dimension", "member")
 MIN_HISTORY_LINES = 100
 # The part of the expected revenue by which even a very large series may stray, as one standard deviation.
 MODEL_TOLERANCE = 0.05
+# The sums over a month's lines that tell how much its revenue varies by chance.
+ORDER_SIZES = {
+    "lines": "count(*)",
+    "magnitude": "sum(abs(CAST(net_revenue AS DOUBLE)))",
+    "squares": "sum(CAST(net_revenue AS DOUBLE) * CAST(net_revenue AS DOUBLE))",
+}
 
 
 def seasonal_anomalies(star: Star, min_score: float = 4.0) -> DataFrame:
@@ -45,7 +51,7 @@ def expected_revenue(star: Star) -> DataFrame:
     months = (
         sold.selectExpr("*", "month_index AS sold_in", f"{next_sold} AS next_sold")
         .withColumn("month_index", F.expr("explode(sequence(sold_in, next_sold - 1))"))
-        .withColumns({name: F.expr(f"if(month_index = sold_in, {name}, 0)") for name in ("net_revenue", *_ORDER_SIZES)})
+        .withColumns({name: F.expr(f"if(month_index = sold_in, {name}, 0)") for name in ("net_revenue", *ORDER_SIZES)})
         .join(broadcast_if_small(curve), "month_index")
         .withColumn("relative", F.expr("CAST(net_revenue AS DOUBLE) / usual"))
     )
@@ -62,10 +68,11 @@ def expected_revenue(star: Star) -> DataFrame:
         " * level * usual AS expected",
     )
 
-    elsewhere = {name: f"(sum({name}) {over(SERIES)} - {name})" for name in _ORDER_SIZES}
+    elsewhere = {name: f"(sum({name}) {over(SERIES)} - {name})" for name in ORDER_SIZES}
     order_size = f"greatest(try_divide({elsewhere['squares']}, {elsewhere['magnitude']}), 0)"
     variance = f"{order_size} * (abs(net_revenue) + abs(expected)) / 2 + pow({MODEL_TOLERANCE} * expected, 2)"
-    score = f"if({elsewhere['lines']} >= {MIN_HISTORY_LINES}, try_divide(net_revenue - expected, sqrt({variance})), NULL)"
+    deviations = f"try_divide(net_revenue - expected, sqrt({variance}))"
+    score = f"if({elsewhere['lines']} >= {MIN_HISTORY_LINES}, {deviations}, NULL)"
     return seasoned.select(
         *SERIES,
         "label",
@@ -77,27 +84,21 @@ def expected_revenue(star: Star) -> DataFrame:
     )
 
 
-# The sums over a month's lines that tell how much its revenue varies by chance.
-_ORDER_SIZES = {
-    "lines": "count(*)",
-    "magnitude": "sum(abs(CAST(net_revenue AS DOUBLE)))",
-    "squares": "sum(CAST(net_revenue AS DOUBLE) * CAST(net_revenue AS DOUBLE))",
-}
-
-
 def _series_months(star: Star) -> DataFrame:
     """Revenue and order sizes for each month in which the company, a known region or a known product sold."""
     by_key = (
         sales_view(star, ["month_index"])
         .unpivot(["month_index", "net_revenue"], ["region_id", "product_id"], "key", "id")
         .groupBy("key", "id", "month_index")
-        .agg(sum_lines("net_revenue").alias("net_revenue"), *[F.expr(f"{s} AS {name}") for name, s in _ORDER_SIZES.items()])
+        .agg(*sum_measures(["net_revenue"]), *[F.expr(f"{value} AS {name}") for name, value in ORDER_SIZES.items()])
     )
     names = union_all(
         [
-            star["dim_region"].selectExpr("'region_id' AS key", "region_id AS id", "region_name AS member", "region_name AS label"),
+            star["dim_region"].selectExpr(
+                "'region_id' AS key", "region_id AS id", "region_name AS member", "region_name AS label"
+            ),
             star["dim_product"].selectExpr(
-                "'product_id' AS key", "product_id AS id", "CAST(product_id AS STRING) AS member", "product_name AS label"
+                "'product_id' AS key", "product_id AS id", "string(product_id) AS member", "product_name AS label"
             ),
         ]
     )
@@ -105,14 +106,15 @@ def _series_months(star: Star) -> DataFrame:
     named = lookup(by_key, names, ["key", "id"], "left", spread_by="month_index").selectExpr(
         "month_index",
         "net_revenue",
-        *_ORDER_SIZES,
-        """stack(2, substring_index(key, '_', 1), member, label, 'company', if(key = 'region_id', 'all', NULL), 'Company')
+        *ORDER_SIZES,
+        """stack(2, substring_index(key, '_', 1), member, label,
+                    'company', if(key = 'region_id', 'all', NULL), 'Company')
            AS (dimension, member, label)""",
     )
     return (
         named.where("member IS NOT NULL")
         .groupBy(*SERIES, "label", "month_index")
-        .agg(total("sum(net_revenue)").alias("net_revenue"), *[F.sum(name).alias(name) for name in _ORDER_SIZES])
+        .agg(total("sum(net_revenue)").alias("net_revenue"), *[F.sum(name).alias(name) for name in ORDER_SIZES])
     )
 
 
@@ -131,7 +133,7 @@ def _company_curve(company: DataFrame) -> DataFrame:
     months = (
         company.selectExpr("month_index AS sold_in", f"{next_sold} AS next_sold", "net_revenue")
         .selectExpr("*", "explode(sequence(sold_in, next_sold - 1)) AS month_index")
-        .selectExpr("month_index", "if(month_index = sold_in AND net_revenue > 0, double(net_revenue), NULL) AS revenue")
+        .withColumn("revenue", F.expr("if(month_index = sold_in AND net_revenue > 0, double(net_revenue), NULL)"))
     )
     flat = "median(revenue / growth_curve)"
     return _with_growth_curve(months, (), "revenue").selectExpr(

@@ -43,7 +43,7 @@ def customer_clusters(star: Star, clusters: int = 5, seed: int = 42) -> DataFram
 
     described = _standardised(customers)
     distances = [
-        " + ".join(f"({name} - {place:.9f}D) * ({name} - {place:.9f}D)" for name, place in zip(FEATURES, centre, strict=True))
+        " + ".join(f"pow({name} - {place:.9f}D, 2)" for name, place in zip(FEATURES, centre, strict=True))
         for centre in _centres(described, clusters, seed)
     ]
     grouped = described.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
@@ -58,7 +58,7 @@ def customer_clusters(star: Star, clusters: int = 5, seed: int = 42) -> DataFram
 def _standardised(customers: DataFrame) -> DataFrame:
     """Add the features, each with mean 0 and variance 1, or 0 throughout if it is constant."""
     moments = customers.selectExpr(
-        *[f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))" for value in FEATURES.values()]
+        *[f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in FEATURES.values()]
     ).first()
     # Ten digits hide the last ones, which depend on the order in which Spark happened to add.
     scaled = [
@@ -73,5 +73,7 @@ def _centres(described: DataFrame, clusters: int, seed: int) -> list:
         points = weighted_points(described, list(FEATURES), step)
         if (count := points.count()) >= clusters * MIN_POINTS_PER_CLUSTER:
             break
-    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.002)
+    if count <= clusters:
+        return sorted(points.select(*FEATURES).collect())
+    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
     return k_means.fit(in_fixed_order(points, count, list(FEATURES))).clusterCenters()

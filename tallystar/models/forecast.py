@@ -65,7 +65,9 @@ def _company_uplift(company: DataFrame, horizon: int, base_months: int) -> DataF
     return comparable.groupBy("step").agg(F.expr("sum(company) / sum(base) AS uplift"))
 
 
-def _share_outlook(history: DataFrame, company: DataFrame, by: Sequence[str], horizon: int, base_months: int) -> DataFrame:
+def _share_outlook(
+    history: DataFrame, company: DataFrame, by: Sequence[str], horizon: int, base_months: int
+) -> DataFrame:
     """Per series and step ahead: its revenue in the base months, and the factor by which its share should change."""
     series, in_base = over(by), f"step > {-base_months}"
     trading = company.selectExpr("*", f"count_if({in_base}) OVER () AS trading_months")

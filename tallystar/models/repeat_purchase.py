@@ -49,13 +49,14 @@ def repeat_purchase_model(star: Star, through: str, months: int = 3) -> DataFram
     `bought_again` is what the star shows for that period, and `recent_revenue` what they spent in the one before.
     """
     now = month_index(through)
+    recently = f"month_index BETWEEN {now - months + 1} AND {now}"
     customers = materialize(
         sales_view(star, ["full_date", "month_index"])
         .groupBy("customer_id")
         .agg(
             F.expr(f"{_standing(now - months, months)} AS rehearsal"),
             F.expr(f"{_standing(now, months)} AS present"),
-            sum_lines(f"if(month_index BETWEEN {now - months + 1} AND {now}, net_revenue, NULL)").alias("recent_revenue"),
+            sum_lines(f"if({recently}, net_revenue, NULL)").alias("recent_revenue"),
         )
     )
     probability = _fit(_described(customers, "rehearsal"))

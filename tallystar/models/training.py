@@ -11,7 +11,9 @@ from tallystar.sources.scratch import checkpoint
 POINTS_PER_TASK = 100_000
 
 
-def weighted_points(rows: DataFrame, features: Sequence[str], step: float | None, keep: Sequence[str] = ()) -> DataFrame:
+def weighted_points(
+    rows: DataFrame, features: Sequence[str], step: float | None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Snap the features to a grid of the given `step`, if any, and count the rows at each point in `weight`.
 
     Every row still counts, but the number of points depends on the grid rather than on the number of rows.

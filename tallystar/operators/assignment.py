@@ -36,7 +36,10 @@ def weight_buckets(weights: DataFrame, order_by: Sequence[str], by: Sequence[str
     """Lay the weights of each `by` series end to end from 0, as ranges from `lower_bound` to before `upper_bound`."""
     running = f"sum(weight) {over(by, ', '.join(order_by))}"
     return summed_weights(weights.select(*by, *order_by, "weight")).selectExpr(
-        "*", f"{running} - weight AS lower_bound", f"{running} AS upper_bound", f"sum(weight) {over(by)} AS total_weight"
+        "*",
+        f"{running} - weight AS lower_bound",
+        f"{running} AS upper_bound",
+        f"sum(weight) {over(by)} AS total_weight",
     )
 
 
@@ -56,7 +59,9 @@ def weighted_assign(rows: DataFrame, buckets: DataFrame, draw: str, by: Sequence
         scaled = rows.withColumn("_scale", binned.agg(scale).scalar())
     points = scaled.withColumn("bucket_point", F.expr(f"pmod({draw}, _scale.total_weight)"))
     points = points.withColumn("_bin", F.expr("bucket_point div _scale._bin_width")).drop("_scale")
-    bins = binned.selectExpr("*", "explode(sequence(lower_bound div _bin_width, (upper_bound - 1) div _bin_width)) AS _bin")
+    bins = binned.selectExpr(
+        "*", "explode(sequence(lower_bound div _bin_width, (upper_bound - 1) div _bin_width)) AS _bin"
+    )
     return (
         lookup(points, bins, [*by, "_bin"], spread_by=draw)
         .where("bucket_point >= lower_bound AND bucket_point < upper_bound")
@@ -78,9 +83,7 @@ def assign_member(rows: DataFrame, members: DataFrame, member: str, by: Sequence
 
 def assign_ranges(rows: DataFrame, rules: DataFrame, by: str, draws: Mapping[str, str]) -> DataFrame:
     """For each value in `draws`, add the step of the row's allowed range that the value's draw picks."""
-    step_counts = {
-        f"{value}_count": F.expr(f"({value}_max - {value}_min) div {value}_step + 1") for value in draws
-    }
+    step_counts = {f"{value}_count": F.expr(f"({value}_max - {value}_min) div {value}_step + 1") for value in draws}
     types = dict(rules.dtypes)
     picked = {
         value: F.expr(

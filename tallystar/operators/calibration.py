@@ -15,10 +15,13 @@ from tallystar.operators.joins import fits_broadcast, lookup
 from tallystar.operators.mix import WEIGHT_KINDS, PlannedMix
 from tallystar.operators.series import over
 from tallystar.operators.view import summarize
+from tallystar.session import shuffle_partitions, using_settings
 from tallystar.sources.scratch import checkpoint, materialize
 
 MARKET = ("year", "month", "region_id", "channel_id")
 MARKET_STEPS = {"month": "month_weight", "region_id": "region_weight", "channel_id": "channel_weight"}
+SWEEPS_PER_CHECKPOINT = 3
+MIN_CELLS_PER_TASK = 10_000
 
 
 def mix_calibration(star: Star, mix: PlannedMix, sweeps: int = 10) -> DataFrame:
@@ -29,15 +32,22 @@ def mix_calibration(star: Star, mix: PlannedMix, sweeps: int = 10) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("calibration needs at least one sweep")
-    cells = materialize(_weighted_cells(star, mix))
-    markets = materialize(_fit_markets(cells.selectExpr("*", "1D AS factor", "CAST(line_count AS DOUBLE) AS fitted")))
-    # Every sweep gives the same markets, so their size needs checking only once.
-    distribute = F.broadcast if fits_broadcast(markets) else lambda table: table
-    for _ in range(sweeps - 1):
-        markets = checkpoint(_fit_markets(_fit_products(cells, distribute(markets))))
+    weighted = materialize(_weighted_cells(star, mix))
+    spark = weighted.sparkSession
+    # Without adaptive execution a checkpoint remembers its partitioning, so no sweep has to shuffle the cells.
+    tasks = min(shuffle_partitions(spark), 1 + weighted.count() // MIN_CELLS_PER_TASK)
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}):
+        cells = checkpoint(weighted.repartition("year", "product_id"))
+        markets = materialize(_fit_markets(cells.selectExpr("*", "1D AS factor", "double(line_count) AS fitted")))
+        # Every sweep gives the same markets, so their size needs checking only once.
+        distribute = F.broadcast if fits_broadcast(markets) else lambda table: table
+        for sweep in range(1, sweeps):
+            markets = _fit_markets(_fit_products(cells, distribute(markets)))
+            if sweep % SWEEPS_PER_CHECKPOINT == 0:
+                markets = checkpoint(markets)
 
     # The steps aim at bare weights; a year's scale does not affect them, and is put in here.
-    products = cells.groupBy("year", "product_id", "product_weight").agg(F.sum("line_count").alias("lines"))
+    products = weighted.groupBy("year", "product_id", "product_weight").agg(F.sum("line_count").alias("lines"))
     scales = products.groupBy("year").agg(F.expr("sum(lines) / sum(product_weight) AS lines_per_weight"))
     fitted = lookup(_fit_products(cells, distribute(markets)), scales, ["year"], spread_by="product_id")
     return fitted.selectExpr(*MARKET, "product_id", "line_count", "fitted * lines_per_weight AS fitted_lines")
@@ -58,7 +68,8 @@ def _fit_markets(cells: DataFrame) -> DataFrame:
     )
     markets = markets.repartition("year")
     for member, weight in MARKET_STEPS.items():
-        markets = markets.withColumn("factor", F.expr(f"factor * {weight} / sum(unscaled * factor) {over(['year', member])}"))
+        member_total = f"sum(unscaled * factor) {over(['year', member])}"
+        markets = markets.withColumn("factor", F.expr(f"factor * {weight} / {member_total}"))
     return markets.select(*MARKET, "factor")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,13 @@ from tallystar.errors import DataCheckError
 from tallystar.functions.money import total
 from tallystar.model import DIMENSION_OF, KEY_OF, Star
 from tallystar.operators.controls import extract_controls
-from tallystar.operators.extracts import REVENUE_AND_PROFIT
 from tallystar.operators.feed import ENTRY_VERSION
 from tallystar.operators.joins import lookup, narrow_to
 from tallystar.operators.rules import with_rule
 from tallystar.operators.stacking import stack_named, union_all
-from tallystar.operators.view import sales_view, sum_measures, sum_totals
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, sales_view, sum_measures, sum_totals
 from tallystar.sources.scratch import materialize
 
-LINE_TOTALS = ("transactions", *REVENUE_AND_PROFIT)
-
 # The lines that each extract covers, in terms of the columns of `key_matches`.
 COVERED_BY = {
     "monthly_kpis": "known_date_key",
@@ -71,7 +68,9 @@ def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     A key is in conflict if its rows differ in more than when and under which number they were received.
     """
     repeated = materialize(repeated_keys(tables))
-    findings = [repeated.selectExpr("table_name", "1L AS duplicate_keys", "rows - 1 AS surplus_rows", "0L AS conflicting_keys")]
+    findings = [
+        repeated.selectExpr("table_name", "1L AS duplicate_keys", "rows - 1 AS surplus_rows", "0L AS conflicting_keys")
+    ]
     # Whole rows are compared only in tables that have repeated keys.
     for (name,) in repeated.select("table_name").distinct().collect():
         key = KEY_OF[name]
@@ -94,8 +93,8 @@ def _known(star: Star, key: str) -> DataFrame:
     return star[DIMENSION_OF[key]].select(key).distinct().selectExpr(key, f"true AS known_{key}")
 
 
-def key_matches(star: Star) -> DataFrame:
-    """The fact's totals, broken down only by which of its foreign keys are unknown.
+def key_matches(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """The fact's totals, broken down only by which of its foreign keys are unknown, and by its own columns in `by`.
 
     For each foreign key, `known_<key>` is true or null, and the key itself is kept only where it is unknown.
     `known_home_region` does the same for the customer's own region. Lines with no faults end up in a single row.
@@ -108,7 +107,7 @@ def key_matches(star: Star) -> DataFrame:
     lines = star.fact
     for key in small_keys:
         lines = lookup(lines, _known(star, key), [key], "left", spread_by="transaction_id")
-    buyers = lines.groupBy("customer_id", *[part for key in small_keys for part in unknown(key)])
+    buyers = lines.groupBy(*by, "customer_id", *[part for key in small_keys for part in unknown(key)])
     buyers = buyers.agg(*sum_measures(LINE_TOTALS))
 
     homes = lookup(star["dim_customer"], _known(star, "region_id"), ["region_id"], "left", spread_by="customer_id")
@@ -117,13 +116,16 @@ def key_matches(star: Star) -> DataFrame:
     )
     return (
         buyers.join(customers, "customer_id", "left")
-        .groupBy(*small_keys, *[f"known_{key}" for key in small_keys], *unknown("customer_id"), "known_home_region")
+        .groupBy(*by, *small_keys, *[f"known_{key}" for key in (*small_keys, "home_region")], *unknown("customer_id"))
         .agg(*sum_totals(LINE_TOTALS))
     )
 
 
-def check_references(star: Star) -> DataFrame:
-    """For each of the six foreign keys, the orphan rows, their distinct keys and the revenue they put at risk."""
+def check_references(star: Star, matches: DataFrame | None = None) -> DataFrame:
+    """For each of the six foreign keys, the orphan rows, their distinct keys and the revenue they put at risk.
+
+    Pass the star's `key_matches` if they are at hand already.
+    """
 
     def orphans(totals: DataFrame, child: str, keys: list[str]) -> DataFrame:
         findings = []
@@ -141,10 +143,11 @@ def check_references(star: Star) -> DataFrame:
 
     residents = star["dim_customer"].groupBy("region_id").agg(F.count("*").alias("transactions"))
     homes = residents.join(_known(star, "region_id"), "region_id", "left")
-    return orphans(key_matches(star), "fact_sales", list(DIMENSION_OF)).union(orphans(homes, "dim_customer", ["region_id"]))
+    matches = key_matches(star) if matches is None else matches
+    return orphans(matches, "fact_sales", list(DIMENSION_OF)).union(orphans(homes, "dim_customer", ["region_id"]))
 
 
-def _extracts_beside_lines(star: Star, extracts: Mapping[str, DataFrame]) -> DataFrame:
+def _extracts_beside_lines(matches: DataFrame, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per extract: its own totals, those of the lines it should cover, and those of all lines."""
 
     def line_totals(name: str) -> str:
@@ -152,13 +155,13 @@ def _extracts_beside_lines(star: Star, extracts: Mapping[str, DataFrame]) -> Dat
         sums = [f"coalesce(sum({m}) {rows}, 0) AS {scope}_{m}" for scope, rows in scopes.items() for m in LINE_TOTALS]
         return f"struct('{name}' AS extract_name, {', '.join(sums)})"
 
-    lines = key_matches(star).selectExpr(f"array({', '.join(map(line_totals, extracts))}) AS totals")
+    lines = matches.selectExpr(f"array({', '.join(map(line_totals, extracts))}) AS totals")
     return lines.selectExpr("inline(totals)").join(extract_controls(extracts), "extract_name")
 
 
 def reconcile_totals(star: Star, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """How far each extract is from the whole fact table in lines, revenue and profit, to the cent."""
-    differences = _extracts_beside_lines(star, extracts).select(
+    differences = _extracts_beside_lines(key_matches(star), extracts).select(
         "extract_name",
         F.expr("covered_transactions AS covered_lines"),
         F.expr("net_revenue AS extract_revenue"),
@@ -166,12 +169,14 @@ def reconcile_totals(star: Star, extracts: Mapping[str, DataFrame]) -> DataFrame
         total("net_revenue - all_net_revenue").alias("revenue_diff"),
         total("gross_profit - all_gross_profit").alias("profit_diff"),
     )
-    return differences.selectExpr("*", "line_diff = 0 AND revenue_diff = 0 AND coalesce(profit_diff, 0) = 0 AS balanced")
+    return differences.selectExpr(
+        "*", "line_diff = 0 AND revenue_diff = 0 AND coalesce(profit_diff, 0) = 0 AS balanced"
+    )
 
 
-def require_reconciled(star: Star, extracts: Mapping[str, DataFrame]) -> None:
-    """Stop the job unless each extract adds up to exactly the lines it covers. Orphan keys alone do not stop it."""
-    compared = _extracts_beside_lines(star, extracts).drop(*[f"all_{measure}" for measure in LINE_TOTALS])
+def require_reconciled(matches: DataFrame, extracts: Mapping[str, DataFrame]) -> None:
+    """Stop the job unless each extract adds up to exactly the lines it covers, going by their `key_matches`."""
+    compared = _extracts_beside_lines(matches, extracts).drop(*[f"all_{measure}" for measure in LINE_TOTALS])
     mismatch = " OR ".join(f"{amount} <> covered_{amount}" for amount in REVENUE_AND_PROFIT)
     require_none(compared.where(mismatch), "extracts do not add up to the lines they cover")
 
@@ -190,3 +195,25 @@ def check_channel_rules(star: Star, rules: DataFrame) -> DataFrame:
             AS bad_discount""",
     )
     return judged.where("bad_quantity OR bad_discount")
+
+
+def duplicate_bookings(lines: DataFrame) -> DataFrame:
+    """Groups of lines that are alike in everything but their id, and so may have been booked more than once.
+
+    `surplus_revenue` is what the group adds beyond a single line. A busy account can buy the same thing twice in a
+    day, so these are leads to follow up and not errors.
+    """
+    groups = lines.groupBy(*[column for column in lines.columns if column != "transaction_id"]).agg(
+        F.count("*").alias("bookings"),
+        F.min("transaction_id").alias("first_transaction_id"),
+        F.max("transaction_id").alias("last_transaction_id"),
+    )
+    return groups.where("bookings > 1").select(
+        "first_transaction_id",
+        "last_transaction_id",
+        *DIMENSION_OF,
+        "quantity",
+        "net_revenue",
+        "bookings",
+        total("(bookings - 1) * net_revenue").alias("surplus_revenue"),
+    )

@@ -81,7 +81,9 @@ def revenue_concentration(star: Star) -> DataFrame:
     return deciles.withColumns(
         {
             "revenue_share": share("net_revenue", ["year"]),
-            "cumulative_share": ratio(f"sum(net_revenue) {over(['year'], 'decile')}", f"sum(net_revenue) {over(['year'])}"),
+            "cumulative_share": ratio(
+                f"sum(net_revenue) {over(['year'], 'decile')}", f"sum(net_revenue) {over(['year'])}"
+            ),
         }
     )
 
@@ -92,4 +94,6 @@ def cross_region_sales(star: Star) -> DataFrame:
     pairs = buyers.groupBy(F.expr("region_name AS sale_region"), "customer_region").agg(
         *sum_totals(["transactions"]), F.count("*").alias("customers"), *sum_totals(["net_revenue"])
     )
-    return pairs.withColumns({f"{side}_share": share("net_revenue", [side]) for side in ("sale_region", "customer_region")})
+    return pairs.withColumns(
+        {f"{side}_share": share("net_revenue", [side]) for side in ("sale_region", "customer_region")}
+    )

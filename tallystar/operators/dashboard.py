@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import growth, ratio, total_or_zero, whole_units
 from tallystar.functions.periods import revenue_column
 from tallystar.model import Star
-from tallystar.operators.extracts import REVENUE_AND_PROFIT, customer_summary, monthly_roll_up
+from tallystar.operators.extracts import customer_summary, monthly_roll_up
 from tallystar.operators.measures import customer_rank_within
 from tallystar.operators.series import years_side_by_side
 from tallystar.operators.stacking import union_all
-from tallystar.operators.view import Filters, roll_up, summarize
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, Filters, roll_up, summarize
 
 
 def year_scorecard(star: Star, year: int, channel: str = "Online") -> DataFrame:
     """One row for a year: revenue, growth, margin, lines, and one channel's share of the known channels' revenue."""
-    measures = ["transactions", *REVENUE_AND_PROFIT]
-    totals = summarize(star, ["year", "channel_name"], measures, {"year": [year - 1, year]}, keep_unknown=True)
+    totals = summarize(star, ["year", "channel_name"], LINE_TOTALS, {"year": [year - 1, year]}, keep_unknown=True)
 
     def summed(measure: str, in_year: int = year, where: str = "true") -> str:
         return f"coalesce(sum({measure}) FILTER (WHERE year = {in_year:d} AND {where}), 0)"
@@ -55,7 +54,12 @@ def dashboard_datasets(star: Star, year: int, customers: int = 10) -> dict[str,
     both_amounts = {"revenue": "net_revenue", "profit": "gross_profit"}
     yearly = summarize(months, ["region_name", "year"], ["net_revenue"])
     return {
-        "monthly": _listed(summarize(months, ["year_month"], REVENUE_AND_PROFIT), "year_month", "year_month", both_amounts),
+        "monthly": _listed(
+            summarize(months, ["year_month"], REVENUE_AND_PROFIT),
+            order="year_month",
+            label="year_month",
+            amounts=both_amounts,
+        ),
         "regions": _listed(
             years_side_by_side(yearly, ["region_name"], [year - 1, year]),
             order=f"{after} DESC, region_name",
@@ -69,7 +73,10 @@ def dashboard_datasets(star: Star, year: int, customers: int = 10) -> dict[str,
             amounts={"revenue": "net_revenue"},
         ),
         "categories": _listed(
-            summarize(months, ["category"], REVENUE_AND_PROFIT), "net_revenue DESC, category", "category", both_amounts
+            summarize(months, ["category"], REVENUE_AND_PROFIT),
+            order="net_revenue DESC, category",
+            label="category",
+            amounts=both_amounts,
         ),
         "customers": _listed(
             customer_summary(star).limit(customers),
@@ -123,13 +130,15 @@ def report_page(star: Star, year: int, slicers: Filters | None = None, customers
     sliced = roll_up(star, grain, REVENUE_AND_PROFIT, {**slicers, "year": [year - 1, year]})
     revenue = F.col("net_revenue")
     trend = summarize(sliced, ["year_month"], REVENUE_AND_PROFIT, page)
+    regions = summarize(sliced, ["region_name"], ["net_revenue"], page)
+    channels = summarize(sliced, ["channel_name"], ["net_revenue"], page)
     leaders = customer_rank_within(star, filters={**slicers, **page}, n=customers)
     return union_all(
         [
             _cards(sliced.fact, year),
             _visual(trend, "trend", "year_month", revenue=revenue, profit=F.col("gross_profit")),
-            _visual(summarize(sliced, ["region_name"], ["net_revenue"], page), "region", "region_name", revenue=revenue),
-            _visual(summarize(sliced, ["channel_name"], ["net_revenue"], page), "channel", "channel_name", revenue=revenue),
+            _visual(regions, "region", "region_name", revenue=revenue),
+            _visual(channels, "channel", "channel_name", revenue=revenue),
             _visual(leaders, "customers", "customer_id", revenue=F.col("total_revenue")),
         ]
     )

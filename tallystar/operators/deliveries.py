@@ -93,5 +93,10 @@ def line_account(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
         *[F.expr(f"count_if(status = '{status}') AS {status}") for status in ("skipped", "rejected", "good", "loaded")]
     )
     return counts.selectExpr(
-        "file_name", "skipped + rejected + good AS lines", "skipped", "rejected", "good - loaded AS superseded", "loaded"
+        "file_name",
+        "skipped + rejected + good AS lines",
+        "skipped",
+        "rejected",
+        "good - loaded AS superseded",
+        "loaded",
     ).where("lines > 0")

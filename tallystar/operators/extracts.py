@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.model import BIGINT, INT, MONEY_TOTAL, TEXT, Star, schema_of
-from tallystar.operators.view import roll_up, summarize
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, roll_up, summarize
 
-REVENUE_AND_PROFIT = ("net_revenue", "gross_profit")
 _AMOUNTS = dict.fromkeys(REVENUE_AND_PROFIT, MONEY_TOTAL)
 
 EXTRACT_SCHEMAS = {
@@ -25,9 +24,14 @@ EXTRACT_SCHEMAS = {
 }
 
 
+def monthly_totals(star: Star) -> DataFrame:
+    """The rows of `monthly_kpis` unsorted, for calculations that order them anyway."""
+    return summarize(star, ["year_month", "year", "month"], LINE_TOTALS)
+
+
 def monthly_kpis(star: Star) -> DataFrame:
     """Lines, revenue and profit per month."""
-    return summarize(star, ["year_month", "year", "month"], ["transactions", *REVENUE_AND_PROFIT]).orderBy("year_month")
+    return monthly_totals(star).orderBy("year_month")
 
 
 def regional_monthly(star: Star) -> DataFrame:

@@ -70,3 +70,13 @@ def entries_left_out(feed: DataFrame, products: DataFrame) -> DataFrame:
     # Matching on the entry rather than the line keeps the many corrections of one line spread over the tasks.
     left_out = distinct_entries(feed).join(loaded, "entry_id", "left_anti")
     return with_fault(left_out, products).fillna({"reason": "superseded"})
+
+
+def booking_changes(versions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows to add to stored totals: each version's `booking`, and the negative of the one it `displaced`, if any.
+
+    Both are structs of `net_revenue`, `gross_profit` and whatever the totals are grouped by.
+    """
+    signed = versions.selectExpr(*keep, "stack(2, 1L, booking, -1L, displaced) AS (transactions, line)")
+    lines = signed.where("line IS NOT NULL").select(*keep, "transactions", "line.*")
+    return lines.withColumns({amount: F.expr(f"transactions * {amount}") for amount in ("net_revenue", "gross_profit")})

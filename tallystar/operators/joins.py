@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.session import shuffle_partitions
 from tallystar.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.tallystar.broadcastLimitBytes"
@@ -60,7 +61,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     There cannot be more such keys than partitions. A sample is enough to find them, since missing one costs
     balance but no rows. The list is checkpointed so that both sides of a join see the same one.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     salts = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
     return checkpoint(counts.select(*keys, salts.alias("_salts")).where("_salts > 1").limit(partitions))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import moved_beyond, ratio, rounded_percent, whole_units
 from tallystar.functions.periods import revenue_column
 from tallystar.model import Star
-from tallystar.operators.extracts import REVENUE_AND_PROFIT, customer_summary, largest_first
+from tallystar.operators.extracts import customer_summary, largest_first
 from tallystar.operators.series import over, with_trend, years_side_by_side
-from tallystar.operators.view import summarize
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, summarize
 
 ALERT_THRESHOLD_PCT = 15
 
@@ -33,7 +33,7 @@ def _revenue_trend(star: Star, by: Sequence[str], rolling_months: int = 3) -> Da
 
 def monthly_margin(star: Star) -> DataFrame:
     """Lines, revenue, profit and gross margin per month."""
-    months = summarize(star, ["year_month"], ["transactions", *REVENUE_AND_PROFIT])
+    months = summarize(star, ["year_month"], LINE_TOTALS)
     return months.select(
         "year_month",
         "transactions",
@@ -101,7 +101,7 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 
 def category_mix(star: Star) -> DataFrame:
     """Units, revenue, margin and share per category. The share is of all revenue, unknown products included."""
-    totals = summarize(star, ["category"], ["transactions", "quantity", *REVENUE_AND_PROFIT], keep_unknown=True)
+    totals = summarize(star, ["category"], ["quantity", *LINE_TOTALS], keep_unknown=True)
     categories = totals.selectExpr("*", "sum(net_revenue) OVER () AS company_revenue").where("category IS NOT NULL")
     return categories.select(
         "category",
@@ -127,14 +127,14 @@ def channel_mix(star: Star) -> DataFrame:
 
 def customer_type(first_month: str) -> Column:
     """`New` for everything a customer buys in their first month, and `Repeat` afterwards."""
-    return F.expr(f"if(year_month = {first_month}, 'New', 'Repeat') AS customer_type")
+    return F.expr(f"if(year_month = {first_month}, 'New', 'Repeat')")
 
 
 def new_vs_repeat(star: Star) -> DataFrame:
     """Monthly revenue and customers, split into new and repeat business."""
     customer_months = summarize(star, ["customer_id", "year_month"], ["net_revenue"])
     return (
-        customer_months.select("year_month", "net_revenue", customer_type(f"min(year_month) {over(['customer_id'])}"))
+        customer_months.withColumn("customer_type", customer_type(f"min(year_month) {over(['customer_id'])}"))
         .groupBy("year_month", "customer_type")
         .agg(whole_units("sum(net_revenue)").alias("net_revenue"), F.count("*").alias("distinct_customers"))
         .orderBy("year_month", "customer_type")

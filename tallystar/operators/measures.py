@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import growth, ratio, sum_lines, total
 from tallystar.model import Star
-from tallystar.operators.extracts import REVENUE_AND_PROFIT
 from tallystar.operators.joins import broadcast_if_small
 from tallystar.operators.series import over
-from tallystar.operators.view import ATTRIBUTES, Filters, sales_view, sum_totals, summarize
+from tallystar.operators.view import ATTRIBUTES, REVENUE_AND_PROFIT, Filters, sales_view, sum_totals, summarize
 
 
 def _with_history(filters: Filters | None, years: Collection[int] | None, months_back: int) -> Filters:
@@ -39,7 +38,9 @@ def _shown(rows: DataFrame, year: str, years: Collection[int] | None) -> DataFra
 
 def _as_measures(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     margin = ratio("gross_profit", "net_revenue", otherwise=0).alias("margin_ratio")
-    return totals.select(*by, F.expr("net_revenue AS total_revenue"), F.expr("gross_profit AS total_gross_profit"), margin)
+    return totals.select(
+        *by, F.expr("net_revenue AS total_revenue"), F.expr("gross_profit AS total_gross_profit"), margin
+    )
 
 
 def measure_totals(star: Star, by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
@@ -144,7 +145,8 @@ def calendar_ytd(
         .groupBy(*by, "year", period)
         .agg(total("sum(net_revenue) FILTER (WHERE full_date = sold_on)").alias(revenue))
     )
-    return periods.select(*by, period, revenue, total(f"sum({revenue}) {over([*by, 'year'], period)}").alias("ytd_revenue"))
+    so_far = total(f"sum({revenue}) {over([*by, 'year'], period)}")
+    return periods.select(*by, period, revenue, so_far.alias("ytd_revenue"))
 
 
 def trailing_daily_avg(
@@ -167,7 +169,11 @@ def trailing_daily_avg(
         {"trailing_revenue": total(f"sum(net_revenue) {span}"), "selling_days": F.expr(f"sum(days) {span}")}
     )
     return _shown(trailing, "month_index div 12", years).select(
-        *by, "year_month", "trailing_revenue", "selling_days", ratio("trailing_revenue", "selling_days").alias("daily_avg")
+        *by,
+        "year_month",
+        "trailing_revenue",
+        "selling_days",
+        ratio("trailing_revenue", "selling_days").alias("daily_avg"),
     )
 
 

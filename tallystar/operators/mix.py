@@ -109,13 +109,17 @@ def build_fact(keys: DataFrame, mix: PlannedMix, rules: DataFrame, star: Star, s
     weights = _attainable(mix, star)
     buckets = run_together(
         keys.sparkSession,
-        *[partial(materialize, weight_buckets(weights[kind], spec.keys, spec.series)) for kind, spec in WEIGHT_KINDS.items()],
+        *[
+            partial(materialize, weight_buckets(weights[kind], spec.keys, spec.series))
+            for kind, spec in WEIGHT_KINDS.items()
+        ],
     )
     lines = stable_draws(keys.select("transaction_id"), "transaction_id", LINE_DRAWS, seed)
     for (kind, spec), ranges in zip(WEIGHT_KINDS.items(), buckets, strict=True):
         lines = weighted_assign(lines, ranges, f"r_{kind}", spec.series)
     lines = lookup(lines, star["dim_channel"], ["channel_id"], spread_by="transaction_id")
-    lines = assign_ranges(lines, rules, "channel_name", {"day": "r_day", "quantity": "r_qty", "discount_rate": "r_disc"})
+    range_draws = {"day": "r_day", "quantity": "r_qty", "discount_rate": "r_disc"}
+    lines = assign_ranges(lines, rules, "channel_name", range_draws)
     lines = assign_member(lines, star["dim_customer"], "customer_id", ["region_id"], "r_cust")
     dated = lines.withColumn("date_key", F.expr("year * 10000L + month * 100 + day"))
     return line_measures(dated, star["dim_product"]).select(*FACT_COLUMNS)

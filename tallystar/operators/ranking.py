@@ -19,7 +19,8 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Slice bounds come from sampling, so the result is stored to keep them the same for every reader.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_step": F.monotonically_increasing_id()}))
+    sliced = ordered.withColumns({"_slice": F.spark_partition_id(), "_step": F.monotonically_increasing_id()})
+    return materialize(sliced)
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -27,7 +28,11 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
     `order` must leave no ties within a group, and the `by` columns must not be null.
     """
-    sliced = _sorted_slices(rows, [*by, *order])
+    return number_slices(_sorted_slices(rows, [*by, *order]), by)
+
+
+def number_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace `_slice` and `_step`, as `_sorted_slices` defines them, with `position` and `group_size`."""
     group = Window.partitionBy(*by)
     slices = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("size"), F.min("_step").alias("first_step"))
     offsets = slices.select(
@@ -37,7 +42,7 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
         F.sum("size").over(group).alias("group_size"),
     )
     placed = sliced.join(broadcast_if_small(offsets), [*by, "_slice"])
-    return placed.select(*rows.columns, F.expr("_step + _offset AS position"), "group_size")
+    return placed.selectExpr(*sliced.drop("_slice", "_step").columns, "_step + _offset AS position", "group_size")
 
 
 def with_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import growth, ratio
 from tallystar.functions.periods import revenue_column
-from tallystar.operators.extracts import REVENUE_AND_PROFIT, largest_first
+from tallystar.operators.extracts import largest_first
 from tallystar.operators.ranking import with_rank
 from tallystar.operators.series import share, with_trend, years_side_by_side
-from tallystar.operators.view import sum_totals
+from tallystar.operators.view import REVENUE_AND_PROFIT, sum_totals
 
 
 def monthly_report(monthly_kpis: DataFrame) -> DataFrame:

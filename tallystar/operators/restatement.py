@@ -19,7 +19,10 @@ def restatement_impact(star: Star, feed: DataFrame) -> DataFrame:
         sales_view(star, month)
         .join(broadcast_if_small(corrected.selectExpr("*", "true AS corrected")), "transaction_id", "left")
         .groupBy(*month)
-        .agg(sum_lines("net_revenue").alias("reported"), sum_lines("if(corrected, NULL, net_revenue)").alias("restated"))
+        .agg(
+            sum_lines("net_revenue").alias("reported"),
+            sum_lines("if(corrected, NULL, net_revenue)").alias("restated"),
+        )
     )
     from_feed = summarize(star.replace(fact_sales=priced_lines(feed, star["dim_product"])), month, ["net_revenue"])
     months = (

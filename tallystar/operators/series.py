@@ -6,7 +6,6 @@ The windows here run over totals with one row per month, never over lines, so ea
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.functions.money import ratio, total, total_or_zero
 from tallystar.functions.periods import revenue_column
@@ -33,17 +32,17 @@ def with_trend(monthly: DataFrame, by: Sequence[str] = (), rolling_months: int =
     """
     if rolling_months < 1:
         raise ValueError("a rolling average needs at least one month")
-    in_order = over(by, "year_month")
-    recent = over(by, "year_month", f"ROWS BETWEEN {rolling_months - 1:d} PRECEDING AND CURRENT ROW")
-    this_year = over([*by, "substring_index(year_month, '-', 1)"], "year_month")
-    return monthly.withColumns(
-        {
-            "prior_revenue": F.expr(f"lag(net_revenue) {in_order}"),
-            "last_year_revenue": F.expr(f"lag(net_revenue, 12) {in_order}"),
-            "rolling_total": F.expr(f"sum(net_revenue) {recent}"),
-            "rolling_count": F.expr(f"count(*) {recent}"),
-        }
-    ).withColumn("ytd_revenue", total(f"sum(net_revenue) {this_year}"))
+    # Ordering by the year first changes nothing, but lets one sort serve the year-to-date window as well.
+    in_order = over(by, "_year, year_month")
+    recent = over(by, "_year, year_month", f"ROWS BETWEEN {rolling_months - 1:d} PRECEDING AND CURRENT ROW")
+    return monthly.selectExpr("*", "substring_index(year_month, '-', 1) AS _year").selectExpr(
+        *monthly.columns,
+        f"lag(net_revenue) {in_order} AS prior_revenue",
+        f"lag(net_revenue, 12) {in_order} AS last_year_revenue",
+        f"sum(net_revenue) {recent} AS rolling_total",
+        f"count(*) {recent} AS rolling_count",
+        f"CAST(sum(net_revenue) {over([*by, '_year'], 'year_month')} AS DECIMAL(28,2)) AS ytd_revenue",
+    )
 
 
 def years_side_by_side(

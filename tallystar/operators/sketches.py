@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.draws import stable_hash
 from tallystar.model import Star
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import broadcast_if_small, lookup
 from tallystar.operators.ranking import first_rows
 from tallystar.operators.series import over
-from tallystar.operators.view import sales_view, summarize
+from tallystar.operators.view import sales_view
+from tallystar.session import shuffle_partitions
+from tallystar.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 CUSTOMER_SKETCH_BITS = 14
@@ -71,9 +73,9 @@ def frequent_purchases(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     A second pass counts just those candidates, so `estimated_lines` has no error and false alarms drop out.
     """
     pairs = lines.selectExpr("customer_id", "product_id", "xxhash64(customer_id, product_id) AS pair")
-    # One summary per core rather than per input split keeps their final merge small.
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    candidates = pairs.coalesce(cores).freqItems(["pair"], 1 / one_in).selectExpr("explode(pair_freqItems) AS pair")
+    # One summary per shuffle partition rather than per input split keeps their final merge small.
+    summaries = pairs.coalesce(shuffle_partitions(lines.sparkSession))
+    candidates = summaries.freqItems(["pair"], 1 / one_in).selectExpr("explode(pair_freqItems) AS pair")
     counted = (
         pairs.join(broadcast_if_small(candidates), "pair", "left_semi")
         .groupBy("customer_id", "product_id")
@@ -83,16 +85,25 @@ def frequent_purchases(lines: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def spot_check_sample(star: Star, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """A repeatable simple random sample of `size` lines per stratum, with the number of lines each pick stands for."""
-    lines = sales_view(star, strata).select(
-        *strata, "transaction_id", "net_revenue", stable_hash("transaction_id", "spot_check", seed).alias("ticket")
+    """A repeatable simple random sample of `size` lines per stratum, with the number of lines each pick stands for.
+
+    Every line draws a ticket, and the lowest tickets win. A first pass counts tickets by their power of two, which
+    shows exactly how high each stratum's winners go; the second then has only about twice `size` lines to sort.
+    """
+    ticket = F.shiftrightunsigned(stable_hash("transaction_id", "spot_check", seed), 1).alias("ticket")
+    lines = sales_view(star, strata).select(*strata, "transaction_id", "net_revenue", ticket)
+    lines = lines.withColumn("band", F.expr("int(log2(ticket + 1D))"))
+    bands = lines.groupBy(*strata, "band").count()
+    bands = bands.selectExpr("*", f"sum(count) {over(strata, 'band')} - count AS lower")
+    limits = bands.groupBy(*strata).agg(
+        F.sum("count").alias("stratum_lines"), F.expr(f"max(band) FILTER (WHERE lower < {size:d}) AS last_band")
     )
-    picks = first_rows(lines, strata, ["ticket", "transaction_id"], size, "drawn")
-    return picks.join(summarize(star, strata, ["transactions"]), list(strata)).selectExpr(
+    contenders = lookup(lines, materialize(limits), strata, spread_by="ticket").where("band <= last_band")
+    return first_rows(contenders, strata, ["ticket", "transaction_id"], size, "drawn").selectExpr(
         *strata,
         f"row_number() {over(strata, 'transaction_id')} AS pick_no",
         "transaction_id",
         "net_revenue",
-        "transactions AS stratum_lines",
-        f"transactions / least(transactions, {size:d}) AS sample_weight",
+        "stratum_lines",
+        f"stratum_lines / least(stratum_lines, {size:d}) AS sample_weight",
     )

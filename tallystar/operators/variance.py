@@ -1,5 +1,7 @@
 """Explaining a change in revenue: who moved, by how much, and through volume or price."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.kpis import ALERT_THRESHOLD_PCT, monthly_series
 from tallystar.operators.ranking import first_rows
 from tallystar.operators.series import over, share, years_side_by_side
-from tallystar.operators.view import sales_view, summarize
+from tallystar.operators.view import REVENUE_AND_PROFIT, sales_view, summarize
 from tallystar.sources.scratch import materialize
 
 
@@ -75,7 +77,8 @@ def anomaly_drivers(star: Star, threshold_pct: float = ALERT_THRESHOLD_PCT, n: i
         .agg(total("sum(net_revenue * direction)").alias("revenue_change"))
         .where("sign(revenue_change) = sign(company_change)")
     )
-    largest = first_rows(changes, ["year_month", "dimension"], [F.abs("revenue_change").desc(), "member_id"], n, "driver_no")
+    by_size = [F.abs("revenue_change").desc(), "member_id"]
+    largest = first_rows(changes, ["year_month", "dimension"], by_size, n, "driver_no")
     return largest.select(
         "year_month",
         "dimension",
@@ -119,6 +122,69 @@ def price_volume_bridge(star: Star, base: int, current: int) -> DataFrame:
     )
 
 
+def margin_bridge(star: Star, attribute: str, base: int, current: int) -> DataFrame:
+    """Split the change in gross margin into a mix and a rate effect per member of `attribute`, which add up to it.
+
+    The mix effect comes from revenue moving towards or away from a member whose margin was above or below the
+    company's; the rate effect from its own margin changing. A member without revenue in the base year has only the
+    latter, measured from the company's margin. Both are fractions of revenue, null if a year has none.
+    """
+    yearly = summarize(star, [attribute, "year"], REVENUE_AND_PROFIT, {"year": [base, current]})
+    sums = {
+        f"{name}_{side}": f"coalesce(max({measure}) FILTER (WHERE year = {year:d}), 0)"
+        for name, measure in (("revenue", "net_revenue"), ("profit", "gross_profit"))
+        for side, year in (("before", base), ("after", current))
+    }
+    members = yearly.groupBy(attribute).agg(*[F.expr(f"{value} AS {name}") for name, value in sums.items()])
+    members = members.withColumns(
+        {
+            "share_before": share("revenue_before"),
+            "share_after": share("revenue_after"),
+            "margin_before": ratio("profit_before", "revenue_before"),
+            "earned_before": ratio("profit_before", "sum(revenue_before) OVER ()"),
+            "earned_after": ratio("profit_after", "sum(revenue_after) OVER ()"),
+            "company_margin": ratio("sum(profit_before) OVER ()", "sum(revenue_before) OVER ()"),
+        }
+    )
+    moved = "(share_after - share_before)"
+    usual_margin = "coalesce(margin_before, company_margin)"
+    return members.withColumn("margin_after", ratio("profit_after", "revenue_after")).selectExpr(
+        attribute,
+        f"share_before AS fy{base}_share",
+        f"share_after AS fy{current}_share",
+        f"margin_before AS fy{base}_margin_ratio",
+        f"margin_after AS fy{current}_margin_ratio",
+        f"{moved} * ({usual_margin} - company_margin) AS mix_effect",
+        f"earned_after - earned_before - {moved} * {usual_margin} AS rate_effect",
+    )
+
+
+def gross_to_net(star: Star, by: Sequence[str]) -> DataFrame:
+    """Walk from gross sales through discounts and returns to net revenue, and through cost to profit.
+
+    The two `unexplained` columns hold whatever the booked totals differ from that walk, so the rows always add up.
+    """
+    steps = {
+        "gross_sales": "if(quantity >= 0, gross_revenue, 0.00)",
+        "discounts": "if(quantity >= 0, discount_amt, 0.00)",
+        "returned_gross": "if(quantity < 0, gross_revenue, 0.00)",
+        "returned_discounts": "if(quantity < 0, discount_amt, 0.00)",
+        **{amount: amount for amount in ("net_revenue", "total_cost", "gross_profit")},
+    }
+    sums = sales_view(star, by).groupBy(*by).agg(*[sum_lines(amount).alias(name) for name, amount in steps.items()])
+    return sums.withColumn("returns", total("returned_discounts - returned_gross")).select(
+        *by,
+        "gross_sales",
+        "discounts",
+        "returns",
+        total("net_revenue - (gross_sales - discounts - returns)").alias("unexplained_revenue"),
+        "net_revenue",
+        "total_cost",
+        total("gross_profit - (net_revenue - total_cost)").alias("unexplained_profit"),
+        "gross_profit",
+    )
+
+
 def channel_shift_by_region(star: Star) -> DataFrame:
     """Each channel's quarterly share of a region beside its share a year earlier, with its discounts and margin."""
     grain = ["region_name", "channel_name", "year", "quarter"]
@@ -138,7 +204,9 @@ def seasonality_index(star: Star) -> DataFrame:
     """How each calendar month compares with a category's average selling month, which scores 1."""
     months = summarize(star, ["category", "year", "month"], ["transactions", "net_revenue"])
     seasons = months.groupBy("category", "month").agg(
-        F.count("*").alias("years_observed"), F.sum("transactions").alias("lines"), F.sum("net_revenue").alias("revenue")
+        F.count("*").alias("years_observed"),
+        F.sum("transactions").alias("lines"),
+        F.sum("net_revenue").alias("revenue"),
     )
     category = over(["category"])
     return seasons.select(

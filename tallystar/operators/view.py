@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import sum_lines, total
 from tallystar.model import DIMENSION_OF, SCHEMAS, Star
-from tallystar.operators.joins import fits_broadcast, lookup
+from tallystar.operators.joins import fits_broadcast, lookup, salted_join
 from tallystar.sources.scratch import checkpoint
 
 # The attributes reached through each foreign key. `region_name` is the region of the sale and `customer_region`
@@ -27,6 +27,8 @@ ATTRIBUTES = {
     "customer_id": ("customer_name", "segment", "customer_region"),
 }
 COUNTS = ("transactions", "quantity")
+REVENUE_AND_PROFIT = ("net_revenue", "gross_profit")
+LINE_TOTALS = ("transactions", *REVENUE_AND_PROFIT)
 
 # For each attribute or fact column, the values to keep.
 Filters = Mapping[str, Collection]
@@ -37,6 +39,8 @@ class _DimensionJoin(NamedTuple):
     table: DataFrame
     attributes: list[str]
     how: str
+    filtered: bool
+    small: bool
 
 
 def sales_view(
@@ -45,8 +49,13 @@ def sales_view(
     """The lines that pass `filters`, with all their own columns and the given dimension attributes."""
     lines = _scan(star, attributes, filters or {}, keep_unknown)
     line_id = "transaction_id" if "transaction_id" in lines.columns else None
-    for join in _dimension_joins(star, attributes, filters or {}, keep_unknown):
-        lines = lookup(lines, join.table, [join.key], join.how, spread_by=line_id)
+    joins = _dimension_joins(star, attributes, filters or {}, keep_unknown)
+    # A shuffle should carry as little as it can: cheap filters go before it, and cheap attributes after it.
+    for join in sorted(joins, key=lambda join: (join.small and not join.filtered, not join.small)):
+        if join.small:
+            lines = lines.join(F.broadcast(join.table), join.key, join.how)
+        else:
+            lines = salted_join(lines, join.table, [join.key], join.how, spread_by=line_id)
     return lines
 
 
@@ -67,7 +76,7 @@ def summarize(
     rows = _scan(star, by, filters or {}, keep_unknown)
     deferred = []
     for join in _dimension_joins(star, by, filters or {}, keep_unknown):
-        if join.key != "customer_id" and fits_broadcast(join.table):
+        if join.key != "customer_id" and join.small:
             rows = rows.join(F.broadcast(join.table), join.key, join.how)
         else:
             deferred.append(join)
@@ -115,7 +124,9 @@ def _scan(star: Star, attributes: Sequence[str], filters: Filters, keep_unknown:
     return _matching(rows, {name: values for name, values in filters.items() if name in own})
 
 
-def _dimension_joins(star: Star, attributes: Sequence[str], filters: Filters, keep_unknown: bool) -> list[_DimensionJoin]:
+def _dimension_joins(
+    star: Star, attributes: Sequence[str], filters: Filters, keep_unknown: bool
+) -> list[_DimensionJoin]:
     joins, own = [], star.fact.columns
     for key, offered in ATTRIBUTES.items():
         shown = [name for name in attributes if name in offered and name not in own]
@@ -127,7 +138,8 @@ def _dimension_joins(star: Star, attributes: Sequence[str], filters: Filters, ke
         else:
             how = "left" if keep_unknown and not tested else "inner"
         table = _matching(_dimension(star, key, {*shown, *tested}, keep_unknown), tested)
-        joins.append(_DimensionJoin(key, table.select(key, *shown), shown, how))
+        small = fits_broadcast(star[DIMENSION_OF[key]])
+        joins.append(_DimensionJoin(key, table.select(key, *shown), shown, how, bool(tested), small))
     return joins
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import Star
 from tallystar.operators import checks, dashboard, extracts, kpis
+from tallystar.session import run_together
+from tallystar.sources.scratch import checkpoint
 from tallystar.sources.store import Store
 from tallystar.sources.tables import load_star
 
@@ -39,8 +41,12 @@ def export_kpis(spark: SparkSession, source: str, target: str, year: int) -> Sto
 def export_extracts(spark: SparkSession, source: str, target: str) -> Store:
     """Export the five extracts as headed, sorted CSV, provided that the files add up to the lines they cover."""
     star, output = load_star(spark, source), Store(spark, target)
-    output.write_all(extracts.all_extracts(star), "csv")
-    checks.require_reconciled(star, output.read_all(extracts.EXTRACT_SCHEMAS))
+    matches, _ = run_together(
+        spark,
+        lambda: checkpoint(checks.key_matches(star)),
+        lambda: output.write_all(extracts.all_extracts(star), "csv"),
+    )
+    checks.require_reconciled(matches, output.read_all(extracts.EXTRACT_SCHEMAS))
     output.publish()
     return output
 

@@ -1,32 +1,32 @@
 """Keeping the stored regional extract up to date from the feed, without summing the whole fact table again.
 
-The feed is applied in one *run* per month of receipt. The target holds `regional_monthly`, split by month, and
-`applied_lines`, the line versions that have taken effect. Each run is published as one release whose notes record
-it, so a stopped refresh resumes with the next run.
+The feed is applied in one *run* per month of receipt. A refresh first works out what all new runs change, which
+takes one pass over the fact, and publishes that as `line_versions` and `run_differences`. It then applies the runs
+to `regional_monthly` one by one, each as a release whose notes record it. A stopped refresh resumes with the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.periods import year_month
 from tallystar.model import Star
-from tallystar.operators.checks import LINE_TOTALS
-from tallystar.operators.feed import ENTRY_VERSION, latest_versions, usable_entries
+from tallystar.operators.feed import ENTRY_VERSION, booking_changes, latest_versions, usable_entries
 from tallystar.operators.joins import narrow_to
 from tallystar.operators.pricing import line_measures
-from tallystar.operators.view import sales_view, sum_totals, summarize
+from tallystar.operators.view import LINE_TOTALS, sales_view, sum_totals, summarize
 from tallystar.session import run_together
-from tallystar.sources.scratch import checkpoint, materialize
+from tallystar.sources.scratch import materialize
 from tallystar.sources.store import PART, Store
 from tallystar.sources.tables import load_star, load_table
 
 EXTRACT = "regional_monthly"
-APPLIED = "applied_lines"
+VERSIONS = "line_versions"
+DIFFERENCES = "run_differences"
 GRAIN = ("region_name", "year_month")
+# The extract has a row per region and month however large the fact is, so a few tasks are enough to write it.
+EXTRACT_WRITERS = 8
 
 # What a version of a line adds to the extract.
 BOOKING = "struct(region_id, year_month, net_revenue, gross_profit)"
@@ -36,38 +36,40 @@ def refresh_regional_extract(spark: SparkSession, source: str, target: str) -> S
     """Apply the runs of the feed that the extract in `target` has not seen, starting it from the fact if need be.
 
     A run whose month of receipt has gained rows since is taken up again; versions already applied are passed over.
+    The fact in `source` must stay the one that the extract was started from.
     """
-    star, output = load_star(spark, source), Store(spark, target)
-    feed = load_table(spark, source, "sales_feed").withColumn("run", year_month("received_at"))
-    if EXTRACT not in output:
-        output.write(EXTRACT, _one_file_per_month(summarize(star, GRAIN, LINE_TOTALS)))
-        output.publish()
+    star, feed, output = load_star(spark, source), load_table(spark, source, "sales_feed"), Store(spark, target)
+    _apply_prepared_runs(output)
 
-    applied = output.notes.setdefault("applied_runs", {})
-    pending = {run: rows for run, rows in sorted(feed.groupBy("run").count().collect()) if applied.get(run) != rows}
-    if not pending:
-        return output
+    def start_extract() -> None:
+        if EXTRACT not in output:
+            output.write(EXTRACT, _one_file_per_month(summarize(star, GRAIN, LINE_TOTALS)))
 
-    # The lines that all pending runs displace are looked up together, so the fact is read once and not once per run.
-    changes = materialize(_effective_versions(star, feed.where(F.col("run").isin(list(pending))), output))
-    differences = checkpoint(_differences(star, changes))
-    touched = differences.select("run", "year_month").distinct().collect()
-    for run, rows in pending.items():
-        in_run = F.col("run") == run
-        months = {row.year_month for row in touched if row.run == run}
-        _apply_run(output, changes.where(in_run), differences.where(in_run).drop("run"), months)
-        applied[run] = rows
-        output.publish()
+    run_together(spark, start_extract, lambda: _prepare_runs(star, feed, output))
+    output.publish()
+    _apply_prepared_runs(output)
     return output
 
 
 def _one_file_per_month(totals: DataFrame) -> DataFrame:
-    writers = totals.sparkSession.sparkContext.defaultParallelism
-    return totals.repartition(min(writers, 64), "year_month").withColumn(PART, F.col("year_month"))
+    return totals.repartition(EXTRACT_WRITERS, "year_month").withColumn(PART, F.col("year_month"))
+
+
+def _prepare_runs(star: Star, feed: DataFrame, output: Store) -> None:
+    """Store what each run that is new, or has grown, adds to or takes from each region and month."""
+    feed, applied = feed.withColumn("run", year_month("received_at")), output.notes.setdefault("applied_runs", {})
+    sizes = feed.groupBy("run").agg(F.count("*"), F.max("entry_id")).collect()
+    delivered = {run: {"rows": rows, "last_entry": last_entry} for run, rows, last_entry in sizes}
+    output.notes["prepared_runs"] = pending = {run: size for run, size in delivered.items() if applied.get(run) != size}
+    if pending:
+        versions = _effective_versions(star, feed.where(F.col("run").isin(list(pending))), output)
+        changes = booking_changes(output.read(VERSIONS, output.append(VERSIONS, versions)), keep=["run"])
+        differences = summarize(star.replace(fact_sales=changes), ["run", *GRAIN], LINE_TOTALS)
+        output.write(DIFFERENCES, differences.where(" OR ".join(f"{measure} <> 0" for measure in LINE_TOTALS)))
 
 
 def _effective_versions(star: Star, entries: DataFrame, output: Store) -> DataFrame:
-    """Each run's last version of a line, if newer than those applied, with the booking that it displaces."""
+    """Each run's last version of a line, if newer than those recorded, with the booking that it displaces."""
     products = star["dim_product"]
     winners = latest_versions(usable_entries(entries, products), ["transaction_id", "run"], ENTRY_VERSION)
     versions = materialize(
@@ -76,7 +78,7 @@ def _effective_versions(star: Star, entries: DataFrame, output: Store) -> DataFr
         .selectExpr("transaction_id", "run", f"struct({', '.join(ENTRY_VERSION)}) AS version", f"{BOOKING} AS booking")
     )
     original = narrow_to(sales_view(star, ["year_month"]), versions, "transaction_id")
-    earlier = narrow_to(output.read(APPLIED), versions, "transaction_id") if APPLIED in output else versions.limit(0)
+    earlier = narrow_to(output.read(VERSIONS), versions, "transaction_id") if VERSIONS in output else versions.limit(0)
     standing = latest_versions(earlier.select("transaction_id", "version", "booking"), ["transaction_id"], ["version"])
     run_before = "lag(booking) OVER (PARTITION BY transaction_id ORDER BY run)"
     return (
@@ -87,27 +89,17 @@ def _effective_versions(star: Star, entries: DataFrame, output: Store) -> DataFr
     )
 
 
-def _differences(star: Star, changes: DataFrame) -> DataFrame:
-    """What each run adds to or takes from each region and month."""
-    signed = changes.selectExpr("run", "stack(2, 1L, booking, -1L, displaced) AS (transactions, line)").selectExpr(
-        "run",
-        "line.region_id",
-        "line.year_month",
-        "transactions",
-        "transactions * line.net_revenue AS net_revenue",
-        "transactions * line.gross_profit AS gross_profit",
-    )
-    net = summarize(star.replace(fact_sales=signed), ["run", *GRAIN], LINE_TOTALS)
-    return net.where(" OR ".join(f"{measure} <> 0" for measure in LINE_TOTALS))
-
-
-def _apply_run(output: Store, changes: DataFrame, differences: DataFrame, months: Collection[str]) -> None:
-    """Rewrite the touched months of the extract, and record the versions that did it."""
-    parts = output.parts(EXTRACT, months)
-    stacked = _one_file_per_month(output.read(EXTRACT, parts).unionByName(differences))
-    updated = stacked.groupBy(*GRAIN, PART).agg(*sum_totals(LINE_TOTALS)).where("transactions > 0")
-    run_together(
-        output.spark,
-        lambda: output.append(EXTRACT, updated, replacing=parts),
-        lambda: output.append(APPLIED, changes.drop("displaced")),
-    )
+def _apply_prepared_runs(output: Store) -> None:
+    """For each prepared run in turn, rewrite the months it touches and publish."""
+    prepared = output.notes.get("prepared_runs")
+    if not prepared:
+        return
+    differences = output.read(DIFFERENCES)
+    touched = differences.select("run", "year_month").distinct().collect()
+    for run in sorted(prepared):
+        parts = output.parts(EXTRACT, {row.year_month for row in touched if row.run == run})
+        stacked = output.read(EXTRACT, parts).unionByName(differences.where(F.col("run") == run).drop("run"))
+        updated = _one_file_per_month(stacked).groupBy(*GRAIN, PART).agg(*sum_totals(LINE_TOTALS))
+        output.append(EXTRACT, updated.where("transactions > 0"), replacing=parts)
+        output.notes["applied_runs"][run] = prepared.pop(run)
+        output.publish()

@@ -22,7 +22,8 @@ def _publish_with_quality(output: Store, quality_table: str) -> Store:
 def forecast_revenue(spark: SparkSession, source: str, target: str, through: str, horizon: int = 3) -> Store:
     """Publish `revenue_forecast` per region and category for the months after `through`, and `forecast_errors`."""
     output = Store(spark, target)
-    output.write("revenue_forecast", revenue_forecast(load_star(spark, source), ["region_name", "category"], through, horizon))
+    forecasts = revenue_forecast(load_star(spark, source), ["region_name", "category"], through, horizon)
+    output.write("revenue_forecast", forecasts)
     output.write("forecast_errors", forecast_errors(output.read("revenue_forecast")))
     return _publish_with_quality(output, "forecast_errors")
 

@@ -17,13 +17,19 @@ from tallystar.operators import checks, dimensions, feed, mix, pricing
 from tallystar.operators.rules import standard_channel_rules
 from tallystar.operators.view import sum_measures
 from tallystar.plans.merge import append_unseen, merge_newer
-from tallystar.session import run_together
+from tallystar.session import run_together, using_settings
 from tallystar.sources.scratch import materialize
-from tallystar.sources.store import Store, split_by
-from tallystar.sources.tables import load_planned_mix, load_star, load_table, sale_month, write_star
+from tallystar.sources.store import Store
+from tallystar.sources.tables import load_planned_mix, load_star, load_table, open_table, sale_month, write_star
 
 DEFAULT_SEED = 42
 
+# A key grows more than tenfold on becoming a line, so Spark should pack fewer shuffled bytes into a task than usual.
+KEY_EXPANSION_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def _line_totals(lines: DataFrame) -> dict:
     return lines.agg(*sum_measures(["transactions", "net_revenue"])).first().asDict()
@@ -41,7 +47,8 @@ def rebuild_star(spark: SparkSession, source: str, target: str) -> Store:
         lambda: materialize(feed.priced_lines(entries, products)),
         lambda: output.write("rejected_entries", feed.unusable_entries(entries, products)),
     )
-    write_star(given.replace(fact_sales=lines, dim_date=dimensions.calendar_covering(lines, "date_key div 10000")), output)
+    calendar = dimensions.calendar_covering(lines, year="date_key div 10000")
+    write_star(given.replace(fact_sales=lines, dim_date=calendar), output)
 
     stored = output.read_all(STAR_TABLES)
     priced_totals, stored_totals, *_ = run_together(
@@ -60,8 +67,9 @@ def rebuild_star(spark: SparkSession, source: str, target: str) -> Store:
 def upsert_fact(spark: SparkSession, source: str, target: str) -> Store:
     """Merge the feed's new and corrected lines into the fact table in `target`.
 
-    A target without one starts from a copy of the source's. Only months that hold a replaced line are rewritten,
-    and applying the same feed again changes nothing. Unusable entries are added to `rejected_entries`.
+    A target without one starts from a copy of the source's, which the first correction splits by month. From then on
+    only months that hold a replaced line are rewritten. Applying the same feed again changes nothing. Unusable
+    entries are added to `rejected_entries`.
     """
     star, entries, output = load_star(spark, source), load_table(spark, source, "sales_feed"), Store(spark, target)
     products = star["dim_product"]
@@ -70,7 +78,7 @@ def upsert_fact(spark: SparkSession, source: str, target: str) -> Store:
         lambda: append_unseen(output, "rejected_entries", feed.unusable_entries(entries, products), ["entry_id"]),
     ]
     if "fact_sales" not in output:
-        steps.append(lambda: output.write("fact_sales", split_by(star.fact, sale_month())))
+        steps.append(lambda: output.write("fact_sales", star.fact))
     lines, *_ = run_together(spark, *steps)
     merge_newer(output, "fact_sales", lines, feed.ENTRY_VERSION, part_label=sale_month())
     checks.require_unique_keys({"fact_sales": output.read("fact_sales")})
@@ -92,8 +100,12 @@ def backfill_measures(spark: SparkSession, source: str, target: str) -> Store:
 
     Lines are rewritten where they are read, without a shuffle.
     """
-    lines, output = load_table(spark, source, "fact_sales"), Store(spark, target)
-    output.write_all({"fact_sales": pricing.with_derived_amounts(lines), "corrected_lines": pricing.misstated_lines(lines)})
+    given, output = Store(spark, source), Store(spark, target)
+    # A published table is read as stored, so that the versions that merges keep beside each line survive.
+    lines = given.read("fact_sales") if "fact_sales" in given else open_table(given, "fact_sales")
+    output.write_all(
+        {"fact_sales": pricing.with_derived_amounts(lines), "corrected_lines": pricing.misstated_lines(lines)}
+    )
     read, written = run_together(spark, lines.count, output.read("fact_sales").count)
     if read != written:
         raise DataCheckError(f"read {read} lines but stored {written}")
@@ -115,10 +127,13 @@ def build_planned_fact(spark: SparkSession, source: str, target: str, seed: int
     keys = load_table(spark, source, "sales_feed").select("transaction_id").dropna().distinct()
     planned, rules = load_planned_mix(spark, source), standard_channel_rules(spark)
     output = Store(spark, target)
-    output.write("fact_sales", mix.build_fact(keys, planned, rules, load_star(spark, source), seed))
+    lines = mix.build_fact(keys, planned, rules, load_star(spark, source), seed)
+    with using_settings(spark, KEY_EXPANSION_SETTINGS):
+        output.write("fact_sales", lines)
 
     built = output.read("fact_sales").selectExpr("transaction_id", "1 AS surplus")
     balance = built.union(keys.selectExpr("transaction_id", "-1")).groupBy("transaction_id")
-    checks.require_none(balance.agg(F.sum("surplus").alias("surplus")).where("surplus <> 0"), "keys without exactly one line")
+    unbalanced = balance.agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+    checks.require_none(unbalanced, "keys without exactly one line")
     output.publish()
     return output

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallystar.model import KEY_OF, SCHEMAS, TEXT
-from tallystar.operators.joins import broadcast_if_small, narrow_to
+from tallystar.operators.joins import broadcast_if_small, fits_broadcast, narrow_to
 from tallystar.sources.scratch import materialize
-from tallystar.sources.store import Store, split_by
+from tallystar.sources.store import PART, Store, label_of, split_by
 
 ORIGIN = StructField("origin", TEXT)
 
@@ -24,12 +24,12 @@ def merge_newer(
     matched_origin: str = "'replaced'",
     part_label: Column | None = None,
 ) -> None:
-    """Add the `incoming` rows, one per key, and let them replace stored rows of an older version.
+    """Add the `incoming` rows, one per key, and let them replace stored rows of an older version or of none.
 
-    `incoming` has the table's columns and the `version` columns, and is read twice. Versions are stored with the
-    rows, so a delivery that is merged again, or after a newer one, changes nothing. So is `origin`: `inserted`, or
-    for a replaced row the SQL expression `matched_origin`, which may use its old values as `stored_<column>`.
-    With `part_label`, the table is kept split by that expression.
+    `incoming` has the table's columns and the `version` columns. Versions are stored with the rows, so a delivery
+    that is merged again, or after a newer one, changes nothing. So is `origin`: `inserted`, or for a replaced row the
+    SQL expression `matched_origin`, which may use its old values as `stored_<column>`. With `part_label`, what is
+    written is split by that expression.
     """
 
     def laid_out(rows: DataFrame) -> DataFrame:
@@ -39,22 +39,41 @@ def merge_newer(
         target.write(table, laid_out(incoming.selectExpr("*", "'inserted' AS origin")))
         return
 
-    key, schema = KEY_OF[table], StructType([*incoming.schema, ORIGIN])
-    stored = narrow_to(target.read(table, schema=schema), incoming, key)
-    stored = stored.withColumn("label", F.lit("") if part_label is None else part_label)
-    stored = stored.selectExpr(key, *[f"{column} AS stored_{column}" for column in stored.columns if column != key])
-    stored_version = [f"stored_{column}" for column in version]
-    changes = materialize(
-        incoming.join(stored, key, "left")
-        .where(f"{stored_version[0]} IS NULL OR struct({', '.join(version)}) > struct({', '.join(stored_version)})")
-        .selectExpr(*incoming.columns, f"nvl2(stored_label, {matched_origin}, 'inserted') AS origin", "stored_label")
-    )
-    labels = {label for (label,) in changes.select("stored_label").distinct().collect()}
+    key = KEY_OF[table]
+    fields = {field.name: field for field in (*target.schema(table), *incoming.schema, ORIGIN)}
+    schema = StructType(list(fields.values()))
+    stored = target.read(table, schema=schema).withColumn("label", F.lit("") if part_label is None else part_label)
+    changes = materialize(_changes(incoming, stored, key, version, matched_origin))
+    labels = {label for (label,) in changes.select("label").distinct().collect()}
     if not labels:
         return
+
     touched = target.parts(table, labels) if labels != {None} else []
-    survivors = target.read(table, touched, schema).join(broadcast_if_small(changes.select(key)), key, "left_anti")
-    target.append(table, laid_out(survivors.unionByName(changes.drop("stored_label"))), replacing=touched)
+    replaced = changes.where("label IS NOT NULL").select(key)
+    survivors = target.read(table, touched, schema).join(broadcast_if_small(replaced), key, "left_anti")
+    if part_label is not None and fits_broadcast(replaced) and all(map(label_of, touched)):
+        # The surviving rows are still grouped by part, so only the changes need a shuffle.
+        rewritten = survivors.withColumn(PART, part_label).unionByName(laid_out(changes.drop("label")))
+    else:
+        rewritten = laid_out(survivors.unionByName(changes.drop("label")))
+    target.append(table, rewritten, replacing=touched)
+
+
+def _changes(
+    incoming: DataFrame, stored: DataFrame, key: str, version: Sequence[str], matched_origin: str
+) -> DataFrame:
+    """The incoming rows that take effect, in the columns of `stored`.
+
+    Columns that `incoming` lacks come from the replaced row: the `label` of its part, and any other source's versions.
+    """
+    old = narrow_to(stored, incoming, key).withColumnsRenamed({c: f"stored_{c}" for c in stored.columns if c != key})
+    old_version = [f"stored_{column}" for column in version]
+    carried = [f"stored_{c} AS {c}" for c in stored.columns if c not in (*incoming.columns, ORIGIN.name)]
+    return (
+        incoming.join(old, key, "left")
+        .where(f"{old_version[0]} IS NULL OR struct({', '.join(version)}) > struct({', '.join(old_version)})")
+        .selectExpr(*incoming.columns, *carried, f"nvl2(stored_label, {matched_origin}, 'inserted') AS origin")
+    )
 
 
 def read_merged(target: Store, table: str) -> DataFrame:

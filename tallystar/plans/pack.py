@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.periods import month_index
-from tallystar.model import Star
 from tallystar.operators import checks, dashboard, extracts, kpis, reports
 from tallystar.operators.joins import lookup
 from tallystar.session import run_together
+from tallystar.sources.scratch import checkpoint
 from tallystar.sources.store import Store
 from tallystar.sources.tables import load_star, open_table
 
@@ -39,39 +39,38 @@ def build_pack(spark: SparkSession, source: str, target: str, year: int) -> Stor
     return output
 
 
-def through_month(star: Star, as_of: str) -> Star:
-    """The star with only the lines that its calendar places in or before the month `as_of` (YYYY-MM)."""
-    year, month = divmod(month_index(as_of), 12)
-    # Spark copies this condition to the fact's side of the join, where it lets the scan skip later files.
-    days = star["dim_date"].where(F.col("date_key") <= year * 10000 + (month + 1) * 100 + 31).select("date_key")
-    return star.replace(fact_sales=lookup(star.fact, days, ["date_key"], "left_semi", spread_by="transaction_id"))
-
-
 def refresh_pack(spark: SparkSession, source: str, target: str, as_of: str) -> Store:
-    """Publish extracts, reports and exceptions as of a month (YYYY-MM), comparing its year with the one before.
+    """Publish extracts, reports and exceptions for the lines that the calendar places up to `as_of` (YYYY-MM).
 
     `key_findings` and `orphan_findings` describe the whole source star. Orphans do not stop the run; an extract
     that does not add up to its lines does. All tables appear together, so readers never see a mix of two packs.
     """
     whole, output = load_star(spark, source), Store(spark, target)
-    star = through_month(whole, as_of)
+    year, month = divmod(month_index(as_of), 12)
+    in_period = f"date_key <= {year}{month + 1:02d}31"
+    days = whole["dim_date"].select("date_key")
+    lines = lookup(whole.fact.where(in_period), days, ["date_key"], "left_semi", spread_by="transaction_id")
+    star = whole.replace(fact_sales=lines)
 
     def write_pack() -> None:
         output.write_all(extracts.all_extracts(star))
         written = output.read_all(extracts.EXTRACT_SCHEMAS)
         exceptions = kpis.revenue_anomalies(star.replace(fact_sales=written["monthly_kpis"]))
-        run_together(
-            spark,
-            lambda: checks.require_reconciled(star, written),
-            lambda: output.write_all({**reports.all_reports(written, int(as_of[:4])), "revenue_anomalies": exceptions}),
-        )
+        output.write_all({**reports.all_reports(written, year), "revenue_anomalies": exceptions})
+
+    def write_orphan_findings() -> DataFrame:
+        marked = whole.replace(fact_sales=whole.fact.withColumn("in_period", F.expr(in_period)))
+        matches = checkpoint(checks.key_matches(marked, by=["in_period"]))
+        output.write("orphan_findings", checks.check_references(whole, matches))
+        return matches
 
-    run_together(
+    _, matches, _ = run_together(
         spark,
         write_pack,
+        write_orphan_findings,
         lambda: output.write("key_findings", checks.check_keys(whole.tables())),
-        lambda: output.write("orphan_findings", checks.check_references(whole)),
     )
+    checks.require_reconciled(matches.where("in_period AND known_date_key"), output.read_all(extracts.EXTRACT_SCHEMAS))
     output.notes["as_of"] = as_of
     output.publish()
     return output

@@ -90,7 +90,8 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_COHORTS_SQL = f"""
-WITH starts AS (SELECT customer_id, min(year_month) AS cohort_month, min(full_date) AS start FROM {DATED_LINES} GROUP BY 1),
+WITH starts AS (
+    SELECT customer_id, min(year_month) AS cohort_month, min(full_date) AS start FROM {DATED_LINES} GROUP BY 1),
 sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM starts GROUP BY 1),
 activity AS (
     SELECT cohort_month, date_diff('month', start, full_date)::INT AS months_since, cohort_customers,
@@ -114,7 +115,8 @@ WITH movements AS (
                 ELSE ['shrunk', 'flat', 'grown'][sign({revenue_in(2025)} - {revenue_in(2024)}) + 2] END AS movement
     FROM {DATED_LINES} GROUP BY customer_id HAVING bool_or(year IN (2024, 2025)))
 SELECT segment, movement, count(DISTINCT customer_id) AS customers, {_BOTH_YEARS}, {_CHANGE}
-FROM {DATED_LINES} JOIN movements USING (customer_id) JOIN dim_customer USING (customer_id) GROUP BY segment, movement"""
+FROM {DATED_LINES} JOIN movements USING (customer_id) JOIN dim_customer USING (customer_id)
+GROUP BY segment, movement"""
 
 
 def price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +139,42 @@ SELECT category, {cents("sum(n0)")} AS fy2024_revenue, {cents("sum(n1)")} AS fy2
 FROM products GROUP BY category"""
 
 
+def margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly change in gross margin, split into each category's mix and rate effects."""
+    return variance.margin_bridge(load_star(spark, folder), "category", PRIOR_YEAR, YEAR)
+
+
+MARGIN_BRIDGE_SQL = f"""
+WITH categories AS (
+    SELECT category, {revenue_in(2024)} AS r0, {revenue_in(2025)} AS r1,
+           sum(if(year = 2024, gross_profit, 0)) AS p0, sum(if(year = 2025, gross_profit, 0)) AS p1,
+           {fraction("sum(p0) OVER ()", "sum(r0) OVER ()")} AS overall
+    FROM {DATED_LINES} JOIN {CATEGORIES} USING (product_id) WHERE year IN (2024, 2025) GROUP BY category)
+SELECT category, {fraction("r0", "sum(r0) OVER ()")} AS fy2024_share,
+       {fraction("r1", "sum(r1) OVER ()")} AS fy2025_share,
+       {fraction("p0", "r0")} AS fy2024_margin_ratio, {fraction("p1", "r1")} AS fy2025_margin_ratio,
+       (fy2025_share - fy2024_share) * coalesce(fy2024_margin_ratio - overall, 0) AS mix_effect,
+       {fraction("p1 - overall * r1", "sum(r1) OVER ()")} - {fraction("p0 - overall * r0", "sum(r0) OVER ()")}
+           - mix_effect AS rate_effect
+FROM categories"""
+
+
+def gross_to_net(spark: SparkSession, folder: str) -> DataFrame:
+    """The walk from gross sales to profit for each month and channel."""
+    return variance.gross_to_net(load_star(spark, folder), ["year_month", "channel_name"])
+
+
+GROSS_TO_NET_SQL = f"""
+SELECT year_month, channel_name, {cents("sum(if(quantity < 0, 0, gross_revenue))")} AS gross_sales,
+       {cents("sum(if(quantity < 0, 0, discount_amt))")} AS discounts,
+       {cents("sum(if(quantity < 0, discount_amt - gross_revenue, 0))")} AS returns,
+       {cents("sum(net_revenue + discount_amt - gross_revenue)")} AS unexplained_revenue,
+       {cents("sum(net_revenue)")} AS net_revenue, {cents("sum(total_cost)")} AS total_cost,
+       {cents("sum(gross_profit + total_cost - net_revenue)")} AS unexplained_profit,
+       {cents("sum(gross_profit)")} AS gross_profit
+FROM {DATED_LINES} JOIN dim_channel USING (channel_id) GROUP BY ALL"""
+
+
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each year's revenue rests on the largest customers, decile by decile."""
     return customers.revenue_concentration(load_star(spark, folder))
@@ -151,7 +189,8 @@ WITH placed AS (
 SELECT year, decile, count(*) AS customers, {cents("sum(revenue)")} AS net_revenue,
        {cents("min(revenue)")} AS min_customer_revenue,
        {fraction("sum(revenue)", "sum(sum(revenue)) OVER yearly")} AS revenue_share,
-       {fraction("sum(sum(revenue)) OVER (yearly ORDER BY decile)", "sum(sum(revenue)) OVER yearly")} AS cumulative_share
+       {fraction("sum(sum(revenue)) OVER (yearly ORDER BY decile)", "sum(sum(revenue)) OVER yearly")}
+           AS cumulative_share
 FROM placed GROUP BY year, decile WINDOW yearly AS (PARTITION BY year)"""
 
 

@@ -13,7 +13,8 @@ from tallystar.sources.tables import load_star, load_table
 
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and repeated keys in the star, and in the feed before it is loaded."""
-    return checks.check_keys({**load_star(spark, folder).tables(), "sales_feed": load_table(spark, folder, "sales_feed")})
+    tables = {**load_star(spark, folder).tables(), "sales_feed": load_table(spark, folder, "sales_feed")}
+    return checks.check_keys(tables)
 
 
 def _key_findings(table: str) -> str:
@@ -92,6 +93,19 @@ FROM (SELECT *, abs(quantity::BIGINT) AS units, abs(gross_revenue)::DECIMAL(28,2
 WHERE bad_quantity OR bad_discount"""
 
 
+def duplicate_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of lines that differ only in their id, with the revenue they may have counted twice."""
+    return checks.duplicate_bookings(load_table(spark, folder, "fact_sales"))
+
+
+DUPLICATE_BOOKINGS_SQL = f"""
+SELECT first_transaction_id, last_transaction_id, {", ".join(DIMENSION_OF)}, quantity, net_revenue, bookings,
+       {cents("revenue - net_revenue")} AS surplus_revenue
+FROM (SELECT * EXCLUDE (transaction_id), min(transaction_id) AS first_transaction_id,
+             max(transaction_id) AS last_transaction_id, count(*) AS bookings, sum(net_revenue) AS revenue
+      FROM fact_sales GROUP BY ALL HAVING bookings > 1)"""
+
+
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed entry that a load leaves out, with the reason."""
     left_out = loading.quarantine_feed(spark, folder, scratch_folder(spark)).read("entries_left_out")
@@ -105,7 +119,8 @@ SELECT entry_id, transaction_id,
             ELSE 'superseded' END AS reason,
        nullif(missing, '') AS missing_columns, deliveries
 FROM (SELECT entry_id, transaction_id, product_id, count(*) AS deliveries,
-             concat_ws(',', if(transaction_id IS NULL, 'transaction_id', NULL), if(sale_date IS NULL, 'sale_date', NULL),
+             concat_ws(',', if(transaction_id IS NULL, 'transaction_id', NULL),
+                       if(sale_date IS NULL, 'sale_date', NULL),
                        if(product_id IS NULL, 'product_id', NULL), if(region_id IS NULL, 'region_id', NULL),
                        if(channel_id IS NULL, 'channel_id', NULL), if(customer_id IS NULL, 'customer_id', NULL),
                        if(quantity IS NULL, 'quantity', NULL)) AS missing

@@ -27,7 +27,8 @@ def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
 FACT_UPSERT_SQL = f"""
 WITH winners AS ({STAR_REBUILD_SQL})
 SELECT *, 'kept' AS origin FROM fact_sales ANTI JOIN winners USING (transaction_id)
-UNION ALL SELECT *, if(transaction_id IN (SELECT transaction_id FROM fact_sales), 'replaced', 'inserted') FROM winners"""
+UNION ALL
+SELECT *, if(transaction_id IN (SELECT transaction_id FROM fact_sales), 'replaced', 'inserted') FROM winners"""
 
 
 def incremental_extract_refresh(spark: SparkSession, folder: str) -> DataFrame:

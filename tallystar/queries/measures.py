@@ -62,7 +62,8 @@ def calendar_mom(spark: SparkSession, folder: str) -> DataFrame:
 
 CALENDAR_MOM_SQL = f"""
 WITH months AS (
-    SELECT customer_id, year, year_month, date_trunc('month', full_date) AS start, {cents("sum(net_revenue)")} AS revenue
+    SELECT customer_id, year, year_month, date_trunc('month', full_date) AS start,
+           {cents("sum(net_revenue)")} AS revenue
     FROM {DATED_LINES} GROUP BY ALL)
 SELECT m.customer_id, m.year_month, m.revenue AS total_revenue, p.revenue AS prior_month_revenue,
        coalesce({fraction("m.revenue - p.revenue", "p.revenue")}, 0) AS mom_ratio

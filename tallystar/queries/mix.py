@@ -30,7 +30,8 @@ def weight_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WEIGHT_BUCKETS_SQL = f"""
-SELECT *, coalesce(sum(weight) OVER (running ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS lower_bound,
+SELECT *,
+       coalesce(sum(weight) OVER (running ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS lower_bound,
        lower_bound + weight AS upper_bound, (sum(weight) OVER ({_SERIES}))::BIGINT AS total_weight
 FROM {_WEIGHTS} WINDOW running AS ({_SERIES} ORDER BY year, member)"""
 
@@ -66,7 +67,9 @@ def weighted_assign_by(spark: SparkSession, folder: str) -> DataFrame:
     for kind in ("region", "channel"):
         buckets = assignment.weight_buckets(load_table(spark, folder, f"{kind}_weights"), [f"{kind}_id"], by=["year"])
         lines = assignment.weighted_assign(lines, buckets, draw="transaction_id", by=["year"])
-    return lines.selectExpr("transaction_id", "year", "region_id AS assigned_region_id", "channel_id AS assigned_channel_id")
+    return lines.selectExpr(
+        "transaction_id", "year", "region_id AS assigned_region_id", "channel_id AS assigned_channel_id"
+    )
 
 
 WEIGHTED_ASSIGN_BY_SQL = f"""
@@ -81,7 +84,9 @@ def assign_member(spark: SparkSession, folder: str) -> DataFrame:
     """A customer for each line, spread evenly over those at home in the line's region."""
     star = load_star(spark, folder)
     lines = star.fact.select("transaction_id", "region_id")
-    assigned = assignment.assign_member(lines, star["dim_customer"], "customer_id", ["region_id"], draw="transaction_id")
+    assigned = assignment.assign_member(
+        lines, star["dim_customer"], "customer_id", ["region_id"], draw="transaction_id"
+    )
     return assigned.selectExpr(*lines.columns, "group_size AS region_customers", "customer_id AS assigned_customer_id")
 
 
@@ -97,7 +102,8 @@ SELECT * EXCLUDE (place) FROM picks JOIN members USING (region_id, place)"""
 
 def assign_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """A day, quantity and discount rate for each line, from the ranges that its channel allows."""
-    lines = sales_view(load_star(spark, folder), ["channel_name"], keep_unknown=True).select("transaction_id", "channel_name")
+    view = sales_view(load_star(spark, folder), ["channel_name"], keep_unknown=True)
+    lines = view.select("transaction_id", "channel_name")
     draws = dict.fromkeys(["day", "quantity", "discount_rate"], "transaction_id")
     assigned = assignment.assign_ranges(lines, standard_channel_rules(spark), "channel_name", draws)
     return assigned.selectExpr(*lines.columns, *[f"{value} AS assigned_{value}" for value in draws])
@@ -142,10 +148,12 @@ def mix_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scaling_step(number: int) -> str:
-    kind, member = [("month", "month"), ("region", "region_id"), ("channel", "channel_id"), ("product", "product_id")][number % 4]
+    kind = ("month", "region", "channel", "product")[number % 4]
+    member = kind if kind == "month" else f"{kind}_id"
     return f"""
     step_{number + 1} AS MATERIALIZED (
-        SELECT c.* REPLACE (fitted_lines * target / sum(fitted_lines) OVER (PARTITION BY c.year, member) AS fitted_lines)
+        SELECT c.* REPLACE (
+            fitted_lines * target / sum(fitted_lines) OVER (PARTITION BY c.year, member) AS fitted_lines)
         FROM step_{number} c JOIN targets t ON kind = '{kind}' AND t.year = c.year AND member = {member})"""
 
 

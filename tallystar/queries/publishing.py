@@ -91,12 +91,15 @@ STAR_CSV_EXPORT_SQL = " UNION ALL ".join(
 def dashboard_data_export(spark: SparkSession, folder: str) -> DataFrame:
     """The web dashboard's five lists, as read back from their JSON."""
     lists = stack_named(exports.export_dashboard(spark, folder, scratch_folder(spark), YEAR).read_all(), "dataset")
-    return lists.select("dataset", "list_position", "label", "home_region", "segment", "revenue", "prior_revenue", "profit")
+    return lists.select(
+        "dataset", "list_position", "label", "home_region", "segment", "revenue", "prior_revenue", "profit"
+    )
 
 
 DASHBOARD_DATA_EXPORT_SQL = f"""
 SELECT dataset,
-       row_number() OVER (PARTITION BY dataset ORDER BY if(dataset = 'monthly', 0, amount) DESC, customer_id, label)::INT
+       row_number() OVER (PARTITION BY dataset
+                          ORDER BY if(dataset = 'monthly', 0, amount) DESC, customer_id, label)::INT
            AS list_position,
        label, home_region, segment, {whole("amount")} AS revenue, {whole("earlier")} AS prior_revenue,
        {whole("margin")} AS profit

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators import dashboard, reports
+from tallystar.operators.extracts import monthly_totals
 from tallystar.queries import extracts
 from tallystar.queries.defaults import PRIOR_YEAR, YEAR
 from tallystar.queries.sql_parts import CATEGORIES, DATED_LINES, cents, fraction, revenue_in
@@ -14,7 +15,7 @@ _GROWTH = f"{fraction('fy2025_revenue - fy2024_revenue', 'fy2024_revenue')} AS y
 
 def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     """The pack's monthly table: revenue, profit, margin, growth, rolling average and year to date."""
-    return reports.monthly_report(extracts.monthly_kpis(spark, folder))
+    return reports.monthly_report(monthly_totals(load_star(spark, folder)))
 
 
 MONTHLY_REPORT_SQL = f"""
@@ -78,7 +79,7 @@ FROM ({extracts.CUSTOMER_SUMMARY_SQL}) customers"""
 
 def latest_month_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's five headline cards for the latest month."""
-    return reports.latest_month_cards(extracts.monthly_kpis(spark, folder))
+    return reports.latest_month_cards(monthly_totals(load_star(spark, folder)))
 
 
 LATEST_MONTH_CARDS_SQL = f"""

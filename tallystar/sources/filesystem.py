@@ -67,8 +67,10 @@ def parquet_columns(table: DataFrame) -> set[str]:
     if not paths:
         return set()
     files, location = _locate(spark, paths[0])
-    source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, files.getConf())
-    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    settings = files.getConf()
+    source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, settings)
+    options = _java_class(spark, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source, options)
     try:
         schema = reader.getFileMetaData().getSchema()
         return {schema.getFieldName(position) for position in range(schema.getFieldCount())}

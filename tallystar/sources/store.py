@@ -35,6 +35,11 @@ def split_by(rows: DataFrame, label: Column) -> DataFrame:
     return rows.withColumn(PART, label).hint("rebalance", PART)
 
 
+def label_of(part: str) -> str | None:
+    """The label that all rows of a part share, or None if they were written without being split."""
+    return part.partition("=")[2] or None
+
+
 @dataclass
 class StoredTable:
     """What a release records about one table. `parts` are folders, relative to the table's own."""
@@ -64,20 +69,23 @@ class Store:
         parts = self.tables[name].parts if name in self else []
         if labels is None:
             return list(parts)
-        return [part for part in parts if "=" not in part or part.rpartition("=")[2] in labels]
+        return [part for part in parts if label_of(part) is None or label_of(part) in labels]
 
     def paths(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, for handing to other tools."""
         return [f"{self.folder}/{name}/{part}" for part in (self.parts(name) if parts is None else parts)]
 
-    def read(self, name: str, parts: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
-        """A table, or some of its parts. A wider `schema` gives nulls for columns that older files lack."""
+    def schema(self, name: str) -> StructType:
+        """A table's columns as last written."""
         if name not in self:
             raise FileNotFoundError(f"no table {name} has been published in {self.folder}")
-        table = self.tables[name]
-        schema = schema or StructType.fromJson(table.schema)
+        return StructType.fromJson(self.tables[name].schema)
+
+    def read(self, name: str, parts: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """A table, or some of its parts. A wider `schema` gives nulls for columns that older files lack."""
+        schema = schema or self.schema(name)
         if paths := self.paths(name, parts):
-            return FORMATS[table.file_format].read(self.spark, paths, schema)
+            return FORMATS[self.tables[name].file_format].read(self.spark, paths, schema)
         return lookup_table(self.spark, [], schema)
 
     def read_all(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.periods import year_month
-from tallystar.operators.checks import LINE_TOTALS
-from tallystar.operators.feed import ENTRY_VERSION, distinct_entries, latest_versions, usable_entries, with_fault
+from tallystar.operators.feed import (
+    ENTRY_VERSION,
+    booking_changes,
+    distinct_entries,
+    latest_versions,
+    usable_entries,
+    with_fault,
+)
 from tallystar.operators.pricing import line_measures
 from tallystar.operators.stacking import union_all
-from tallystar.operators.view import sum_totals
+from tallystar.operators.view import LINE_TOTALS, sum_totals
 from tallystar.session import run_together
+from tallystar.sources.scratch import cached
 from tallystar.sources.store import Store
 from tallystar.sources.tables import load_table
-from tallystar.streaming.journal import Journal, cached, with_stored
+from tallystar.streaming.journal import Journal, with_stored
 from tallystar.streaming.runner import Inbox, start
 
 
@@ -29,10 +36,11 @@ def ingest_feed(spark: SparkSession, inbox: Inbox, source: str, target: str) ->
         products = load_table(batch.sparkSession, source, "dim_product")
         with cached(with_fault(batch.distinct(), products)) as entries:
             usable = entries.where("reason IS NULL").select(*batch.columns)
+            unusable = entries.where("reason IS NOT NULL")
             run_together(
                 batch.sparkSession,
                 partial(Journal(output, "ledger", "entry_id").add_unseen, line_measures(usable, products, "entry_id")),
-                partial(Journal(output, "rejected_entries", "entry_id").add_unseen, entries.where("reason IS NOT NULL")),
+                partial(Journal(output, "rejected_entries", "entry_id").add_unseen, unusable),
             )
 
     return start(inbox.read(spark, "sales_feed"), inbox, target, apply_batch)
@@ -54,24 +62,18 @@ def track_monthly_kpis(spark: SparkSession, inbox: Inbox, source: str, target: s
         with cached(line_measures(winners, products).select("transaction_id", version, booking)) as arrived:
             effective = journal.add(_newer_versions(arrived, journal.matching(arrived)))
 
-        signed = effective.selectExpr("stack(2, 1L, booking, -1L, displaced) AS (transactions, line)")
-        changes = signed.where("line IS NOT NULL").selectExpr(
-            "line.year_month",
-            "transactions",
-            "transactions * line.net_revenue AS net_revenue",
-            "transactions * line.gross_profit AS gross_profit",
-        )
-        months = with_stored(changes, output, "monthly_kpis").groupBy("year_month").agg(*sum_totals(LINE_TOTALS))
+        changes = with_stored(booking_changes(effective), output, "monthly_kpis")
+        months = changes.groupBy("year_month").agg(*sum_totals(LINE_TOTALS))
         output.write("monthly_kpis", months.where("transactions > 0"))
 
     return start(inbox.read(spark, "sales_feed"), inbox, target, apply_batch)
 
 
-def _newer_versions(arrived: DataFrame, recorded: DataFrame | None) -> DataFrame:
+def _newer_versions(arrived: DataFrame, recorded: DataFrame) -> DataFrame:
     """The arrived versions that beat all recorded ones, with the booking that each of them displaces."""
-    recorded = arrived.limit(0) if recorded is None else recorded.select(*arrived.columns)
-    standing = latest_versions(recorded, ["transaction_id"], ["version"]).toDF("transaction_id", "standing", "displaced")
-    return arrived.join(standing, "transaction_id", "left").where("standing IS NULL OR version > standing").drop("standing")
+    standing = latest_versions(recorded, ["transaction_id"], ["version"])
+    compared = arrived.join(standing.toDF("transaction_id", "standing", "displaced"), "transaction_id", "left")
+    return compared.where("standing IS NULL OR version > standing").drop("standing")
 
 
 def monitor_deliveries(spark: SparkSession, inbox: Inbox, target: str) -> StreamingQuery:

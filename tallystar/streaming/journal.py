@@ -7,9 +7,6 @@ batch be reduced by aggregation before any key is looked up, which a stateful op
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +25,16 @@ class Journal:
         self.table = table
         self.key = key
 
-    def matching(self, rows: DataFrame) -> DataFrame | None:
-        """The recorded rows that share a key with `rows`, or None if there can be none.
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The recorded rows that share a key with `rows`, in the same columns.
 
-        Files are sorted by key, so the scan skips those outside the batch's range of keys.
+        Files are sorted by key, so the scan skips what lies outside the batch's range of keys.
         """
         if self.table not in self.output:
-            return None
+            return rows.limit(0)
         low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
-        if low is None:
-            return None
-        nearby = self.output.read(self.table).where(F.col(self.key).between(low, high))
-        return nearby.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi")
+        nearby = self.output.read(self.table).where(F.col(self.key).between(F.lit(low), F.lit(high)))
+        return nearby.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi").select(*rows.columns)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Record rows, and return them as stored, so that using them does not compute them again."""
@@ -54,17 +49,7 @@ class Journal:
 
     def add_unseen(self, rows: DataFrame) -> DataFrame:
         """`add` for those of the rows, one per key, whose key has not been recorded before."""
-        seen = self.matching(rows)
-        return self.add(rows if seen is None else rows.join(seen, self.key, "left_anti"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows at hand while several steps read them. Lost blocks are recomputed from the batch's files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+        return self.add(rows.join(self.matching(rows), self.key, "left_anti"))
 
 
 def with_stored(changes: DataFrame, output: Store, table: str) -> DataFrame:

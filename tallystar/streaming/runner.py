@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.model import SCHEMAS
+from tallystar.session import using_settings
 from tallystar.sources.store import Store
 
+# Lets Spark merge the small partitions of a cached batch, which would otherwise each become a file.
+STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -25,7 +29,9 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of `table`."""
-        return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would pass over a file that is more than a week older than the newest.
+        return reader.option("maxFileAge", "36500d").parquet(self.folder)
 
 
 def start(
@@ -53,4 +59,5 @@ def start(
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{target}/_stream").start()
+    with using_settings(rows.sparkSession, STREAM_SETTINGS):
+        return writer.option("checkpointLocation", f"{target}/_stream").start()

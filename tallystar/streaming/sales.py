@@ -8,9 +8,10 @@ from tallystar.operators.kpis import ALERT_THRESHOLD_PCT, customer_type, flagged
 from tallystar.operators.series import over
 from tallystar.operators.view import sum_measures, sum_totals, summarize
 from tallystar.session import using_settings
+from tallystar.sources.scratch import cached
 from tallystar.sources.store import Store
 from tallystar.sources.tables import load_star
-from tallystar.streaming.journal import Journal, cached, with_stored
+from tallystar.streaming.journal import Journal, with_stored
 from tallystar.streaming.runner import Inbox, start
 
 MEASURES = ("transactions", "net_revenue")
@@ -45,25 +46,36 @@ def track_new_vs_repeat(spark: SparkSession, inbox: Inbox, source: str, target:
     For the customers in a batch, and only for them, the split of their earlier months is taken back and that of all
     their months put in. A late line that reveals an earlier first purchase thereby turns a New month into Repeat.
     """
-    split = ["year_month", "customer_type"]
 
     def apply_batch(batch: DataFrame, output: Store) -> None:
         star = load_star(batch.sparkSession, source).replace(fact_sales=batch)
         journal = Journal(output, "customer_months", "customer_id")
-        with cached(summarize(star, ["customer_id", "year_month"], MEASURES)) as arrived:
-            recorded = journal.matching(arrived)
-            histories = journal.add(arrived).selectExpr("*", "1L AS sign")
-            if recorded is not None:
-                histories = histories.unionByName(recorded.selectExpr("*", "explode(array(1L, -1L)) AS sign"))
-            months = histories.groupBy("customer_id", "sign", "year_month").agg(*sum_totals(MEASURES))
-            changes = months.select(
-                "year_month",
-                customer_type(f"min(year_month) {over(['customer_id', 'sign'])}"),
-                *[F.expr(f"sign * {measure} AS {measure}") for measure in MEASURES],
-                F.expr("sign AS distinct_customers"),
-            )
-            customers = F.sum("distinct_customers").alias("distinct_customers")
-            totals = with_stored(changes, output, "new_vs_repeat").groupBy(*split).agg(*sum_totals(MEASURES), customers)
-            output.write("new_vs_repeat", totals.where("transactions > 0"))
+        totals = summarize(star, ["customer_id", "year_month"], MEASURES)
+        arrived = journal.add(totals.withColumn("release", F.lit(output.release + 1)))
+        histories = journal.matching(arrived).withColumn("earlier", F.col("release") <= output.release)
+        split = with_stored(_split_changes(histories), output, "new_vs_repeat").groupBy("year_month", "customer_type")
+        split = split.agg(*sum_totals(MEASURES), F.sum("distinct_customers").alias("distinct_customers"))
+        output.write("new_vs_repeat", split.where("transactions > 0"))
 
     return start(inbox.read(spark, "fact_sales"), inbox, target, apply_batch)
+
+
+def _split_changes(histories: DataFrame) -> DataFrame:
+    """For each customer and month, its place in the split now, and the negative of the place it had `earlier`."""
+    # The histories are monthly totals already, so one shuffle by customer can serve both the sums and the windows.
+    months = histories.repartition("customer_id").groupBy("customer_id", "year_month").agg(
+        *sum_totals(MEASURES), *[F.expr(f"sum({name}) FILTER (WHERE earlier) AS earlier_{name}") for name in MEASURES]
+    )
+    customer = over(["customer_id"])
+    typed = months.withColumns(
+        {
+            "type_now": customer_type(f"min(year_month) {customer}"),
+            "earlier_type": customer_type(f"min(if(earlier_transactions > 0, year_month, NULL)) {customer}"),
+        }
+    )
+    return typed.selectExpr(
+        "year_month",
+        """stack(2, type_now, transactions, net_revenue, 1L,
+                    earlier_type, -earlier_transactions, CAST(-earlier_net_revenue AS DECIMAL(28,2)), -1L)
+           AS (customer_type, transactions, net_revenue, distinct_customers)""",
+    ).where("transactions IS NOT NULL")
