@@ -18,6 +18,7 @@ from tallystar.queries import all_queries
 from tallystar.session import build_session
 from tallystar.sources.formats import FORMATS
 from tallystar.sources.store import Store
+from tallystar.sources.tables import load_star
 from tallystar.streaming import feed, sales
 from tallystar.streaming.runner import Inbox
 
@@ -27,6 +28,12 @@ def query(spark: SparkSession, name: str, source: str) -> DataFrame:
     return all_queries()[name](spark, source)
 
 
+def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query of your own on the six tables of a star."""
+    load_star(spark, source).register_views()
+    return spark.sql(statement)
+
+
 def show_release(spark: SparkSession, target: str) -> Store:
     """Print the current release of an output folder, with the folders that hold each table."""
     return Store(spark, target)
@@ -66,6 +73,7 @@ COMMANDS = (
     sales.track_revenue_alerts,
     sales.track_new_vs_repeat,
     query,
+    sql,
     show_release,
     list_stale,
 )

@@ -119,6 +119,11 @@ class Star:
         """All six tables, the fact first."""
         return {name: self[name] for name in STAR_TABLES}
 
+    def register_views(self) -> None:
+        """Make the six tables available to `spark.sql` under their names."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+
     def replace(self, **tables: DataFrame) -> Star:
         """A star with the named tables exchanged and the others shared with this one."""
         return Star(lambda name: tables[name] if name in tables else self[name])

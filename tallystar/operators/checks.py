@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallystar.errors import DataCheckError
 from tallystar.functions.money import total
 from tallystar.model import DIMENSION_OF, KEY_OF, Star
-from tallystar.operators.controls import extract_controls
+from tallystar.operators.controls import extract_controls, null_counts
 from tallystar.operators.feed import ENTRY_VERSION
 from tallystar.operators.joins import lookup, narrow_to
 from tallystar.operators.rules import with_rule
 from tallystar.operators.stacking import stack_named, union_all
-from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, sales_view, sum_measures, sum_totals
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, sum_measures, sum_totals
 from tallystar.sources.scratch import materialize
 
 # The lines that each extract covers, in terms of the columns of `key_matches`.
@@ -40,18 +40,6 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return keys.dropna().groupBy("table_name", "key").agg(F.count("*").alias("rows")).where("rows > 1")
 
 
-def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`row_count` and `null_count` for every column of every table."""
-
-    def per_column(rows: DataFrame) -> DataFrame:
-        nulls = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in rows.columns)
-        counts = rows.selectExpr("count(*) AS row_count", f"map({nulls}) AS nulls")
-        return counts.selectExpr("explode(nulls) AS (column_name, null_count)", "row_count")
-
-    counted = stack_named({name: per_column(rows) for name, rows in tables.items()}, "table_name")
-    return counted.select("table_name", "column_name", "row_count", "null_count")
-
-
 def require_unique_keys(tables: Mapping[str, DataFrame]) -> None:
     """Stop the job if a primary key repeats."""
     require_none(repeated_keys(tables), "primary keys repeat")
@@ -183,14 +171,15 @@ def require_reconciled(matches: DataFrame, extracts: Mapping[str, DataFrame]) ->
 
 def check_channel_rules(star: Star, rules: DataFrame) -> DataFrame:
     """The lines whose quantity or discount is outside what their channel allows. Returns are judged by their size."""
-    allowed_discount = "round(abs(gross_revenue) * rule.discount_rate_{}, 2)"
-    judged = with_rule(sales_view(star, ["channel_name"]), rules, "channel_name").selectExpr(
+    allowed_discount = "round(abs(gross_revenue) * discount_rate_{}, 2)"
+    channels = with_rule(star["dim_channel"], rules, "channel_name").select("channel_id", "channel_name", "rule.*")
+    judged = lookup(star.fact, channels, ["channel_id"], spread_by="transaction_id").selectExpr(
         "transaction_id",
         "channel_name",
         "quantity",
         "gross_revenue",
         "discount_amt",
-        "abs(CAST(quantity AS BIGINT)) NOT BETWEEN rule.quantity_min AND rule.quantity_max AS bad_quantity",
+        "abs(CAST(quantity AS BIGINT)) NOT BETWEEN quantity_min AND quantity_max AS bad_quantity",
         f"""abs(discount_amt) NOT BETWEEN {allowed_discount.format("min")} AND {allowed_discount.format("max")}
             AS bad_discount""",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.session import shuffle_partitions
-from tallystar.sources.scratch import checkpoint
+from tallystar.sources.scratch import checkpoint, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallystar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -27,6 +27,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def broadcast_summary(summary: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for an aggregate, which Spark assumes to be as large as its input until it is stored."""
+    return F.broadcast(summary) if fits_broadcast(summary) else broadcast_if_small(materialize(summary))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str | None = None
 ) -> DataFrame:

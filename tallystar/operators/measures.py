@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import growth, ratio, sum_lines, total
 from tallystar.model import Star
 from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.ranking import with_rank
 from tallystar.operators.series import over
 from tallystar.operators.view import ATTRIBUTES, REVENUE_AND_PROFIT, Filters, sales_view, sum_totals, summarize
 
@@ -177,13 +178,19 @@ def trailing_daily_avg(
     )
 
 
-def customer_rank_within(star: Star, by: Sequence[str] = (), filters: Filters | None = None, n: int = 10) -> DataFrame:
-    """The known customers ranked `n` or better by revenue within each group. Ties are kept, so there may be more.
+def customer_rank_within(
+    star: Star, by: Sequence[str] = (), filters: Filters | None = None, n: int | None = 10
+) -> DataFrame:
+    """The known customers ranked `n` or better by revenue within each group, keeping ties; all if `n` is None.
 
-    Spark plans the rank filter as a window group limit: each task passes on only its own leaders per group.
+    Spark plans the rank filter as a window group limit: each task passes on only its own leaders per group. A full
+    ranking has no such shortcut, and is spread over the cluster by `with_rank`.
     """
     totals = summarize(star, [*by, "customer_id", "customer_name"], ["net_revenue"], filters)
-    ranked = totals.selectExpr("*", f"rank() {over(by, 'net_revenue DESC')} AS place").where(f"place <= {n:d}")
+    if n is None:
+        ranked = with_rank(totals, "net_revenue", key="customer_id", name="place", by=by)
+    else:
+        ranked = totals.selectExpr("*", f"rank() {over(by, 'net_revenue DESC')} AS place").where(f"place <= {n:d}")
     return ranked.selectExpr(
         *by, "customer_id", "customer_name", "net_revenue AS total_revenue", "CAST(place AS BIGINT) AS revenue_rank"
     )

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import broadcast_summary
+from tallystar.operators.series import over
 from tallystar.sources.scratch import materialize
 
 
@@ -33,28 +34,27 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 def number_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Replace `_slice` and `_step`, as `_sorted_slices` defines them, with `position` and `group_size`."""
-    group = Window.partitionBy(*by)
     slices = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("size"), F.min("_step").alias("first_step"))
-    offsets = slices.select(
+    offsets = slices.selectExpr(
         *by,
         "_slice",
-        (F.sum("size").over(group.orderBy("_slice")) - F.expr("size + first_step")).alias("_offset"),
-        F.sum("size").over(group).alias("group_size"),
+        f"sum(size) {over(by, '_slice')} - size - first_step AS _offset",
+        f"sum(size) {over(by)} AS group_size",
     )
-    placed = sliced.join(broadcast_if_small(offsets), [*by, "_slice"])
+    placed = sliced.join(broadcast_summary(offsets), [*by, "_slice"])
     return placed.selectExpr(*sliced.drop("_slice", "_step").columns, "_step + _offset AS position", "group_size")
 
 
-def with_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
-    """Add `name`: one plus the number of rows with a larger `value`, so that ties share a rank (1, 2, 2, 4).
+def with_rank(rows: DataFrame, value: str, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add `name`: one plus the number of rows in the group with a larger `value`, so ties share a rank (1, 2, 2, 4).
 
-    `value` must not be null. The unique `key` lets a very large tie spread over several slices.
+    Neither `value` nor the `by` columns may be null. The unique `key` lets a very large tie spread over several slices.
     """
-    sliced = _sorted_slices(rows, [F.desc(value), key])
+    sliced = _sorted_slices(rows, [*by, F.desc(value), key])
     slices = (
-        sliced.groupBy("_slice", value)
+        sliced.groupBy(*by, "_slice", value)
         .count()
-        .groupBy("_slice")
+        .groupBy(*by, "_slice")
         .agg(
             F.sum("count").alias("size"),
             F.max(value).alias("_top"),
@@ -63,15 +63,16 @@ def with_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
         )
     )
     # `_tied_before` counts the rows of earlier slices that equal this slice's top value.
-    offsets = slices.selectExpr("*", "sum(at_bottom) OVER (PARTITION BY bottom ORDER BY _slice) AS tied").selectExpr(
+    in_order = over(by, "_slice")
+    offsets = slices.selectExpr("*", f"sum(at_bottom) {over([*by, 'bottom'], '_slice')} AS tied").selectExpr(
+        *by,
         "_slice",
         "_top",
-        "sum(size) OVER (ORDER BY _slice) - size AS _before",
-        "if(lag(bottom) OVER (ORDER BY _slice) = _top, lag(tied) OVER (ORDER BY _slice), 0) AS _tied_before",
+        f"sum(size) {in_order} - size AS _before",
+        f"if(lag(bottom) {in_order} = _top, lag(tied) {in_order}, 0) AS _tied_before",
     )
-    in_slice = F.rank().over(Window.partitionBy("_slice").orderBy(F.desc(value)))
-    above = F.expr(f"_before - if({value} = _top, _tied_before, 0)")
-    return sliced.join(broadcast_if_small(offsets), "_slice").select((above + in_slice).alias(name), *rows.columns)
+    rank = f"rank() {over([*by, '_slice'], f'{value} DESC')} + _before - if({value} = _top, _tied_before, 0)"
+    return sliced.join(broadcast_summary(offsets), [*by, "_slice"]).selectExpr(f"{rank} AS {name}", *rows.columns)
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:

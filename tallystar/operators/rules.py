@@ -34,6 +34,8 @@ def standard_channel_rules(spark: SparkSession) -> DataFrame:
 
 def with_rule(rows: DataFrame, rules: DataFrame, by: str) -> DataFrame:
     """Add the struct `rule`: the rule named by the row's `by` column, or else the one whose name is null."""
-    packed = rules.select(by, F.struct(*[column for column in rules.columns if column != by]).alias("rule"))
+    rule = F.struct(*[column for column in rules.columns if column != by])
+    only_rule = F.when(F.count("*") > 1, F.raise_error(f"two rules have the same {by}")).otherwise(F.first(rule))
+    packed = rules.groupBy(by).agg(only_rule.alias("rule"))
     fallback = packed.where(f"{by} IS NULL").select("rule").scalar()
     return lookup(rows, packed, [by], "left").withColumn("rule", F.coalesce("rule", fallback))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.draws import stable_hash
 from tallystar.model import Star
-from tallystar.operators.joins import broadcast_if_small, lookup
+from tallystar.operators.joins import broadcast_summary, lookup
 from tallystar.operators.ranking import first_rows
 from tallystar.operators.series import over
 from tallystar.operators.view import sales_view
@@ -67,17 +67,17 @@ def line_quantiles(star: Star, by: Sequence[str], percents: Sequence[int] = (50,
 
 
 def frequent_purchases(lines: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The customer and product pairs that account for at least one line in `one_in`, which may be up to 10,000.
+    """The customer and product pairs that account for at least one line in `one_in`, which must be below 10,000.
 
-    A first pass keeps at most `one_in` counters (Karp, Shenker and Papadimitriou, 2003) and cannot miss such a pair.
+    A first pass keeps about `one_in` counters (Karp, Shenker and Papadimitriou, 2003) and cannot miss such a pair.
     A second pass counts just those candidates, so `estimated_lines` has no error and false alarms drop out.
     """
     pairs = lines.selectExpr("customer_id", "product_id", "xxhash64(customer_id, product_id) AS pair")
     # One summary per shuffle partition rather than per input split keeps their final merge small.
     summaries = pairs.coalesce(shuffle_partitions(lines.sparkSession))
-    candidates = summaries.freqItems(["pair"], 1 / one_in).selectExpr("explode(pair_freqItems) AS pair")
+    candidates = summaries.freqItems(["pair"], 1 / (one_in + 1)).selectExpr("explode(pair_freqItems) AS pair")
     counted = (
-        pairs.join(broadcast_if_small(candidates), "pair", "left_semi")
+        pairs.join(broadcast_summary(candidates), "pair", "left_semi")
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("estimated_lines"))
     )

@@ -6,7 +6,7 @@ Each run publishes a complete new release that takes the place of the last. `Sto
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import Star
-from tallystar.operators import checks, dashboard, extracts, kpis
+from tallystar.operators import checks, controls, dashboard, extracts, kpis
 from tallystar.session import run_together
 from tallystar.sources.scratch import checkpoint
 from tallystar.sources.store import Store
@@ -52,9 +52,19 @@ def export_extracts(spark: SparkSession, source: str, target: str) -> Store:
 
 
 def export_star(spark: SparkSession, source: str, target: str) -> Store:
-    """Export the six tables as CSV for a BI tool. `load_star` on the target gives back exactly the originals."""
-    output = Store(spark, target)
-    output.write_all(load_star(spark, source).tables(), "csv")
+    """Export the six tables as CSV for a BI tool, provided that importing the files gives back the originals.
+
+    `control_totals` lets the receiver verify its own import in the same way.
+    """
+    originals, output = load_star(spark, source).tables(), Store(spark, target)
+    output.write_all(originals, "csv")
+    expected, _ = run_together(
+        spark,
+        lambda: checkpoint(controls.column_checksums(originals)),
+        lambda: output.write("control_totals", controls.column_controls(output.read_all(originals)), "csv"),
+    )
+    imported = output.read("control_totals").select(*expected.columns)
+    checks.require_none(expected.exceptAll(imported), "columns changed on their way through CSV")
     output.publish()
     return output
 

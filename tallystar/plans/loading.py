@@ -114,8 +114,12 @@ def backfill_measures(spark: SparkSession, source: str, target: str) -> Store:
 
 
 def extend_calendar(spark: SparkSession, source: str, target: str) -> Store:
-    """Store the calendar, extended by whole years to cover the feed. The new days are also kept as `days_added`."""
-    calendar, output = load_table(spark, source, "dim_date"), Store(spark, target)
+    """Extend the calendar in `target` by whole years to cover the feed. The new days are also kept as `days_added`.
+
+    A target without a calendar starts from the source's.
+    """
+    output = Store(spark, target)
+    calendar = output.read("dim_date") if "dim_date" in output else load_table(spark, source, "dim_date")
     output.write("days_added", dimensions.days_to_add(calendar, load_table(spark, source, "sales_feed")))
     output.write("dim_date", calendar.union(output.read("days_added")))
     output.publish()

@@ -49,13 +49,13 @@ def ingest_feed(spark: SparkSession, inbox: Inbox, source: str, target: str) ->
 def track_monthly_kpis(spark: SparkSession, inbox: Inbox, source: str, target: str) -> StreamingQuery:
     """Keep `monthly_kpis` current: lines, revenue and profit per month of sale, of each line's latest version.
 
-    `line_versions` records every version that took effect together with the booking it displaced, which is then
+    `line_versions` records each version that takes effect together with the booking it displaces, which is then
     taken back, also from another month.
     """
 
     def apply_batch(batch: DataFrame, output: Store) -> None:
         products = load_table(batch.sparkSession, source, "dim_product")
-        journal = Journal(output, "line_versions", "transaction_id")
+        journal = Journal(output, "line_versions", "transaction_id", condense=_standing_versions)
         winners = latest_versions(usable_entries(batch, products), ["transaction_id"], ENTRY_VERSION)
         booking = F.struct(year_month("sale_date").alias("year_month"), "net_revenue", "gross_profit").alias("booking")
         version = F.struct(*ENTRY_VERSION).alias("version")
@@ -69,10 +69,14 @@ def track_monthly_kpis(spark: SparkSession, inbox: Inbox, source: str, target: s
     return start(inbox.read(spark, "sales_feed"), inbox, target, apply_batch)
 
 
+def _standing_versions(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, ["transaction_id"], ["version"])
+
+
 def _newer_versions(arrived: DataFrame, recorded: DataFrame) -> DataFrame:
     """The arrived versions that beat all recorded ones, with the booking that each of them displaces."""
-    standing = latest_versions(recorded, ["transaction_id"], ["version"])
-    compared = arrived.join(standing.toDF("transaction_id", "standing", "displaced"), "transaction_id", "left")
+    standing = _standing_versions(recorded).toDF("transaction_id", "standing", "displaced")
+    compared = arrived.join(standing, "transaction_id", "left")
     return compared.where("standing IS NULL OR version > standing").drop("standing")
 
 

@@ -7,6 +7,8 @@ batch be reduced by aggregation before any key is looked up, which a stateful op
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ MERGE_EVERY = 16
 
 
 class Journal:
-    """An append-only table of `output` that is searched by an integer `key`."""
+    """An append-only table of `output` that is searched by an integer `key`.
+
+    `condense` may shrink older rows when their parts are merged, for example by keeping only the latest per key.
+    """
 
-    def __init__(self, output: Store, table: str, key: str):
+    def __init__(self, output: Store, table: str, key: str, condense: Callable[[DataFrame], DataFrame] | None = None):
         self.output = output
         self.table = table
         self.key = key
+        self.condense = condense or (lambda rows: rows)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The recorded rows that share a key with `rows`, in the same columns.
@@ -38,19 +44,22 @@ class Journal:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Record rows, and return them as stored, so that using them does not compute them again."""
-        added = self.output.read(self.table, self.output.append(self.table, rows.sortWithinPartitions(self.key)))
         additions = self.output.notes.setdefault("additions", {})
-        additions[self.table] = count = additions.get(self.table, 0) + 1
-        while count % MERGE_EVERY == 0:
-            recent = self.output.parts(self.table)[-MERGE_EVERY:]
-            self.output.append(self.table, self.output.read(self.table, recent).orderBy(self.key), replacing=recent)
-            count //= MERGE_EVERY
-        return added
+        self._merge_parts(additions.setdefault(self.table, 0))
+        additions[self.table] += 1
+        return self.output.read(self.table, self.output.append(self.table, rows.sortWithinPartitions(self.key)))
 
     def add_unseen(self, rows: DataFrame) -> DataFrame:
         """`add` for those of the rows, one per key, whose key has not been recorded before."""
         return self.add(rows.join(self.matching(rows), self.key, "left_anti"))
 
+    def _merge_parts(self, additions: int) -> None:
+        while additions and additions % MERGE_EVERY == 0:
+            recent = self.output.parts(self.table)[-MERGE_EVERY:]
+            merged = self.condense(self.output.read(self.table, recent)).orderBy(self.key)
+            self.output.append(self.table, merged, replacing=recent)
+            additions //= MERGE_EVERY
+
 
 def with_stored(changes: DataFrame, output: Store, table: str) -> DataFrame:
     """A batch's changes to a table of totals, stacked on the totals so far, ready to be summed."""

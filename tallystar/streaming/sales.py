@@ -49,7 +49,7 @@ def track_new_vs_repeat(spark: SparkSession, inbox: Inbox, source: str, target:
 
     def apply_batch(batch: DataFrame, output: Store) -> None:
         star = load_star(batch.sparkSession, source).replace(fact_sales=batch)
-        journal = Journal(output, "customer_months", "customer_id")
+        journal = Journal(output, "customer_months", "customer_id", condense=_one_row_per_month)
         totals = summarize(star, ["customer_id", "year_month"], MEASURES)
         arrived = journal.add(totals.withColumn("release", F.lit(output.release + 1)))
         histories = journal.matching(arrived).withColumn("earlier", F.col("release") <= output.release)
@@ -60,6 +60,10 @@ def track_new_vs_repeat(spark: SparkSession, inbox: Inbox, source: str, target:
     return start(inbox.read(spark, "fact_sales"), inbox, target, apply_batch)
 
 
+def _one_row_per_month(recorded: DataFrame) -> DataFrame:
+    return recorded.groupBy("customer_id", "year_month").agg(*sum_totals(MEASURES), F.max("release").alias("release"))
+
+
 def _split_changes(histories: DataFrame) -> DataFrame:
     """For each customer and month, its place in the split now, and the negative of the place it had `earlier`."""
     # The histories are monthly totals already, so one shuffle by customer can serve both the sums and the windows.

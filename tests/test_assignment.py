@@ -41,6 +41,13 @@ def test_ranges_include_their_lower_end_and_a_zero_weight_gets_nothing(spark):
     assert [product for _, product in sorted_rows(assigned, "id", "product_id")] == [3, 1, 1, 3, 3, 3, 1]
 
 
+def test_two_rules_for_one_channel_are_an_error_and_double_no_row(spark):
+    rules = standard_channel_rules(spark)
+    online = spark.range(1).selectExpr("id", "'Online' AS channel_name")
+    with pytest.raises(Exception, match="two rules have the same channel_name"):
+        assignment.assign_ranges(online, rules.union(rules), "channel_name", {"day": "id"}).collect()
+
+
 # The chance of each month, region, channel and product, counting only weights that can lead to a complete line.
 PLANNED_CHANCES = """
 WITH regions AS (FROM region_weights SEMI JOIN dim_customer USING (region_id) WHERE weight > 0),

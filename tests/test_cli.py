@@ -22,6 +22,12 @@ def test_a_query_is_shown_or_written(spark, folder_of, target, capsys):
     assert spark.read.csv(target, header=True).first().net_revenue == "10.00"
 
 
+def test_any_sql_can_be_run_on_the_star(spark, folder_of, capsys):
+    statement = "SELECT month_name, sum(net_revenue) FROM fact_sales JOIN dim_date USING (date_key) GROUP BY 1"
+    cli.main(["sql", folder_of(fact_sales=[line("2025-01-05", 10)]), statement])
+    assert "January" in capsys.readouterr().out
+
+
 def test_a_stream_works_through_its_inbox(spark, tmp_path, target, capsys):
     for number in (1, 2):
         write_table(tmp_path / "inbox" / f"{number}.parquet", "sales_feed", [entry(number, "2026-01-01", 1, None)])

@@ -98,6 +98,8 @@ def test_ties_share_a_rank_and_lengthen_only_the_measure(star_of):
     assert sorted_rows(ranking, "customer_id", "revenue_rank") == [(1, 1), (2, 2), (3, 2), (4, 4)]
     assert rows(kpis.top_customers(star, n=2), "customer_id") == [(1,), (2,)]
     assert sorted_rows(measures.customer_rank_within(star, n=2), "customer_id") == [(1,), (2,), (3,)]
+    everyone = measures.customer_rank_within(star, by=["year"], n=None)
+    assert sorted_rows(everyone, "customer_id", "revenue_rank") == [(1, 1), (2, 2), (3, 2), (4, 4)]
 
 
 def test_regions_are_credited_by_sale_and_customers_shown_at_home(star_of):

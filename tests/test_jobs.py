@@ -115,7 +115,8 @@ def test_a_backfill_finds_nothing_in_its_own_output(spark, folder_of, target):
 
 
 def test_the_extended_calendar_keeps_its_old_days(spark, folder_of, target):
-    loading.extend_calendar(spark, folder_of(sales_feed=[entry(1, "2026-01-01", None, "2028-03-01")]), target)
+    for sold in ("2028-03-01", "2026-03-01"):
+        loading.extend_calendar(spark, folder_of(sales_feed=[entry(1, "2026-01-01", None, sold)]), target)
     stored = load_table(spark, target, "dim_date").orderBy("date_key")
     assert [row.asDict() for row in stored.collect()] == calendar(2023, 2028)
 

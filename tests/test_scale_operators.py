@@ -44,6 +44,13 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert not joins.fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "k long"))
 
 
+def test_a_small_summary_of_a_large_table_is_measured_and_then_broadcast(spark):
+    summary = spark.range(10**7).groupBy(F.expr("id % 3 AS id")).count()
+    assert not joins.fits_broadcast(summary)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "BroadcastHashJoin" in plan_of(spark.range(5).join(joins.broadcast_summary(summary), "id"))
+
+
 @pytest.fixture
 def scores(spark, as_if_large):
     """Rows of key, group and value, with one tie so large that it spans several slices."""
@@ -53,10 +60,11 @@ def scores(spark, as_if_large):
         yield values, lookup_table(spark, values, schema_of(key=BIGINT, team=BIGINT, value=BIGINT))
 
 
-def test_ranks_across_slices_match_counting(scores):
+@pytest.mark.parametrize("by", [[], ["team"]])
+def test_ranks_across_slices_match_counting(scores, by):
     values, table = scores
-    expected = [(key, 1 + sum(other > value for *_, other in values)) for key, _, value in values]
-    assert sorted_rows(ranking.with_rank(table, "value", "key", "rank"), "key", "rank") == expected
+    expected = [(key, 1 + sum(v > value for _, t, v in values if t == team or not by)) for key, team, value in values]
+    assert sorted_rows(ranking.with_rank(table, "value", "key", "rank", by), "key", "rank") == expected
 
 
 def test_positions_across_slices_match_sorting(scores):

@@ -13,7 +13,7 @@ from tallystar import Store, load_star, load_table
 from tallystar.errors import ConcurrentWriteError, DataCheckError, SchemaError
 from tallystar.model import BIGINT, DATE, MONEY, SCHEMAS, STAR_TABLES, TEXT, schema_of
 from tallystar.plans import exports, imports
-from tallystar.sources.formats import FORMATS, read_csv
+from tallystar.sources.formats import FORMATS, export_csv, read_csv
 from tallystar.sources.jdbc import Database
 from tallystar.sources.literals import lookup_table
 from tallystar.sources.scratch import scratch_folder, shared_folder
@@ -84,6 +84,16 @@ def test_the_star_is_unchanged_by_export_and_import(spark, awkward_folder, tmp_p
     assert_same_star(spark, target, awkward_folder)
 
 
+def test_an_export_that_garbles_text_is_not_published(spark, folder_of, target, monkeypatch):
+    def write_garbled(table, path):
+        export_csv(table.replace("Kettle", "kettle"), path)
+
+    monkeypatch.setitem(FORMATS, "csv", FORMATS["csv"]._replace(write=write_garbled))
+    with pytest.raises(DataCheckError, match="product_name"):
+        exports.export_star(spark, folder_of(), target)
+    assert Store(spark, target).release == 0
+
+
 def test_readers_see_a_release_only_once_it_is_published(spark, target):
     first = Store(spark, target)
     first.write("numbers", spark.range(2))

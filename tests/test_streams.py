@@ -68,8 +68,9 @@ STREAMS = {
 @pytest.mark.parametrize("result", STREAMS)
 @pytest.mark.parametrize("order, after_publishing", [(1, False), (-1, True)])
 def test_arrival_order_and_stops_do_not_change_the_result(
-    spark, folder_of, inbox, target, result, order, after_publishing
+    spark, folder_of, inbox, target, monkeypatch, result, order, after_publishing
 ):
+    monkeypatch.setattr(journal, "MERGE_EVERY", 2)
     stream, table, columns, expected = STREAMS[result]
     deliver(inbox, table, *(FEED_BATCHES if table == "sales_feed" else LINE_BATCHES)[::order])
     source = folder_of()
