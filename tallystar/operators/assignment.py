@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.draws import stable_draw
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, measured
 from tallystar.operators.ranking import with_position
 from tallystar.operators.rules import with_rule
 from tallystar.operators.series import over
-from tallystar.session import run_together
-from tallystar.sources.scratch import materialize
 
 
 def stable_draws(rows: DataFrame, key: str, names: Sequence[str], seed: int) -> DataFrame:
@@ -77,11 +75,8 @@ def assign_member(rows: DataFrame, members: DataFrame, member: str, by: Sequence
     Members are numbered by ascending id, and the draw modulo their number picks one. A group may be of any size.
     """
     members = members.select(*by, member).dropna()
-    sizes, numbered = run_together(
-        rows.sparkSession,
-        lambda: materialize(members.groupBy(*by).agg(F.count("*").alias("group_size"))),
-        lambda: with_position(members, by, [member]).drop("group_size"),
-    )
+    sizes = measured(members.groupBy(*by).agg(F.count("*").alias("group_size")))
+    numbered = with_position(members, by, [member]).drop("group_size")
     picks = lookup(rows, sizes, by, spread_by=draw).withColumn("position", F.expr(f"pmod({draw}, group_size)"))
     return lookup(picks, numbered, [*by, "position"], spread_by=draw).drop("position")
 

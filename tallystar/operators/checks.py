@@ -1,4 +1,4 @@
-"""Data checks. Files enforce no keys or constraints, so these report what a database would have refused."""
+"""Data checks across tables: foreign keys, reconciliation of extracts, channel rules and double bookings."""
 
 from __future__ import annotations
 
@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from tallystar.errors import DataCheckError
 from tallystar.functions.money import total
-from tallystar.model import DIMENSION_OF, KEY_OF, Star
-from tallystar.operators.controls import extract_controls, null_counts
-from tallystar.operators.feed import ENTRY_VERSION
-from tallystar.operators.joins import lookup, narrow_to
+from tallystar.model import DIMENSION_OF, Star
+from tallystar.operators.controls import extract_controls
+from tallystar.operators.joins import lookup
 from tallystar.operators.rules import with_rule
-from tallystar.operators.stacking import stack_named, union_all
 from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, sum_measures, sum_totals
-from tallystar.sources.scratch import materialize
 
 # The lines that each extract covers, in terms of the columns of `key_matches`.
 COVERED_BY = {
@@ -34,48 +31,6 @@ def require_none(faults: DataFrame, problem: str) -> None:
         raise DataCheckError(f"{problem}: {[row.asDict() for row in examples]}")
 
 
-def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each `key` that occurs more than once in its table, with its number of `rows`. Only keys are shuffled."""
-    keys = stack_named({name: rows.selectExpr(f"{KEY_OF[name]} AS key") for name, rows in tables.items()}, "table_name")
-    return keys.dropna().groupBy("table_name", "key").agg(F.count("*").alias("rows")).where("rows > 1")
-
-
-def require_unique_keys(tables: Mapping[str, DataFrame]) -> None:
-    """Stop the job if a primary key repeats."""
-    require_none(repeated_keys(tables), "primary keys repeat")
-
-
-def require_filled(tables: Mapping[str, DataFrame]) -> None:
-    """Stop the job if any column holds a null."""
-    require_none(null_counts(tables).where("null_count > 0"), "required columns hold nulls")
-
-
-def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column with its nulls; on the key column also repeated keys, surplus rows and conflicts.
-
-    A key is in conflict if its rows differ in more than when and under which number they were received.
-    """
-    repeated = materialize(repeated_keys(tables))
-    findings = [
-        repeated.selectExpr("table_name", "1L AS duplicate_keys", "rows - 1 AS surplus_rows", "0L AS conflicting_keys")
-    ]
-    # Whole rows are compared only in tables that have repeated keys.
-    for (name,) in repeated.select("table_name").distinct().collect():
-        key = KEY_OF[name]
-        suspects = repeated.where(F.col("table_name") == name).withColumnRenamed("key", key)
-        variants = narrow_to(tables[name].dropna(subset=[key]), suspects, key).drop(*ENTRY_VERSION).distinct()
-        conflicts = variants.groupBy(key).count().where("count > 1")
-        findings.append(conflicts.selectExpr(f"'{name}' AS table_name", "1L AS conflicting_keys"))
-
-    counts = ("duplicate_keys", "surplus_rows", "conflicting_keys")
-    per_table = union_all(findings).groupBy("table_name").agg(*[F.sum(count).alias(count) for count in counts])
-    is_key = " OR ".join(f"table_name = '{name}' AND column_name = '{KEY_OF[name]}'" for name in tables)
-    columns = null_counts(tables)
-    return columns.join(per_table, "table_name", "left").selectExpr(
-        *columns.columns, *[f"if({is_key}, coalesce({count}, 0), NULL) AS {count}" for count in counts]
-    )
-
-
 def _known(star: Star, key: str) -> DataFrame:
     """The keys of a dimension, each once, so that a repeated dimension row cannot double any line."""
     return star[DIMENSION_OF[key]].select(key).distinct().selectExpr(key, f"true AS known_{key}")

@@ -27,9 +27,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def broadcast_summary(summary: DataFrame) -> DataFrame:
-    """`broadcast_if_small` for an aggregate, which Spark assumes to be as large as its input until it is stored."""
-    return F.broadcast(summary) if fits_broadcast(summary) else broadcast_if_small(materialize(summary))
+def measured(table: DataFrame) -> DataFrame:
+    """Store a table that seems too large to broadcast, so that its true size is known.
+
+    For the results of aggregates and filters, which Spark assumes to be as large as their input.
+    """
+    return table if fits_broadcast(table) else materialize(table)
 
 
 def lookup(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import broadcast_summary
+from tallystar.operators.joins import broadcast_if_small, measured
 from tallystar.operators.series import over
 from tallystar.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def number_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
         f"sum(size) {over(by, '_slice')} - size - first_step AS _offset",
         f"sum(size) {over(by)} AS group_size",
     )
-    placed = sliced.join(broadcast_summary(offsets), [*by, "_slice"])
+    placed = sliced.join(broadcast_if_small(measured(offsets)), [*by, "_slice"])
     return placed.selectExpr(*sliced.drop("_slice", "_step").columns, "_step + _offset AS position", "group_size")
 
 
@@ -72,7 +72,8 @@ def with_rank(rows: DataFrame, value: str, key: str, name: str, by: Sequence[str
         f"if(lag(bottom) {in_order} = _top, lag(tied) {in_order}, 0) AS _tied_before",
     )
     rank = f"rank() {over([*by, '_slice'], f'{value} DESC')} + _before - if({value} = _top, _tied_before, 0)"
-    return sliced.join(broadcast_summary(offsets), [*by, "_slice"]).selectExpr(f"{rank} AS {name}", *rows.columns)
+    placed = sliced.join(broadcast_if_small(measured(offsets)), [*by, "_slice"])
+    return placed.selectExpr(f"{rank} AS {name}", *rows.columns)
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:

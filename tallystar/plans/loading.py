@@ -9,11 +9,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.errors import DataCheckError
 from tallystar.model import STAR_TABLES
-from tallystar.operators import checks, dimensions, feed, mix, pricing
+from tallystar.operators import dimensions, feed, keys, mix, pricing
 from tallystar.operators.rules import standard_channel_rules
 from tallystar.operators.view import sum_measures
 from tallystar.plans.merge import append_unseen, merge_newer
@@ -55,8 +54,8 @@ def rebuild_star(spark: SparkSession, source: str, target: str) -> Store:
         spark,
         partial(_line_totals, lines),
         partial(_line_totals, stored["fact_sales"]),
-        partial(checks.require_unique_keys, stored),
-        partial(checks.require_filled, stored),
+        partial(keys.require_unique_keys, stored),
+        partial(keys.require_filled, stored),
     )
     if stored_totals != priced_totals:
         raise DataCheckError(f"priced {priced_totals} but stored {stored_totals}")
@@ -81,7 +80,7 @@ def upsert_fact(spark: SparkSession, source: str, target: str) -> Store:
         steps.append(lambda: output.write("fact_sales", star.fact))
     lines, *_ = run_together(spark, *steps)
     merge_newer(output, "fact_sales", lines, feed.ENTRY_VERSION, part_label=sale_month())
-    checks.require_unique_keys({"fact_sales": output.read("fact_sales")})
+    keys.require_unique_keys({"fact_sales": output.read("fact_sales")})
     output.publish()
     return output
 
@@ -128,16 +127,12 @@ def extend_calendar(spark: SparkSession, source: str, target: str) -> Store:
 
 def build_planned_fact(spark: SparkSession, source: str, target: str, seed: int = DEFAULT_SEED) -> Store:
     """Store a fact table that follows the planned mix, with exactly one line for each transaction id of the feed."""
-    keys = load_table(spark, source, "sales_feed").select("transaction_id").dropna().distinct()
+    ids = load_table(spark, source, "sales_feed").select("transaction_id").dropna()
     planned, rules = load_planned_mix(spark, source), standard_channel_rules(spark)
+    lines = mix.build_fact(ids.distinct(), planned, rules, load_star(spark, source), seed)
     output = Store(spark, target)
-    lines = mix.build_fact(keys, planned, rules, load_star(spark, source), seed)
     with using_settings(spark, KEY_EXPANSION_SETTINGS):
         output.write("fact_sales", lines)
-
-    built = output.read("fact_sales").selectExpr("transaction_id", "1 AS surplus")
-    balance = built.union(keys.selectExpr("transaction_id", "-1")).groupBy("transaction_id")
-    unbalanced = balance.agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
-    checks.require_none(unbalanced, "keys without exactly one line")
+    keys.require_one_row_each(output.read("fact_sales"), ids, "transaction_id")
     output.publish()
     return output

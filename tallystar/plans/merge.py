@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallystar.model import KEY_OF, SCHEMAS, TEXT
-from tallystar.operators.joins import broadcast_if_small, fits_broadcast, narrow_to
+from tallystar.operators.joins import broadcast_if_small, fits_broadcast, measured, narrow_to
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import PART, Store, label_of, split_by
 
@@ -49,7 +49,7 @@ def merge_newer(
         return
 
     touched = target.parts(table, labels) if labels != {None} else []
-    replaced = changes.where("label IS NOT NULL").select(key)
+    replaced = measured(changes.where("label IS NOT NULL").select(key))
     survivors = target.read(table, touched, schema).join(broadcast_if_small(replaced), key, "left_anti")
     if part_label is not None and fits_broadcast(replaced) and all(map(label_of, touched)):
         # The surviving rows are still grouped by part, so only the changes need a shuffle.

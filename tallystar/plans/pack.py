@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.periods import month_index
-from tallystar.operators import checks, dashboard, extracts, kpis, reports
+from tallystar.operators import checks, dashboard, extracts, keys, kpis, reports
 from tallystar.operators.joins import lookup
 from tallystar.session import run_together
 from tallystar.sources.scratch import checkpoint
@@ -68,7 +68,7 @@ def refresh_pack(spark: SparkSession, source: str, target: str, as_of: str) -> S
         spark,
         write_pack,
         write_orphan_findings,
-        lambda: output.write("key_findings", checks.check_keys(whole.tables())),
+        lambda: output.write("key_findings", keys.check_keys(whole.tables())),
     )
     checks.require_reconciled(matches.where("in_period AND known_date_key"), output.read_all(extracts.EXTRACT_SCHEMAS))
     output.notes["as_of"] = as_of
@@ -86,6 +86,6 @@ def report_page(
     """Every visual of the report page for a year. A slicer that is left out selects everything."""
     star = load_star(spark, source)
     # A repeated dimension key would count its lines twice.
-    checks.require_unique_keys({name: star[name] for name in ("dim_date", "dim_region", "dim_channel", "dim_customer")})
+    keys.require_unique_keys({name: star[name] for name in ("dim_date", "dim_region", "dim_channel", "dim_customer")})
     chosen = {"region_name": regions, "channel_name": channels}
     return dashboard.report_page(star, year, {name: values for name, values in chosen.items() if values is not None})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import DIMENSION_OF, KEY_OF, SCHEMAS, STAR_TABLES
-from tallystar.operators import checks, extracts
+from tallystar.operators import checks, extracts, keys
 from tallystar.operators.rules import standard_channel_rules
 from tallystar.plans import loading
 from tallystar.queries.sql_parts import CUSTOMER_HOMES, DATED_LINES, WINNING_ENTRIES, cents
@@ -14,7 +14,7 @@ from tallystar.sources.tables import load_star, load_table
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and repeated keys in the star, and in the feed before it is loaded."""
     tables = {**load_star(spark, folder).tables(), "sales_feed": load_table(spark, folder, "sales_feed")}
-    return checks.check_keys(tables)
+    return keys.check_keys(tables)
 
 
 def _key_findings(table: str) -> str:

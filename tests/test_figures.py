@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallystar.functions.money import rounded_percent, sum_lines
 from tallystar.model import MONEY, MONEY_TOTAL, schema_of
-from tallystar.operators import checks, dashboard, dimensions, extracts, kpis, measures, reports, variance, view
+from tallystar.operators import checks, dashboard, dimensions, extracts, keys, kpis, measures, reports, variance, view
 from tallystar.sources.literals import lookup_table
 from tests.builders import calendar, line, money
 from tests.compare import rows, sorted_rows
@@ -125,6 +125,16 @@ def test_an_unknown_product_counts_in_the_company_total_only(star_of):
     assert rows(orphans) == [("fact_sales", "product_id", "dim_product", 2, 1, 1, 25)]
 
 
+def test_key_findings_tell_copies_from_conflicts(star_of):
+    regions = [(-1, "A", "X"), (-1, "A", "X"), (63, "B", None), (63, None, "B"), (63, "B", None), (64, "C", "X")]
+    table = star_of(dim_region=[*regions, (None, "D", "X"), (None, "E", "X")])["dim_region"]
+    assert sorted_rows(keys.check_keys({"dim_region": table}).drop("table_name")) == [
+        ("country", 8, 2, None, None, None),
+        ("region_id", 8, 2, 2, 3, 1),
+        ("region_name", 8, 1, None, None, None),
+    ]
+
+
 def test_measures_can_be_sliced_and_grouped_by_customer_attributes(star_of):
     customers = [(1, "A", "SMB", 1), (2, "B", "SMB", 2), (3, "C", "Consumer", 2)]
     lines = [line("2025-01-05", 10 * key, key, customer_id=key) for key in (1, 2, 3, 4)]

@@ -44,11 +44,10 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert not joins.fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "k long"))
 
 
-def test_a_small_summary_of_a_large_table_is_measured_and_then_broadcast(spark):
+def test_a_small_summary_of_a_large_table_can_be_broadcast_once_measured(spark):
     summary = spark.range(10**7).groupBy(F.expr("id % 3 AS id")).count()
     assert not joins.fits_broadcast(summary)
-    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert "BroadcastHashJoin" in plan_of(spark.range(5).join(joins.broadcast_summary(summary), "id"))
+    assert joins.fits_broadcast(joins.measured(summary))
 
 
 @pytest.fixture
