@@ -1,6 +1,7 @@
 """Comparing results with expected rows, and with the same result stated in SQL for DuckDB."""
 
 import math
+import re
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -36,15 +37,16 @@ def _same(actual, expected) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
-    """Names, types and rows must agree; so must the order, if the statement's last line is an ORDER BY."""
+    """Names, types and rows must agree; so must the order, if the outermost statement has an ORDER BY."""
     relation = connect(folder).sql(sql)
     types = [str(data_type).lower() for data_type in relation.types]
     assert result.dtypes == [(name, DUCKDB_TYPE_NAMES.get(t, t)) for name, t in zip(relation.columns, types)]
 
     actual, expected = rows(result), relation.fetchall()
-    if not sql.splitlines()[-1].startswith("ORDER BY"):
+    if not re.search(r"ORDER BY [^()]*\Z", sql):
         exact = [place for place, data_type in enumerate(types) if data_type != "double"]
         for side in (actual, expected):
             side.sort(key=lambda row: [(row[place] is None, row[place]) for place in exact])
     assert len(actual) == len(expected)
-    assert [(a, e) for a, e in zip(actual, expected) if not all(map(_same, a, e))][:3] == []
+    for found, wanted in zip(actual, expected):
+        assert all(map(_same, found, wanted)), f"{found} should be {wanted}"
