@@ -7,10 +7,10 @@ does not bend the expectation that it is judged by.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import growth, total, total_or_zero
+from tallystar.functions.money import growth, total
 from tallystar.functions.periods import month_label
 from tallystar.model import Star
 from tallystar.operators.joins import broadcast_if_small, lookup
@@ -47,41 +47,55 @@ def expected_revenue(star: Star) -> DataFrame:
     """
     sold = materialize(_series_months(star))
     curve = _company_curve(sold.where("dimension = 'company'"))
-    next_sold = f"coalesce(lead(month_index) {over(SERIES, 'month_index')}, month_index + 2)"
-    months = (
+    months = _with_silent_months(sold, SERIES, trailing=1).join(broadcast_if_small(curve), "month_index")
+    return _with_expectation(months).select(
+        *SERIES,
+        "label",
+        month_label("month_index").alias("year_month"),
+        total("net_revenue").alias("net_revenue"),
+        F.round("expected", 2).alias("expected_revenue"),
+        F.round(growth("net_revenue", "expected"), 4).alias("deviation_ratio"),
+        F.round(_score(), 2).alias("score"),
+    )
+
+
+def _with_silent_months(sold: DataFrame, by: Sequence[str], trailing: int) -> DataFrame:
+    """Add rows of zeros for the months between a series' sales, and for `trailing` months after its last."""
+    next_sold = f"coalesce(lead(month_index) {over(by, 'month_index')}, month_index + {trailing + 1})"
+    sums = ("net_revenue", *ORDER_SIZES)
+    return (
         sold.selectExpr("*", "month_index AS sold_in", f"{next_sold} AS next_sold")
         .withColumn("month_index", F.expr("explode(sequence(sold_in, next_sold - 1))"))
-        .withColumns({name: F.expr(f"if(month_index = sold_in, {name}, 0)") for name in ("net_revenue", *ORDER_SIZES)})
-        .join(broadcast_if_small(curve), "month_index")
-        .withColumn("relative", F.expr("CAST(net_revenue AS DOUBLE) / usual"))
+        .withColumns({name: F.expr(f"if(month_index = sold_in, {name}, 0)") for name in sums})
+        .drop("sold_in", "next_sold")
     )
 
+
+def _with_expectation(months: DataFrame) -> DataFrame:
+    """Add `expected`: the company's `usual` revenue, times the series' level around that month, times its season."""
+    relative = months.selectExpr("*", "double(net_revenue) / usual AS relative")
     nearby = over(SERIES, "month_index", "ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING")
-    levelled = _with_growth_curve(months, SERIES, "relative").selectExpr(
+    levelled = _with_growth_curve(relative, SERIES, "relative").selectExpr(
         "*", f"growth_curve * percentile(relative / growth_curve, 0.5) {nearby} AS level"
     )
     # A deviation counts as seasonal if most years share it. An even number of years is tipped towards "none".
-    this_month = over([*SERIES, "month_index % 12"])
-    seasoned = levelled.selectExpr("*", f"collect_list(try_divide(relative, level)) {this_month} AS years").selectExpr(
-        "*",
-        "if(size(years) < 2, 1, sort_array(if(size(years) % 2 = 0, array_append(years, 1D), years))[size(years) div 2])"
-        " * level * usual AS expected",
+    years = f"collect_list(try_divide(relative, level)) {over([*SERIES, 'month_index % 12'])} AS years"
+    median = "sort_array(if(size(years) % 2 = 0, array_append(years, 1D), years))[size(years) div 2]"
+    return levelled.selectExpr("*", years).selectExpr(
+        "*", f"usual * level * if(size(years) < 2, 1, {median}) AS expected"
     )
 
+
+def _score() -> Column:
+    """The deviation in standard deviations, for a revenue that is the sum of a random number of orders.
+
+    Order sizes are taken from the series' other months, so that one huge order cannot explain itself away.
+    """
     elsewhere = {name: f"(sum({name}) {over(SERIES)} - {name})" for name in ORDER_SIZES}
     order_size = f"greatest(try_divide({elsewhere['squares']}, {elsewhere['magnitude']}), 0)"
     variance = f"{order_size} * (abs(net_revenue) + abs(expected)) / 2 + pow({MODEL_TOLERANCE} * expected, 2)"
     deviations = f"try_divide(net_revenue - expected, sqrt({variance}))"
-    score = f"if({elsewhere['lines']} >= {MIN_HISTORY_LINES}, {deviations}, NULL)"
-    return seasoned.select(
-        *SERIES,
-        "label",
-        month_label("month_index").alias("year_month"),
-        total_or_zero("net_revenue").alias("net_revenue"),
-        F.expr("round(expected, 2) AS expected_revenue"),
-        F.round(growth("net_revenue", "expected"), 4).alias("deviation_ratio"),
-        F.expr(f"round({score}, 2) AS score"),
-    )
+    return F.expr(f"if({elsewhere['lines']} >= {MIN_HISTORY_LINES}, {deviations}, NULL)")
 
 
 def _series_months(star: Star) -> DataFrame:
@@ -129,12 +143,8 @@ def _with_growth_curve(months: DataFrame, by: Sequence[str], value: str) -> Data
 
 def _company_curve(company: DataFrame) -> DataFrame:
     """The company's `usual` revenue for every month from its first sale to its last, also for silent ones."""
-    next_sold = "coalesce(lead(month_index) OVER (ORDER BY month_index), month_index + 1)"
-    months = (
-        company.selectExpr("month_index AS sold_in", f"{next_sold} AS next_sold", "net_revenue")
-        .selectExpr("*", "explode(sequence(sold_in, next_sold - 1)) AS month_index")
-        .withColumn("revenue", F.expr("if(month_index = sold_in AND net_revenue > 0, double(net_revenue), NULL)"))
-    )
+    months = _with_silent_months(company, (), trailing=0)
+    months = months.selectExpr("month_index", "if(net_revenue > 0, double(net_revenue), NULL) AS revenue")
     flat = "median(revenue / growth_curve)"
     return _with_growth_curve(months, (), "revenue").selectExpr(
         "month_index", f"growth_curve * coalesce({flat} {over(['month_index % 12'])}, {flat} OVER (), 1) AS usual"

@@ -49,6 +49,7 @@ def customer_clusters(star: Star, clusters: int = 5, seed: int = 42) -> DataFram
     grouped = described.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
         *customers.columns, "array_position(distances, array_min(distances)) AS centre"
     )
+    # One row per cluster.
     means = grouped.groupBy("centre").agg(F.avg("total_revenue").alias("mean")).collect()
     by_revenue = [centre for _, centre in sorted((row.mean, row.centre) for row in means)]
     cluster_no = F.array_position(F.lit(by_revenue), F.col("centre")).cast("int")

@@ -58,6 +58,7 @@ def _one_file_per_month(totals: DataFrame) -> DataFrame:
 def _prepare_runs(star: Star, feed: DataFrame, output: Store) -> None:
     """Store what each run that is new, or has grown, adds to or takes from each region and month."""
     feed, applied = feed.withColumn("run", year_month("received_at")), output.notes.setdefault("applied_runs", {})
+    # One row per month of receipt.
     sizes = feed.groupBy("run").agg(F.count("*"), F.max("entry_id")).collect()
     delivered = {run: {"rows": rows, "last_entry": last_entry} for run, rows, last_entry in sizes}
     output.notes["prepared_runs"] = pending = {run: size for run, size in delivered.items() if applied.get(run) != size}
@@ -95,6 +96,7 @@ def _apply_prepared_runs(output: Store) -> None:
     if not prepared:
         return
     differences = output.read(DIFFERENCES)
+    # One row per run and month of sale.
     touched = differences.select("run", "year_month").distinct().collect()
     for run in sorted(prepared):
         parts = output.parts(EXTRACT, {row.year_month for row in touched if row.run == run})

@@ -19,7 +19,15 @@ from tallystar.plans.merge import append_unseen, merge_newer
 from tallystar.session import run_together, using_settings
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
-from tallystar.sources.tables import load_planned_mix, load_star, load_table, open_table, sale_month, write_star
+from tallystar.sources.tables import (
+    adopt_table,
+    load_planned_mix,
+    load_star,
+    load_table,
+    open_table,
+    sale_month,
+    write_star,
+)
 
 DEFAULT_SEED = 42
 
@@ -70,15 +78,14 @@ def upsert_fact(spark: SparkSession, source: str, target: str) -> Store:
     only months that hold a replaced line are rewritten. Applying the same feed again changes nothing. Unusable
     entries are added to `rejected_entries`.
     """
-    star, entries, output = load_star(spark, source), load_table(spark, source, "sales_feed"), Store(spark, target)
-    products = star["dim_product"]
-    steps = [
+    entries, products = load_table(spark, source, "sales_feed"), load_table(spark, source, "dim_product")
+    output = Store(spark, target)
+    lines, *_ = run_together(
+        spark,
         lambda: materialize(feed.priced_lines(entries, products)),
         lambda: append_unseen(output, "rejected_entries", feed.unusable_entries(entries, products), ["entry_id"]),
-    ]
-    if "fact_sales" not in output:
-        steps.append(lambda: output.write("fact_sales", star.fact))
-    lines, *_ = run_together(spark, *steps)
+        lambda: adopt_table(output, "fact_sales", fallback=source),
+    )
     merge_newer(output, "fact_sales", lines, feed.ENTRY_VERSION, part_label=sale_month())
     keys.require_unique_keys({"fact_sales": output.read("fact_sales")})
     output.publish()
@@ -118,9 +125,10 @@ def extend_calendar(spark: SparkSession, source: str, target: str) -> Store:
     A target without a calendar starts from the source's.
     """
     output = Store(spark, target)
-    calendar = output.read("dim_date") if "dim_date" in output else load_table(spark, source, "dim_date")
+    adopt_table(output, "dim_date", fallback=source)
+    calendar = output.read("dim_date")
     output.write("days_added", dimensions.days_to_add(calendar, load_table(spark, source, "sales_feed")))
-    output.write("dim_date", calendar.union(output.read("days_added")))
+    output.append("dim_date", output.read("days_added"))
     output.publish()
     return output
 

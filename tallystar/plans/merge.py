@@ -44,6 +44,7 @@ def merge_newer(
     schema = StructType(list(fields.values()))
     stored = target.read(table, schema=schema).withColumn("label", F.lit("") if part_label is None else part_label)
     changes = materialize(_changes(incoming, stored, key, version, matched_origin))
+    # At most one label per stored part, and null for rows that replace nothing.
     labels = {label for (label,) in changes.select("label").distinct().collect()}
     if not labels:
         return

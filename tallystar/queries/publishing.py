@@ -28,14 +28,25 @@ def kpi_library_export(spark: SparkSession, folder: str) -> DataFrame:
     return controls.table_controls(exported.read_all(), _REVENUE_COLUMNS).withColumnRenamed("table_name", "kpi")
 
 
+_KPIS = {
+    "monthly_margin": kpis.MONTHLY_MARGIN_SQL,
+    "revenue_growth": kpis.REVENUE_GROWTH_SQL,
+    "ytd_revenue": kpis.YTD_REVENUE_SQL,
+    "rolling_revenue": kpis.ROLLING_REVENUE_SQL,
+    "region_yoy": kpis.REGION_YOY_SQL,
+    "top_customers": kpis.TOP_CUSTOMERS_SQL,
+    "category_mix": kpis.CATEGORY_MIX_SQL,
+    "channel_mix": kpis.CHANNEL_MIX_SQL,
+    "new_vs_repeat": kpis.NEW_VS_REPEAT_SQL,
+    "revenue_anomalies": kpis.REVENUE_ANOMALIES_SQL,
+}
 KPI_LIBRARY_EXPORT_SQL = " UNION ALL ".join(
-    f"""SELECT '{name.removesuffix("_SQL").lower()}' AS kpi, count(*) AS row_count,
+    f"""SELECT '{name}' AS kpi, count(*) AS row_count,
                (SELECT coalesce(sum(list_sum([*COLUMNS(*)])), 0)::BIGINT
                 FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM ({sql}))) AS null_cells,
                {_REVENUE_TOTAL} AS revenue_total
         FROM ({sql}) result"""
-    for name, sql in vars(kpis).items()
-    if name.endswith("_SQL") and sql not in _EXTRACTS.values()
+    for name, sql in _KPIS.items()
 )
 
 

@@ -35,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings to the actions started inside the block, then put the earlier values back."""
+    """Apply SQL settings to the whole session while the block runs, then put the earlier values back."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -102,6 +102,8 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> list[str]:
         """Add rows to a Parquet table in place of the parts in `replacing`, and return the new parts."""
+        if name in self and self.tables[name].file_format != "parquet":
+            raise ValueError(f"{name} in {self.folder} is an export, which can be replaced but not added to")
         added = self._write_files(name, rows, "parquet")
         kept = [part for part in self.parts(name) if part not in replacing]
         self.tables[name] = StoredTable("parquet", added.schema, kept + added.parts)

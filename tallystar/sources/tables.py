@@ -53,6 +53,20 @@ def open_table(source: Store, name: str, schema: StructType | None = None) -> Da
     raise FileNotFoundError(f"{source.folder} holds no table {name}")
 
 
+def adopt_table(target: Store, name: str, fallback: str | None = None) -> None:
+    """Give a job that changes a table something to start from, unless `target` has published it before.
+
+    That is a copy of the plain file in the target's own folder, which a release would otherwise hide, or else of the
+    table in the folder `fallback`, if one is given.
+    """
+    if name in target:
+        return
+    if filesystem.last_name(target.spark, f"{target.folder}/{name}.{{parquet,csv}}"):
+        target.write(name, open_table(target, name))
+    elif fallback is not None:
+        target.write(name, load_table(target.spark, fallback, name))
+
+
 def conform(table: DataFrame, name: str, schema: StructType, present: Collection[str]) -> DataFrame:
     """Bring a table to the declared names, order and types, given the columns that its source really has."""
     present = {column.lower() for column in present}

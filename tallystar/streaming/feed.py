@@ -1,7 +1,5 @@
 """Streams over the sales feed. Their results depend on neither arrival order, batch sizes nor restarts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,13 +32,14 @@ def ingest_feed(spark: SparkSession, inbox: Inbox, source: str, target: str) ->
 
     def apply_batch(batch: DataFrame, output: Store) -> None:
         products = load_table(batch.sparkSession, source, "dim_product")
-        with cached(with_fault(batch.distinct(), products)) as entries:
-            usable = entries.where("reason IS NULL").select(*batch.columns)
-            unusable = entries.where("reason IS NOT NULL")
+        ledger, rejected = Journal(output, "ledger", "entry_id"), Journal(output, "rejected_entries", "entry_id")
+        with cached(batch.distinct()) as entries:
+            usable = usable_entries(entries, products).select(*batch.columns)
+            unusable = with_fault(entries, products).where("reason IS NOT NULL")
             run_together(
                 batch.sparkSession,
-                partial(Journal(output, "ledger", "entry_id").add_unseen, line_measures(usable, products, "entry_id")),
-                partial(Journal(output, "rejected_entries", "entry_id").add_unseen, unusable),
+                lambda: ledger.add(line_measures(ledger.unseen(usable), products, spread_by="entry_id")),
+                lambda: rejected.add(rejected.unseen(unusable)),
             )
 
     return start(inbox.read(spark, "sales_feed"), inbox, target, apply_batch)
@@ -93,9 +92,10 @@ def monitor_deliveries(spark: SparkSession, inbox: Inbox, target: str) -> Stream
     }
 
     def apply_batch(batch: DataFrame, output: Store) -> None:
+        journal = Journal(output, "entries_seen", "entry_id")
         dated = batch.selectExpr("entry_id", "CAST(received_at AS DATE) AS received_date", "sale_date")
         with cached(distinct_entries(dated)) as arrived:
-            first_seen = Journal(output, "entries_seen", "entry_id").add_unseen(arrived.drop("deliveries"))
+            first_seen = journal.add(journal.unseen(arrived.drop("deliveries")))
             counted = first_seen.selectExpr(
                 "received_date",
                 *[f"if({condition}, 1L, 0L) AS {name}" for name, condition in entry_counts.items()],

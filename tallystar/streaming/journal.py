@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallystar.operators.joins import broadcast_if_small
 from tallystar.sources.store import Store
 
-# Every this many additions are merged into one part, every this many of those again, and so on.
+# This many additions are merged into one part, this many merged parts again, and so on, which keeps the files few.
 MERGE_EVERY = 16
 
 
@@ -42,6 +42,10 @@ class Journal:
         nearby = self.output.read(self.table).where(F.col(self.key).between(F.lit(low), F.lit(high)))
         return nearby.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi").select(*rows.columns)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key has not been recorded."""
+        return rows.join(self.matching(rows.select(self.key)), self.key, "left_anti")
+
     def add(self, rows: DataFrame) -> DataFrame:
         """Record rows, and return them as stored, so that using them does not compute them again."""
         additions = self.output.notes.setdefault("additions", {})
@@ -49,10 +53,6 @@ class Journal:
         additions[self.table] += 1
         return self.output.read(self.table, self.output.append(self.table, rows.sortWithinPartitions(self.key)))
 
-    def add_unseen(self, rows: DataFrame) -> DataFrame:
-        """`add` for those of the rows, one per key, whose key has not been recorded before."""
-        return self.add(rows.join(self.matching(rows), self.key, "left_anti"))
-
     def _merge_parts(self, additions: int) -> None:
         while additions and additions % MERGE_EVERY == 0:
             recent = self.output.parts(self.table)[-MERGE_EVERY:]

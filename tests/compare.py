@@ -47,6 +47,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
         exact = [place for place, data_type in enumerate(types) if data_type != "double"]
         for side in (actual, expected):
             side.sort(key=lambda row: [(row[place] is None, row[place]) for place in exact])
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"on {folder}"
     for found, wanted in zip(actual, expected):
-        assert all(map(_same, found, wanted)), f"{found} should be {wanted}"
+        assert all(map(_same, found, wanted)), f"on {folder}, {found} should be {wanted}"

@@ -4,6 +4,7 @@ import os
 from itertools import count
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tallystar import build_session, load_star
@@ -12,6 +13,9 @@ from tallystar.session import using_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
 
+hypothesis.settings.register_profile("spark", deadline=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

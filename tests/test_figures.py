@@ -19,7 +19,7 @@ LARGEST_AMOUNT = Decimal("9999999999999999.99")
 amounts = st.decimals(-LARGEST_AMOUNT, LARGEST_AMOUNT, places=2)
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10)
 @given(st.lists(amounts, min_size=1, max_size=50))
 @example([LARGEST_AMOUNT] * 200 + [Decimal("-0.01")])
 def test_sums_of_lines_are_exact(spark, values):
@@ -27,7 +27,7 @@ def test_sums_of_lines_are_exact(spark, values):
     assert rows(table.agg(sum_lines("amount"))) == [(sum(values),)]
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10)
 @given(st.lists(st.tuples(amounts, amounts.filter(bool)), max_size=50))
 @example([(money(1), money(2000)), (money(-1), money(2000)), (money("4999999999.99"), money(10**13))])
 def test_percentages_are_rounded_once_with_halves_away_from_zero(spark, pairs):

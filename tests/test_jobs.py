@@ -168,6 +168,13 @@ def test_feed_and_csv_deliveries_can_share_a_fact_table(spark, folder_of, target
             assert standing == [(1, 7, "inserted"), (2, 3, "replaced")]
 
 
+def test_an_import_into_a_plain_folder_keeps_the_lines_that_were_there(spark, folder_of):
+    delivered = csv_file("a.csv", "fact_sales", "2,20250105,1,1,1,1,7,1,1,1,0,1,1,0")
+    folder = folder_of(fact_sales=[line("2025-01-05", 1, transaction_id=1)], csv_lines=delivered)
+    imports.import_fact_csv(spark, folder, folder)
+    assert sorted_rows(load_star(spark, folder).fact, "transaction_id") == [(1,), (2,)]
+
+
 def test_lines_are_numbered_correctly_in_files_that_are_read_in_pieces(spark, tmp_path, target):
     texts = [f"{number},Buyer,SMB,1" if number % 7 else "" for number in range(1, 400)]
     expected = csv_file("dim_customer_01.csv", "dim_customer", *texts)

@@ -1,10 +1,12 @@
 """Every ready-made query that has a SQL statement must return exactly what the statement does."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from tallystar.queries import all_queries
+from tallystar.session import run_together
 from tests.builders import write_folder
 from tests.compare import assert_matches_sql
 
@@ -18,24 +20,24 @@ def no_sales_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("no_sales"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+@pytest.fixture(scope="module")
+def sessions(spark, data_dir, awkward_folder, no_sales_folder):
+    """A session for each set of tables, so that a query can be checked on all of them at once."""
+    return {folder: spark.newSession() for folder in (str(data_dir / "sf0.001"), awkward_folder, no_sales_folder)}
+
+
+def check(name: str, session, folder: str) -> None:
+    assert_matches_sql(QUERIES[name](session, folder), SQL[name], folder)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_folder, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), SQL[name], awkward_folder)
+def test_on_sample_awkward_and_empty_tables(spark, sessions, name):
+    run_together(spark, *[partial(check, name, session, folder) for folder, session in sessions.items()])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_without_any_sales(spark, no_sales_folder, name):
-    result = QUERIES[name](spark, no_sales_folder)
-    if SQL[name]:
-        assert_matches_sql(result, SQL[name], no_sales_folder)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_the_other_queries_give_no_rows_without_sales(spark, no_sales_folder, name):
+    assert QUERIES[name](spark, no_sales_folder).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -58,4 +60,4 @@ def test_without_any_sales(spark, no_sales_folder, name):
     ],
 )
 def test_when_nothing_can_be_broadcast(spark, awkward_folder, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), SQL[name], awkward_folder)
+    check(name, spark, awkward_folder)

@@ -44,7 +44,7 @@ def test_a_table_may_be_partitioned_by_its_own_or_other_columns(spark, star_of,
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(st.none() | st.text() | st.text('",\\\r\n \ta'), max_size=60))
 @example(texts=[*NAMES, None, "\0", "a\0b", "\r", "a\r", "\\N", "null"])
 def test_any_text_survives_a_round_trip(spark, tmp_path, file_format, texts):

@@ -104,8 +104,9 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, folder_o
 def test_a_journal_merges_its_parts_without_losing_rows(spark, target, monkeypatch):
     monkeypatch.setattr(journal, "MERGE_EVERY", 2)
     output = Store(spark, target)
+    seen = journal.Journal(output, "seen", "id")
     for start in range(5):
-        added = journal.Journal(output, "seen", "id").add_unseen(spark.range(start, start + 2))
+        added = seen.add(seen.unseen(spark.range(start, start + 2)))
     assert sorted_rows(added) == [(5,)]
     assert sorted_rows(output.read("seen")) == [(number,) for number in range(6)]
     assert len(output.parts("seen")) == 2
