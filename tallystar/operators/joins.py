@@ -73,9 +73,3 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     salts = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
     return checkpoint(counts.select(*keys, salts.alias("_salts")).where("_salts > 1").limit(partitions))
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join with `wanted`, drop the rows that cannot match, if that is possible without a shuffle."""
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows

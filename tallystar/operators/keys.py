@@ -1,7 +1,6 @@
 """Checking primary keys and required columns, which files do not enforce.
 
-Keys are not shuffled one by one. They are first packed into blocks of 64 neighbours, each a bit set and a row count,
-which shrinks the shuffle many times over for ids that were handed out in sequence. A block holds a repeated key
+Keys are shuffled not one by one but as the blocks of `keysets`, each with its row count. A block holds a repeated key
 exactly if it has more rows than bits.
 """
 
@@ -14,7 +13,8 @@ from tallystar.model import KEY_OF
 from tallystar.operators.checks import require_none
 from tallystar.operators.controls import null_counts
 from tallystar.operators.feed import ENTRY_VERSION
-from tallystar.operators.joins import narrow_to
+from tallystar.operators.joins import fits_broadcast
+from tallystar.operators.keysets import in_blocks
 from tallystar.operators.stacking import stack_named, union_all
 from tallystar.sources.scratch import materialize
 
@@ -25,16 +25,9 @@ KEY_FINDINGS = {
 }
 
 
-def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that have a key, with the first key of its block and its bit within the block."""
-    return rows.where(f"{key} IS NOT NULL").selectExpr(
-        "*", f"{key} & -64 AS block_start", f"shiftleft(1L, int({key} & 63)) AS key_bit"
-    )
-
-
 def _blocks_with_repeats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    keys = {name: _in_blocks(rows, KEY_OF[name]).select("block_start", "key_bit") for name, rows in tables.items()}
-    blocks = stack_named(keys, "table_name").groupBy("table_name", "block_start")
+    keys = stack_named({name: rows.selectExpr(f"{KEY_OF[name]} AS key") for name, rows in tables.items()}, "table_name")
+    blocks = in_blocks(keys.dropna(), "key").groupBy("table_name", "block_start")
     return blocks.agg(F.expr("count(*) - bit_count(bit_or(key_bit)) AS surplus_rows")).where("surplus_rows > 0")
 
 
@@ -52,7 +45,7 @@ def require_one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> None:
     """Stop the job unless `rows` has each non-null key of `wanted` exactly once, and no other."""
     sides = {"wanted": wanted.select(key), "found": rows.select(key)}
     blocks = (
-        _in_blocks(stack_named(sides, "side"), key)
+        in_blocks(stack_named(sides, "side").dropna(), key)
         .groupBy("block_start")
         .agg(
             *[F.expr(f"bit_or(if(side = '{side}', key_bit, 0)) AS {side}") for side in sides],
@@ -81,7 +74,10 @@ def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _repeats(name: str, rows: DataFrame, suspect_blocks: DataFrame) -> DataFrame:
     key = KEY_OF[name]
     compared = [column for column in rows.columns if column not in ENTRY_VERSION]
-    variants = narrow_to(_in_blocks(rows, key), suspect_blocks, "block_start").groupBy(*compared).count()
+    keyed = in_blocks(rows.dropna(subset=[key]), key)
+    if fits_broadcast(suspect_blocks):
+        keyed = keyed.join(F.broadcast(suspect_blocks), "block_start", "left_semi")
+    variants = keyed.groupBy(*compared).count()
     keys = variants.groupBy(key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
     counts = [f"{value} AS {finding}" for finding, value in KEY_FINDINGS.items()]
     return keys.selectExpr(f"'{name}' AS table_name", f"'{key}' AS column_name", *counts)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallystar.functions.money import ratio, sum_lines, total, total_or_zero
 from tallystar.model import Star
 from tallystar.operators.feed import priced_lines, usable_entries
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.keysets import key_set, mark_members
 from tallystar.operators.series import over
 from tallystar.operators.stacking import union_all
 from tallystar.operators.view import sales_view, summarize
@@ -14,10 +14,9 @@ from tallystar.operators.view import sales_view, summarize
 def restatement_impact(star: Star, feed: DataFrame) -> DataFrame:
     """Each calendar month's revenue before and after applying the feed, with the change so far that year."""
     month = ["year", "year_month"]
-    corrected = usable_entries(feed, star["dim_product"]).select("transaction_id").distinct()
+    corrected = key_set(usable_entries(feed, star["dim_product"]), "transaction_id")
     reported = (
-        sales_view(star, month)
-        .join(broadcast_if_small(corrected.selectExpr("*", "true AS corrected")), "transaction_id", "left")
+        mark_members(sales_view(star, month), corrected, "transaction_id", "corrected")
         .groupBy(*month)
         .agg(
             sum_lines("net_revenue").alias("reported"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.periods import year_month
 from tallystar.model import Star
 from tallystar.operators.feed import ENTRY_VERSION, booking_changes, latest_versions, usable_entries
-from tallystar.operators.joins import narrow_to
+from tallystar.operators.keysets import narrow_to
 from tallystar.operators.pricing import line_measures
 from tallystar.operators.view import LINE_TOTALS, sales_view, sum_totals, summarize
 from tallystar.session import run_together

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallystar.model import KEY_OF, SCHEMAS, TEXT
-from tallystar.operators.joins import broadcast_if_small, fits_broadcast, measured, narrow_to
+from tallystar.operators.joins import broadcast_if_small, fits_broadcast, measured
+from tallystar.operators.keysets import narrow_to
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import PART, Store, label_of, split_by
 

@@ -85,7 +85,11 @@ def report_page(
 ) -> DataFrame:
     """Every visual of the report page for a year. A slicer that is left out selects everything."""
     star = load_star(spark, source)
-    # A repeated dimension key would count its lines twice.
-    keys.require_unique_keys({name: star[name] for name in ("dim_date", "dim_region", "dim_channel", "dim_customer")})
     chosen = {"region_name": regions, "channel_name": channels}
-    return dashboard.report_page(star, year, {name: values for name, values in chosen.items() if values is not None})
+    slicers = {name: values for name, values in chosen.items() if values is not None}
+    # A repeated dimension key would count its lines twice.
+    dimensions = {name: star[name] for name in ("dim_date", "dim_region", "dim_channel", "dim_customer")}
+    _, page = run_together(
+        spark, lambda: keys.require_unique_keys(dimensions), lambda: dashboard.report_page(star, year, slicers)
+    )
+    return page

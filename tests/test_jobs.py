@@ -248,6 +248,11 @@ def test_the_earlier_pack_stands_until_a_sound_new_one_is_complete(spark, folder
     assert november.read("key_findings").where("table_name = 'fact_sales'").count() == len(SCHEMAS["fact_sales"])
 
 
+def test_the_report_page_refuses_a_repeated_dimension_key(spark, folder_of):
+    with pytest.raises(DataCheckError, match="dim_channel"):
+        pack.report_page(spark, folder_of(dim_channel=[(1, "Online"), (1, "Retail")]), 2025)
+
+
 def test_a_month_must_be_written_as_year_and_month(spark, folder_of, target):
     with pytest.raises(ValueError, match="YYYY-MM"):
         pack.refresh_pack(spark, folder_of(), target, "2025-13")

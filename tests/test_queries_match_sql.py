@@ -51,6 +51,9 @@ def test_the_other_queries_give_no_rows_without_sales(spark, no_sales_folder, na
         "revenue_concentration",
         "cross_region_sales",
         "check_references",
+        "check_keys",
+        "restatement_impact",
+        "incremental_extract_refresh",
         "fact_upsert",
         "feed_quarantine",
         "weighted_assign",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar import load_star
 from tallystar.model import BIGINT, schema_of
-from tallystar.operators import extracts, joins, kpis, measures, ranking, view
+from tallystar.operators import extracts, joins, keysets, kpis, measures, ranking, view
 from tallystar.queries import all_queries
 from tallystar.session import using_settings
 from tallystar.sources.literals import lookup_table
@@ -50,6 +50,15 @@ def test_a_small_summary_of_a_large_table_can_be_broadcast_once_measured(spark):
     assert joins.fits_broadcast(joins.measured(summary))
 
 
+@pytest.mark.parametrize("limit, narrowed", [(10**7, True), (10**4, True), (0, False)])
+def test_rows_are_narrowed_by_keys_or_by_packed_keys_or_left_whole(spark, limit, narrowed):
+    ends = lookup_table(spark, [(-(2**63),), (2**63 - 1,), (None,)], schema_of(id=BIGINT))
+    table, wanted = spark.range(-6000, 6000).union(ends), spark.range(-5000, 5000, 3).union(ends)
+    with using_settings(spark, {joins.BROADCAST_LIMIT_SETTING: limit}):
+        kept = keysets.narrow_to(table, wanted, "id")
+    assert sorted_rows(kept) == sorted_rows(table.join(wanted, "id", "left_semi") if narrowed else table)
+
+
 @pytest.fixture
 def scores(spark, as_if_large):
     """Rows of key, group and value, with one tie so large that it spans several slices."""
