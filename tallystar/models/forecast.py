@@ -44,7 +44,7 @@ def revenue_forecast(star: Star, by: Sequence[str], through: str, horizon: int =
     history = months.where("step <= 0")
     company = history.groupBy("step").agg(F.expr("CAST(sum(net_revenue) AS DOUBLE) AS company"))
 
-    shares = _share_outlook(history, company, by, horizon, base_months)
+    shares = _share_outlook(_share_history(history, company, by, base_months), by, horizon, base_months)
     forecasts = shares.join(broadcast_if_small(_company_uplift(company, horizon, base_months)), "step", "left")
     return forecasts.join(months, [*by, "step"], "left").select(
         *by,
@@ -65,13 +65,14 @@ def _company_uplift(company: DataFrame, horizon: int, base_months: int) -> DataF
     return comparable.groupBy("step").agg(F.expr("sum(company) / sum(base) AS uplift"))
 
 
-def _share_outlook(
-    history: DataFrame, company: DataFrame, by: Sequence[str], horizon: int, base_months: int
-) -> DataFrame:
-    """Per series and step ahead: its revenue in the base months, and the factor by which its share should change."""
-    series, in_base = over(by), f"step > {-base_months}"
-    trading = company.selectExpr("*", f"count_if({in_base}) OVER () AS trading_months")
-    # From its first sale on, a series has a share in every month in which the company traded.
+def _share_history(history: DataFrame, company: DataFrame, by: Sequence[str], base_months: int) -> DataFrame:
+    """Each series in every month from its first sale on in which the company traded, also if it sold nothing.
+
+    `level` is its share of the company relative to its mean share, and `residual` that less its straight-line trend.
+    `trading_months` counts the base months in which the company traded.
+    """
+    series = over(by)
+    trading = company.selectExpr("*", f"count_if(step > {-base_months}) OVER () AS trading_months")
     shares = (
         history.selectExpr(*by, "net_revenue", "step AS sold", f"lead(step, 1, 1) {over(by, 'step')} AS next_sold")
         .selectExpr("*", "explode(sequence(sold, next_sold - 1)) AS step")
@@ -79,12 +80,17 @@ def _share_outlook(
         .withColumn("net_revenue", F.expr("if(step = sold, net_revenue, NULL)"))
         .withColumn("share", ratio("coalesce(net_revenue, 0)", "company"))
     )
-    fitted = shares.selectExpr("*", f"try_divide(share, avg(share) {series}) AS level").selectExpr(
+    return shares.selectExpr("*", f"try_divide(share, avg(share) {series}) AS level").selectExpr(
         "*", f"level - regr_intercept(level, step) {series} - step * regr_slope(level, step) {series} AS residual"
     )
+
+
+def _share_outlook(shares: DataFrame, by: Sequence[str], horizon: int, base_months: int) -> DataFrame:
+    """Per series and step ahead: its revenue in the base months, and the factor by which its share should change."""
+    in_base = f"step > {-base_months}"
     same_month = "FILTER (WHERE (ahead - step) % 12 = 0)"
     estimates = (
-        fitted.selectExpr("*", f"explode(sequence(1, {horizon})) AS ahead")
+        shares.selectExpr("*", f"explode(sequence(1, {horizon})) AS ahead")
         .groupBy(*by, "ahead", "trading_months")
         .agg(
             F.expr(f"sum(net_revenue) FILTER (WHERE {in_base}) AS base_revenue"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.errors import DataCheckError
@@ -13,6 +13,7 @@ from tallystar.model import DIMENSION_OF, Star
 from tallystar.operators.controls import extract_controls
 from tallystar.operators.joins import lookup
 from tallystar.operators.rules import with_rule
+from tallystar.operators.stacking import aggregate_to_rows
 from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, sum_measures, sum_totals
 
 # The lines that each extract covers, in terms of the columns of `key_matches`.
@@ -44,7 +45,7 @@ def key_matches(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """
     small_keys = [key for key in DIMENSION_OF if key != "customer_id"]
 
-    def unknown(key: str) -> list:
+    def unknown(key: str) -> list[Column | str]:
         return [f"known_{key}", F.expr(f"if(known_{key}, NULL, {key}) AS {key}")]
 
     lines = star.fact
@@ -69,37 +70,40 @@ def check_references(star: Star, matches: DataFrame | None = None) -> DataFrame:
 
     Pass the star's `key_matches` if they are at hand already.
     """
-
-    def orphans(totals: DataFrame, child: str, keys: list[str]) -> DataFrame:
-        findings = []
-        for key in keys:
-            orphaned = f"FILTER (WHERE known_{key} IS NULL)"
-            revenue = f"coalesce(sum(net_revenue) {orphaned}, 0)" if "net_revenue" in totals.columns else "NULL"
-            findings.append(
-                f"""struct('{child}' AS child_table, '{key}' AS child_column, '{DIMENSION_OF[key]}' AS parent_table,
-                           coalesce(sum(transactions), 0) AS child_rows,
-                           coalesce(sum(transactions) {orphaned}, 0) AS orphan_rows,
-                           count(DISTINCT {key}) {orphaned} AS orphan_keys,
-                           CAST({revenue} AS DECIMAL(28,2)) AS orphan_revenue)"""
-            )
-        return totals.selectExpr(f"array({', '.join(findings)}) AS findings").selectExpr("inline(findings)")
-
-    residents = star["dim_customer"].groupBy("region_id").agg(F.count("*").alias("transactions"))
-    homes = residents.join(_known(star, "region_id"), "region_id", "left")
     matches = key_matches(star) if matches is None else matches
-    return orphans(matches, "fact_sales", list(DIMENSION_OF)).union(orphans(homes, "dim_customer", ["region_id"]))
+    residents = star["dim_customer"].groupBy("region_id").count()
+    homes = residents.join(_known(star, "region_id"), "region_id", "left")
+    of_lines = [_orphan_finding("fact_sales", key, "transactions", "net_revenue") for key in DIMENSION_OF]
+    of_customers = [_orphan_finding("dim_customer", "region_id", "count")]
+    return aggregate_to_rows(matches, of_lines).union(aggregate_to_rows(homes, of_customers))
+
+
+def _orphan_finding(child: str, key: str, rows: str, revenue: str | None = None) -> dict[str, str]:
+    orphaned = f"FILTER (WHERE known_{key} IS NULL)"
+    at_risk = f"coalesce(sum({revenue}) {orphaned}, 0)" if revenue else "NULL"
+    return {
+        "child_table": f"'{child}'",
+        "child_column": f"'{key}'",
+        "parent_table": f"'{DIMENSION_OF[key]}'",
+        "child_rows": f"coalesce(sum({rows}), 0)",
+        "orphan_rows": f"coalesce(sum({rows}) {orphaned}, 0)",
+        "orphan_keys": f"count(DISTINCT {key}) {orphaned}",
+        "orphan_revenue": f"CAST({at_risk} AS DECIMAL(28,2))",
+    }
 
 
 def _extracts_beside_lines(matches: DataFrame, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per extract: its own totals, those of the lines it should cover, and those of all lines."""
 
-    def line_totals(name: str) -> str:
-        scopes = {"covered": f"FILTER (WHERE {COVERED_BY[name]})", "all": ""}
-        sums = [f"coalesce(sum({m}) {rows}, 0) AS {scope}_{m}" for scope, rows in scopes.items() for m in LINE_TOTALS]
-        return f"struct('{name}' AS extract_name, {', '.join(sums)})"
+    def line_totals(name: str) -> dict[str, str]:
+        covered = f"FILTER (WHERE {COVERED_BY[name]})"
+        return {
+            "extract_name": f"'{name}'",
+            **{f"covered_{measure}": f"coalesce(sum({measure}) {covered}, 0)" for measure in LINE_TOTALS},
+            **{f"all_{measure}": f"coalesce(sum({measure}), 0)" for measure in LINE_TOTALS},
+        }
 
-    lines = matches.selectExpr(f"array({', '.join(map(line_totals, extracts))}) AS totals")
-    return lines.selectExpr("inline(totals)").join(extract_controls(extracts), "extract_name")
+    return aggregate_to_rows(matches, map(line_totals, extracts)).join(extract_controls(extracts), "extract_name")
 
 
 def reconcile_totals(star: Star, extracts: Mapping[str, DataFrame]) -> DataFrame:

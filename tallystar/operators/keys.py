@@ -33,7 +33,7 @@ def _blocks_with_repeats(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def require_unique_keys(tables: Mapping[str, DataFrame]) -> None:
     """Stop the job if a primary key repeats."""
-    require_none(_blocks_with_repeats(tables), "primary keys repeat within these blocks of 64")
+    require_none(_blocks_with_repeats(tables), "primary keys repeat; see the 64 keys from each of these")
 
 
 def require_filled(tables: Mapping[str, DataFrame]) -> None:
@@ -41,7 +41,7 @@ def require_filled(tables: Mapping[str, DataFrame]) -> None:
     require_none(null_counts(tables).where("null_count > 0"), "required columns hold nulls")
 
 
-def require_one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> None:
+def require_one_row_each(rows: DataFrame, wanted: DataFrame, key: str, problem: str) -> None:
     """Stop the job unless `rows` has each non-null key of `wanted` exactly once, and no other."""
     sides = {"wanted": wanted.select(key), "found": rows.select(key)}
     blocks = (
@@ -53,7 +53,7 @@ def require_one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> None:
         )
     )
     faulty = blocks.where("found <> wanted OR rows <> bit_count(found)").select("block_start")
-    require_none(faulty, "keys do not have exactly one line within these blocks of 64")
+    require_none(faulty, f"{problem}; see the 64 keys from each of these")
 
 
 def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

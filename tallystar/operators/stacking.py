@@ -15,3 +15,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_named(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """`union_all` with a leading column `label` that names the table each row came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def aggregate_to_rows(table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Several result rows from one pass over a table, also an empty one. Each maps its columns to SQL aggregates."""
+    structs = [f"struct({', '.join(f'{value} AS {name}' for name, value in row.items())})" for row in rows]
+    return table.selectExpr(f"array({', '.join(structs)}) AS results").selectExpr("inline(results)")

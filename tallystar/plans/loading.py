@@ -141,6 +141,7 @@ def build_planned_fact(spark: SparkSession, source: str, target: str, seed: int
     output = Store(spark, target)
     with using_settings(spark, KEY_EXPANSION_SETTINGS):
         output.write("fact_sales", lines)
-    keys.require_one_row_each(output.read("fact_sales"), ids, "transaction_id")
+    problem = "not every key got exactly one line, as happens when the plan has no usable weights"
+    keys.require_one_row_each(output.read("fact_sales"), ids, "transaction_id", problem)
     output.publish()
     return output

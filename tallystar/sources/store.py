@@ -50,13 +50,19 @@ class StoredTable:
 
 
 class Store:
-    """The latest release of a folder, plus this job's changes to it. Others see the changes only after `publish`."""
+    """The latest release of a folder, plus this job's changes to it. Others see the changes only after `publish`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Pass `release` to read an earlier one, such as last month's pack as it was sent out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, release: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        latest = filesystem.last_name(spark, f"{self.folder}/_releases/*.json")
-        record = json.loads(filesystem.read_text(spark, f"{self.folder}/_releases/{latest}")) if latest else {}
+        number = "*" if release is None else f"{release:08d}"
+        found = filesystem.last_name(spark, f"{self.folder}/_releases/{number}.json")
+        if release is not None and not found:
+            raise FileNotFoundError(f"{self.folder} has no release {release}")
+        record = json.loads(filesystem.read_text(spark, f"{self.folder}/_releases/{found}")) if found else {}
         self.release: int = record.get("release", 0)
         self.notes: dict = record.get("notes", {})
         self.tables = {name: StoredTable(**table) for name, table in record.get("tables", {}).items()}

@@ -105,7 +105,9 @@ def test_readers_see_a_release_only_once_it_is_published(spark, target):
     assert sorted_rows(Store(spark, target).read("numbers")) == [(0,), (1,)]
     second.publish()
     assert rows(Store(spark, target).read("numbers")) == [(5,)]
-    assert sorted_rows(reading) == [(0,), (1,)]
+    assert sorted_rows(reading) == sorted_rows(Store(spark, target, release=1).read("numbers")) == [(0,), (1,)]
+    with pytest.raises(FileNotFoundError, match="no release 3"):
+        Store(spark, target, release=3)
 
 
 def test_of_two_jobs_that_start_from_one_release_only_the_first_publishes(spark, target):
