@@ -42,18 +42,32 @@ def customer_clusters(star: Star, clusters: int = 5, seed: int = 42) -> DataFram
         return customers.withColumn("cluster_no", F.lit(1))
 
     described = _standardised(customers)
+    centres = _centres(described, clusters, seed)
+    while True:
+        grouped = _with_nearest(described, centres)
+        # One row per cluster in use.
+        means = sorted(grouped.groupBy("centre").agg(F.avg("total_revenue")).collect(), key=lambda row: row[::-1])
+        if len(means) == clusters:
+            break
+        # Far outliers can leave k-means with unused clusters. The worst placed customer then starts a new one.
+        [(distance, *place)] = grouped.agg(F.max(F.struct("distance", *FEATURES))).first()
+        if distance == 0:
+            break
+        centres = [*(centres[centre - 1] for centre, _ in means), place]
+
+    cluster_no = F.array_position(F.lit([centre for centre, _ in means]), F.col("centre")).cast("int")
+    return grouped.select(*customers.columns, cluster_no.alias("cluster_no"))
+
+
+def _with_nearest(described: DataFrame, centres: list) -> DataFrame:
+    """Add the number of the nearest `centre`, counted from 1, and the squared `distance` to it."""
     distances = [
-        " + ".join(f"pow({name} - {place:.9f}D, 2)" for name, place in zip(FEATURES, centre, strict=True))
-        for centre in _centres(described, clusters, seed)
+        " + ".join(f"pow({name} - {place:.16e}, 2)" for name, place in zip(FEATURES, centre, strict=True))
+        for centre in centres
     ]
-    grouped = described.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *customers.columns, "array_position(distances, array_min(distances)) AS centre"
+    return described.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
+        "*", "array_min(distances) AS distance", "array_position(distances, array_min(distances)) AS centre"
     )
-    # One row per cluster.
-    means = grouped.groupBy("centre").agg(F.avg("total_revenue").alias("mean")).collect()
-    by_revenue = [centre for _, centre in sorted((row.mean, row.centre) for row in means)]
-    cluster_no = F.array_position(F.lit(by_revenue), F.col("centre")).cast("int")
-    return grouped.select(*customers.columns, cluster_no.alias("cluster_no"))
 
 
 def _standardised(customers: DataFrame) -> DataFrame:
@@ -74,7 +88,6 @@ def _centres(described: DataFrame, clusters: int, seed: int) -> list:
         points = weighted_points(described, list(FEATURES), step)
         if (count := points.count()) >= clusters * MIN_POINTS_PER_CLUSTER:
             break
-    if count <= clusters:
-        return sorted(points.select(*FEATURES).collect())
-    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+    # Unlike the block solver, the row solver copes with finding fewer starting centres than were asked for.
+    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01, solver="row")
     return k_means.fit(in_fixed_order(points, count, list(FEATURES))).clusterCenters()

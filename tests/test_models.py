@@ -121,7 +121,14 @@ def test_every_buyer_is_clustered_on_awkward_tables(spark, awkward_folder):
     assert_matches_sql(clustered.drop("cluster_no"), facts, awkward_folder)
 
 
-@pytest.mark.parametrize("spent, clusters", [([5, 5, 5], 1), ([10**12, *(1000 + n / 100 for n in range(120))], 5)])
+@pytest.mark.parametrize(
+    "spent, clusters",
+    [
+        ([5, 5, 5], 1),
+        ([10**12, *(1000 + n / 100 for n in range(120))], 5),
+        ([10**15, 1_010_000_000, 1_000_010_000, *(10**9 + n / 100 for n in range(120))], 5),
+    ],
+)
 def test_clusters_of_customers_who_are_all_or_nearly_alike(star_of, spent, clusters):
     star = star_of(*[line("2025-01-05", amount, customer_id=key) for key, amount in enumerate(spent)])
     assert sorted_rows(customer_clusters(star).select("cluster_no").distinct()) == [(n + 1,) for n in range(clusters)]
