@@ -1,38 +1,56 @@
 """Joins from many rows to a keyed table: a broadcast when the table is small enough, a salted shuffle otherwise.
 
-Every broadcast that the library asks for goes through the size check in this module.
+Every broadcast that the library asks for has a fixed bound, or goes through the size check in this module.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallystar.session import shuffle_partitions
 from tallystar.sources.scratch import checkpoint, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallystar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+# A table that would still fit at this many times its estimate, like a short list of members, is not measured.
+UNMEASURED_EXPANSION = 256
+WORD_BYTES = 8
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the broadcast limit. A table of unknown size does not fit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether a table's rows, once decoded, are within the broadcast limit. A table of unknown size does not fit.
+
+    Spark's estimate rests on compressed file sizes, so it settles only the clear cases. The others are measured.
+    """
+    estimate, limit = _estimated_bytes(table), _broadcast_limit(table)
+    return estimate * UNMEASURED_EXPANSION <= limit or (estimate <= limit and decoded_bytes(table) <= limit)
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """About the room that a table's rows take in memory, counted in one pass over them."""
+    widths = [_width(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
+    return table.agg(F.sum(sum(widths, F.lit(WORD_BYTES)))).first()[0] or 0
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it fits, and otherwise leave the join to Spark. For keys that cannot be hot."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Mark a table for broadcast if it fits, and otherwise leave the join to Spark. For keys that cannot be hot.
+
+    A table that only looks small is marked for a shuffle, or Spark would broadcast it on its own estimate.
+    """
+    if fits_broadcast(table):
+        return F.broadcast(table)
+    return table.hint("merge") if _estimated_bytes(table) <= _broadcast_limit(table) else table
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Store a table that seems too large to broadcast, so that its true size is known.
+    """Store a table that is not clearly small, so that its size can be checked without computing it twice.
 
     For the results of aggregates and filters, which Spark assumes to be as large as their input.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if _estimated_bytes(table) * UNMEASURED_EXPANSION <= _broadcast_limit(table) else materialize(table)
 
 
 def lookup(
@@ -56,7 +74,7 @@ def salted_join(
     A retried task therefore deals them the same way. Only the table rows of hot keys are copied.
     """
     keys = list(keys)
-    hot = broadcast_if_small(hot_keys(rows, keys))
+    hot = F.broadcast(hot_keys(rows, keys))
     identity = F.xxhash64(*([spread_by] if spread_by else rows.columns))
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(identity, F.expr("coalesce(_salts, 1)")))
     copied = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
@@ -73,3 +91,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     salts = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
     return checkpoint(counts.select(*keys, salts.alias("_salts")).where("_salts > 1").limit(partitions))
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _width(value: Column, data_type: T.DataType) -> Column:
+    """A word for the value itself, plus whatever it points to."""
+    contents = F.lit(0).cast("long")
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        contents += F.octet_length(value)
+    elif isinstance(data_type, T.StructType):
+        contents = sum((_width(value[field.name], field.dataType) for field in data_type), contents)
+    elif isinstance(data_type, T.ArrayType):
+        contents = F.aggregate(value, contents, lambda held, element: held + _width(element, data_type.elementType))
+    elif isinstance(data_type, T.MapType):
+        contents += _width(F.map_keys(value), T.ArrayType(data_type.keyType))
+        contents += _width(F.map_values(value), T.ArrayType(data_type.valueType))
+    return WORD_BYTES + F.zeroifnull(contents)
