@@ -125,8 +125,8 @@ def fit_quality_model(examples: DataFrame, warm_start_rows: int = 20_000, passes
     penalty = LEAST_RISK_PENALTY + RISK_PENALTY / len(positives)
     minimiser = Minimiser(ranker)
     minimiser.minimise(non_negative_risk(over_sample, prior, penalty), WARM_START_EVALUATIONS)
-    *weights, bias = minimiser.minimise(non_negative_risk(over_corpus, prior, penalty), passes).tolist()
-    return QualityModel(tuple(weights), bias, prior)
+    weights = minimiser.minimise(non_negative_risk(over_corpus, prior, penalty), passes)
+    return QualityModel(tuple(weights[:-1].tolist()), float(weights[-1] - centre @ weights), prior)
 
 
 def non_negative_risk(summed: Callable, prior: float, penalty: float) -> Objective:
