@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().getPath()
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     files, location = _locate(spark, pattern)
@@ -61,12 +68,14 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def parquet_columns(table: DataFrame) -> set[str]:
-    """The column names in the footer of one file of a Parquet scan. Unlike schema inference, this starts no job."""
-    spark, paths = table.sparkSession, table._jdf.inputFiles()
-    if not paths:
-        return set()
-    files, location = _locate(spark, paths[0])
+def file_count(table: DataFrame) -> int:
+    """The number of files that a scan reads, without fetching their names."""
+    return len(table._jdf.inputFiles())
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The column names in the footer of one Parquet file. Unlike schema inference, this starts no job."""
+    files, location = _locate(spark, unquote(uri))
     settings = files.getConf()
     source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, settings)
     options = _java_class(spark, "org.apache.parquet.HadoopReadOptions").builder(settings).build()

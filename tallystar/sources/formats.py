@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4180: a header line, and inner quotes doubled inside quoted fields.
@@ -48,6 +50,16 @@ def read_csv(
     return rows.selectExpr(*[_strict_cast(field) if field.name in amounts else f"`{field.name}`" for field in schema])
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under `path` by the column names, in lower case, of their first line that starts with a name."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(F.col("value").rlike('^"?[A-Za-z_]'))
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    files_of = defaultdict(list)
+    for file, header in sorted(numbered.groupBy("file_path").agg(F.min_by("value", "place")).collect()):
+        files_of[tuple(name.strip('"') for name in header.lower().split(","))].append(file)
+    return dict(files_of)
+
+
 def _strict_cast(field: T.StructField) -> str:
     column = f"`{field.name}`"
     failure = f"raise_error(concat('unreadable number in {field.name}: ', {column}))"

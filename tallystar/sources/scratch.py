@@ -34,15 +34,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a result of any size once, as a Parquet table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a result of any size once, as a Parquet table. Another session can take it over as its `reader`.
 
     Later steps read only the columns they need, and see its true size when they choose how to join it.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

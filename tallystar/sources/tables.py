@@ -6,18 +6,23 @@ each a single file or a folder of files.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallystar.errors import SchemaError
-from tallystar.model import COLUMN_DEFAULTS, SCHEMAS, Star
+from tallystar.model import COLUMN_DEFAULTS, SCHEMAS, TEXT, Star
 from tallystar.sources import filesystem
-from tallystar.sources.formats import read_csv
+from tallystar.sources.formats import csv_headers, read_csv
 from tallystar.sources.store import Store, split_by
 
+# Up to this many Parquet footers are quicker to read one by one than to have a job pick out the doubtful ones.
+FOOTERS_READ_DIRECTLY = 8
+
 
 def load_star(spark: SparkSession, folder: str) -> Star:
     """The star in a folder. All tables come from the same release, even if a newer one is published meanwhile."""
@@ -38,18 +43,18 @@ def load_planned_mix(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def open_table(source: Store, name: str, schema: StructType | None = None) -> DataFrame:
-    """A table with exactly the declared columns. An absent column takes its default, or is an error without one."""
+    """A table with exactly the declared columns.
+
+    Every file is judged on its own. Where it lacks a column that has a default, or holds a null in one, its rows take
+    the default. If any file lacks another column, that is an error.
+    """
     spark, stem, schema = source.spark, f"{source.folder}/{name}", schema or SCHEMAS[name]
     if name in source:
-        table = source.read(name)
-        return conform(table, name, schema, table.columns)
+        return conform(source.read(name), name, schema, source.folder)
     if filesystem.last_name(spark, f"{stem}.parquet"):
-        table = spark.read.schema(schema).parquet(f"{stem}.parquet")
-        if filesystem.parquet_columns(table).issuperset(schema.names):
-            return table.select(*schema.names) if table.columns != schema.names else table
-        return conform(table, name, schema, spark.read.parquet(f"{stem}.parquet").columns)
+        return _open_parquet(spark, f"{stem}.parquet", name, schema)
     if filesystem.last_name(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema, line_end=None)
+        return _open_csv(spark, f"{stem}.csv", name, schema)
     raise FileNotFoundError(f"{source.folder} holds no table {name}")
 
 
@@ -57,23 +62,70 @@ def adopt_table(target: Store, name: str, fallback: str | None = None) -> None:
     """Give a job that changes a table something to start from, unless `target` has published it before.
 
     That is a copy of the plain file in the target's own folder, which a release would otherwise hide, or else of the
-    table in the folder `fallback`, if one is given.
+    table in the folder `fallback`, if one is given. The fact is split by month, so that a merge rewrites only some.
     """
     if name in target:
         return
     if filesystem.last_name(target.spark, f"{target.folder}/{name}.{{parquet,csv}}"):
-        target.write(name, open_table(target, name))
+        table = open_table(target, name)
     elif fallback is not None:
-        target.write(name, load_table(target.spark, fallback, name))
+        table = load_table(target.spark, fallback, name)
+    else:
+        return
+    target.write(name, split_by(table, sale_month()) if name == "fact_sales" else table)
+
+
+def conform(table: DataFrame, name: str, schema: StructType, origin: str) -> DataFrame:
+    """Treat a table with a single schema as `open_table` treats a file. An error names its `origin`."""
+    _require_columns(name, schema, table.columns, origin)
+    return _as_declared(table, schema)
+
 
+def _open_parquet(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    table = spark.read.schema(schema).parquet(path)
+    if filesystem.file_count(table) <= FOOTERS_READ_DIRECTLY:
+        suspects = table.inputFiles()
+    else:
+        # A file that lacks a column has a null in its first row. The executors rule out sound files by the null
+        # counts in their footers, without reading any rows.
+        has_null = " OR ".join(f"`{column}` IS NULL" for column in schema.names if column not in COLUMN_DEFAULTS)
+        first_rows = table.where(has_null).where("_metadata.row_index = 0")
+        suspects = [uri for (uri,) in first_rows.select("_metadata.file_path").collect()]
+    for uri in suspects:
+        from_folders = re.findall(r"/([^/=]+)=[^/]*(?=/)", uri)
+        _require_columns(name, schema, [*filesystem.parquet_columns(spark, uri), *from_folders], uri)
+    return _as_declared(table, schema)
 
-def conform(table: DataFrame, name: str, schema: StructType, present: Collection[str]) -> DataFrame:
-    """Bring a table to the declared names, order and types, given the columns that its source really has."""
+
+def _open_csv(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Files are read in one scan per header. Each scan lists the whole folder and opens only its own files."""
+    declared = tuple(schema.names)
+    unusual = {header: files for header, files in csv_headers(spark, path).items() if header != declared}
+
+    def read(header: Sequence[str], chosen: Column) -> DataFrame:
+        layout = StructType([schema[column] if column in declared else StructField(column, TEXT) for column in header])
+        return _as_declared(read_csv(spark, path, layout, line_end=None).where(chosen), schema)
+
+    file = F.col("_metadata.file_path")
+    table = read(declared, ~file.isin(list(chain(*unusual.values()))))
+    for header, files in unusual.items():
+        _require_columns(name, schema, header, files[0])
+        table = table.union(read(header, file.isin(files)))
+    return table
+
+
+def _require_columns(name: str, schema: StructType, present: Collection[str], origin: str) -> None:
     present = {column.lower() for column in present}
-    missing = [column for column in schema.names if column not in present and column not in COLUMN_DEFAULTS]
-    if missing:
-        raise SchemaError(f"{name} lacks required columns: {', '.join(missing)}")
-    values = {column: f"`{column}`" if column in present else COLUMN_DEFAULTS[column] for column in schema.names}
+    if missing := [column for column in schema.names if column not in present and column not in COLUMN_DEFAULTS]:
+        raise SchemaError(f"{name} lacks required columns: {', '.join(missing)} (in {origin})")
+
+
+def _as_declared(table: DataFrame, schema: StructType) -> DataFrame:
+    """Bring a table to the declared names, order and types, and fill in the defaults."""
+    present = {column.lower() for column in table.columns}
+    values = {column: f"`{column}`" if column in present else "NULL" for column in schema.names}
+    for column in values.keys() & COLUMN_DEFAULTS.keys():
+        values[column] = f"coalesce({values[column]}, {COLUMN_DEFAULTS[column]})"
     return table.selectExpr(*[f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
 
 

@@ -4,10 +4,14 @@ import datetime as dt
 import uuid
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallystar import Store, load_star, load_table
 from tallystar.errors import ConcurrentWriteError, DataCheckError, SchemaError
@@ -19,7 +23,7 @@ from tallystar.sources.literals import lookup_table
 from tallystar.sources.scratch import scratch_folder, shared_folder
 from tallystar.sources.store import split_by
 from tests.awkward import NAMES
-from tests.builders import line, money
+from tests.builders import entry, line, money, write_table
 from tests.compare import rows, sorted_rows
 
 
@@ -37,6 +41,57 @@ def test_an_absent_column_takes_its_default_or_is_an_error(spark, star_of, targe
         loaded["dim_channel"]
 
 
+def deliver_files(folder: Path, file_format: str, count: int, odd_place: int, lacking: str) -> None:
+    """One line with a discount of 1 per file, numbered like the files, of which one lacks a column."""
+    folder = folder / f"fact_sales.{file_format}"
+    folder.mkdir()
+    for place in range(count):
+        booked = line("2025-01-31", 10, transaction_id=place, discount_amt=money(1))
+        table = pa.Table.from_pylist([booked], to_arrow_schema(SCHEMAS["fact_sales"]))
+        write = pq.write_table if file_format == "parquet" else pyarrow.csv.write_csv
+        write(table.drop_columns([lacking] if place == odd_place else []), folder / f"day {place:02d}+.{file_format}")
+
+
+MIXED_FILES = [(kind, n, odd) for kind, n in [("parquet", 2), ("parquet", 12), ("csv", 3)] for odd in (0, n - 1)]
+
+
+@pytest.mark.parametrize("file_format, count, odd_place", MIXED_FILES)
+def test_only_the_file_that_lacks_the_discount_takes_the_default(spark, tmp_path, file_format, count, odd_place):
+    deliver_files(tmp_path, file_format, count, odd_place, "discount_amt")
+    discounts = sorted_rows(load_star(spark, str(tmp_path)).fact, "transaction_id", "discount_amt")
+    assert discounts == [(place, int(place != odd_place)) for place in range(count)]
+
+
+@pytest.mark.parametrize("file_format, count, odd_place", MIXED_FILES)
+def test_any_one_file_that_lacks_a_required_column_is_an_error(spark, tmp_path, file_format, count, odd_place):
+    deliver_files(tmp_path, file_format, count, odd_place, "net_revenue")
+    with pytest.raises(SchemaError, match=rf"lacks required columns: net_revenue .*{odd_place:02d}\+"):
+        load_star(spark, str(tmp_path)).fact
+
+
+def test_nulls_in_many_files_are_not_taken_for_missing_columns(spark, tmp_path):
+    for number in range(12):
+        delivered = [entry(number, "2026-01-01", None, None)]
+        write_table(tmp_path / "sales_feed.parquet" / f"{number}.parquet", "sales_feed", delivered)
+    assert load_table(spark, str(tmp_path), "sales_feed").count() == 12
+
+
+def test_csv_columns_may_come_in_any_order_and_among_others(spark, tmp_path):
+    (tmp_path / "dim_channel.csv").write_text('"Channel_Name",note,channel_id\nOnline,x,1\n')
+    assert rows(load_table(spark, str(tmp_path), "dim_channel")) == [(1, "Online")]
+
+
+# Deliberately broken records, made up for the test.
+@pytest.mark.parametrize("record, problem", [("1,", "hold nulls"), ("x,a", "FAILED_READ"), ("1,a,b", "FAILED_READ")])
+def test_a_star_with_a_broken_csv_record_is_not_imported(spark, tmp_path, target, record, problem):
+    for name in set(STAR_TABLES) - {"dim_channel"}:
+        write_table(tmp_path / f"{name}.parquet", name, [])
+    (tmp_path / "dim_channel.csv").write_text(f"channel_id,channel_name\n{record}\n")
+    with pytest.raises(Exception, match=problem):
+        imports.import_star(spark, str(tmp_path), target)
+    assert Store(spark, target).release == 0
+
+
 def test_a_table_may_be_partitioned_by_its_own_or_other_columns(spark, star_of, target):
     lines = star_of(line("2025-01-31", 10), line("2025-02-01", 5)).fact
     lines.withColumn("batch", F.lit(1)).write.partitionBy("batch", "date_key").parquet(f"{target}/fact_sales.parquet")
