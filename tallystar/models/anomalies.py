@@ -20,8 +20,8 @@ from tallystar.operators.view import sales_view, sum_measures
 from tallystar.sources.scratch import materialize
 
 SERIES = ("dimension", "member")
-# With fewer lines than this in its other months, a series does not show how large its orders can get.
-MIN_HISTORY_LINES = 100
+# A few lines do not show how large a series' orders can get. What its peers show counts as this many more lines.
+POOLED_LINES = 100
 # The part of the expected revenue by which even a very large series may stray, as one standard deviation.
 MODEL_TOLERANCE = 0.05
 # The sums over a month's lines that tell how much its revenue varies by chance.
@@ -42,12 +42,13 @@ def expected_revenue(star: Star) -> DataFrame:
     """Actual and expected revenue per month for the company, each sale region and each product, with a `score`.
 
     A series is followed from its first sale to the month after its last, so gaps and sudden stops are seen too. The
-    score is the deviation over the noise that orders of the series' usual sizes would cause, and is null for a
-    series with too little history.
+    score is the deviation over the noise that orders of the series' usual sizes would cause. Every series is scored,
+    however few its lines. `company_wide` says that the whole company's move that month explains most of the deviation.
     """
     sold = materialize(_series_months(star))
     curve = _company_curve(sold.where("dimension = 'company'"))
     months = _with_silent_months(sold, SERIES, trailing=1).join(broadcast_if_small(curve), "month_index")
+    months = months.join(F.broadcast(_pooled_unevenness(sold)), "dimension")
     return _with_expectation(months).select(
         *SERIES,
         "label",
@@ -56,6 +57,7 @@ def expected_revenue(star: Star) -> DataFrame:
         F.round("expected", 2).alias("expected_revenue"),
         F.round(growth("net_revenue", "expected"), 4).alias("deviation_ratio"),
         F.round(_score(), 2).alias("score"),
+        F.expr("2 * abs(net_revenue - expected * company_move) < abs(net_revenue - expected) AS company_wide"),
     )
 
 
@@ -86,16 +88,28 @@ def _with_expectation(months: DataFrame) -> DataFrame:
     )
 
 
+def _pooled_unevenness(sold: DataFrame) -> DataFrame:
+    """For each of the three dimensions, its series' typical mean squared order over their squared mean order.
+
+    That is 1 where all orders are alike, and does not depend on whether a series sells cheap or dear things.
+    """
+    series = sold.groupBy(*SERIES).agg(*[F.sum(name).alias(name) for name in ORDER_SIZES])
+    own = "coalesce(try_divide(lines * squares, magnitude * magnitude), 1)"
+    return series.groupBy("dimension").agg(F.expr(f"exp(sum(lines * ln({own})) / sum(lines)) AS unevenness"))
+
+
 def _score() -> Column:
     """The deviation in standard deviations, for a revenue that is the sum of a random number of orders.
 
-    Order sizes are taken from the series' other months, so that one huge order cannot explain itself away.
+    Order sizes are taken from the series' other months, so that one huge order cannot explain itself away. They are
+    shrunk towards orders of the series' own mean size that are as uneven as those of its peers.
     """
-    elsewhere = {name: f"(sum({name}) {over(SERIES)} - {name})" for name in ORDER_SIZES}
-    order_size = f"greatest(try_divide({elsewhere['squares']}, {elsewhere['magnitude']}), 0)"
+    lines, magnitude, squares = (f"greatest(sum({name}) {over(SERIES)} - {name}, 0)" for name in ORDER_SIZES)
+    mean = f"coalesce(nullif(try_divide({magnitude}, {lines}), 0), try_divide(magnitude, lines))"
+    pooled = f"{POOLED_LINES} * {mean}"
+    order_size = f"try_divide({squares} + {pooled} * {mean} * unevenness, {magnitude} + {pooled})"
     variance = f"{order_size} * (abs(net_revenue) + abs(expected)) / 2 + pow({MODEL_TOLERANCE} * expected, 2)"
-    deviations = f"try_divide(net_revenue - expected, sqrt({variance}))"
-    return F.expr(f"if({elsewhere['lines']} >= {MIN_HISTORY_LINES}, {deviations}, NULL)")
+    return F.expr(f"coalesce(try_divide(net_revenue - expected, sqrt({variance})), 0)")
 
 
 def _series_months(star: Star) -> DataFrame:
@@ -142,10 +156,11 @@ def _with_growth_curve(months: DataFrame, by: Sequence[str], value: str) -> Data
 
 
 def _company_curve(company: DataFrame) -> DataFrame:
-    """The company's `usual` revenue for every month from its first sale to its last, also for silent ones."""
+    """The company's `usual` revenue, and its actual over that, for every month from its first sale to its last."""
     months = _with_silent_months(company, (), trailing=0)
     months = months.selectExpr("month_index", "if(net_revenue > 0, double(net_revenue), NULL) AS revenue")
     flat = "median(revenue / growth_curve)"
-    return _with_growth_curve(months, (), "revenue").selectExpr(
-        "month_index", f"growth_curve * coalesce({flat} {over(['month_index % 12'])}, {flat} OVER (), 1) AS usual"
+    curve = _with_growth_curve(months, (), "revenue").selectExpr(
+        "*", f"growth_curve * coalesce({flat} {over(['month_index % 12'])}, {flat} OVER (), 1) AS usual"
     )
+    return curve.selectExpr("month_index", "usual", "coalesce(revenue, 0) / usual AS company_move")

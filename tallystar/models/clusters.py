@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import sum_lines
 from tallystar.model import Star
-from tallystar.models.training import in_fixed_order, weighted_points
+from tallystar.models.training import training_points
 from tallystar.operators.view import sales_view
 from tallystar.sources.scratch import materialize
 
@@ -15,10 +15,11 @@ FEATURES = {
     "frequency": "log1p(transactions)",
     "spend": "log1p(greatest(total_revenue, 0))",
 }
-# In standard deviations: far finer than the distance between two clusters.
-GRID_STEP = 0.0625
-# With fewer grid points than this per cluster, the customers' exact features are used instead.
-MIN_POINTS_PER_CLUSTER = 20
+# Clusters have settled when no more than this share of the customers is nearer to another cluster's mean.
+MAX_MISPLACED = 0.01
+MAX_SETTLING_STEPS = 200
+# A squared distance that only the rounding of a mean can cause.
+NO_DISTANCE = 1e-30
 
 
 def customer_clusters(star: Star, clusters: int = 5, seed: int = 42) -> DataFrame:
@@ -42,23 +43,40 @@ def customer_clusters(star: Star, clusters: int = 5, seed: int = 42) -> DataFram
         return customers.withColumn("cluster_no", F.lit(1))
 
     described = _standardised(customers)
-    centres = _centres(described, clusters, seed)
-    while True:
-        grouped = _with_nearest(described, centres)
-        # One row per cluster in use.
-        means = sorted(grouped.groupBy("centre").agg(F.avg("total_revenue")).collect(), key=lambda row: row[::-1])
-        if len(means) == clusters:
-            break
-        # Far outliers can leave k-means with unused clusters. The worst placed customer then starts a new one.
-        [(distance, *place)] = grouped.agg(F.max(F.struct("distance", *FEATURES))).first()
-        if distance == 0:
-            break
-        centres = [*(centres[centre - 1] for centre, _ in means), place]
+    # Unlike the block solver, the row solver copes with finding fewer starting centres than were asked for.
+    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.005, solver="row")
+    start = k_means.fit(training_points(described, list(FEATURES))).clusterCenters()
+    grouped = _with_nearest(described, _settled(described, start, clusters))
 
-    cluster_no = F.array_position(F.lit([centre for centre, _ in means]), F.col("centre")).cast("int")
+    revenues = sorted(grouped.groupBy("centre").agg(F.avg("total_revenue")).collect(), key=lambda row: row[::-1])
+    cluster_no = F.array_position(F.lit([centre for centre, _ in revenues]), F.col("centre")).cast("int")
     return grouped.select(*customers.columns, cluster_no.alias("cluster_no"))
 
 
+def _settled(described: DataFrame, centres: list, clusters: int) -> list:
+    """Carry on from k-means until all clusters are used and their customers stay.
+
+    K-means stops once its centres move little. Far outliers squeeze everyone else so close together that this
+    happens too early, and can leave clusters unused. The worst placed customer then starts a new one.
+    """
+    # Decimal sums do not depend on the order of adding.
+    exact_means = [F.avg(F.col(name).cast("decimal(30, 20)")).cast("double") for name in FEATURES]
+    for _ in range(MAX_SETTLING_STEPS):
+        grouped = _with_nearest(described, centres)
+        means = [mean for _, *mean in sorted(grouped.groupBy("centre").agg(*exact_means).collect())]
+        if len(means) < clusters:
+            [(distance, *place)] = grouped.agg(F.max(F.struct("distance", *FEATURES))).first()
+            if distance < NO_DISTANCE:
+                break
+            means.append(place)
+        else:
+            regrouped = _with_nearest(grouped.selectExpr(*FEATURES, "centre AS earlier"), means)
+            if regrouped.selectExpr("avg(int(centre <> earlier))").first()[0] <= MAX_MISPLACED:
+                break
+        centres = means
+    return centres
+
+
 def _with_nearest(described: DataFrame, centres: list) -> DataFrame:
     """Add the number of the nearest `centre`, counted from 1, and the squared `distance` to it."""
     distances = [
@@ -81,13 +99,3 @@ def _standardised(customers: DataFrame) -> DataFrame:
         for (name, value), (mean, deviation) in zip(FEATURES.items(), moments, strict=True)
     ]
     return customers.selectExpr("*", *scaled)
-
-
-def _centres(described: DataFrame, clusters: int, seed: int) -> list:
-    for step in (GRID_STEP, None):
-        points = weighted_points(described, list(FEATURES), step)
-        if (count := points.count()) >= clusters * MIN_POINTS_PER_CLUSTER:
-            break
-    # Unlike the block solver, the row solver copes with finding fewer starting centres than were asked for.
-    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01, solver="row")
-    return k_means.fit(in_fixed_order(points, count, list(FEATURES))).clusterCenters()

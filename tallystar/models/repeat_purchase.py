@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import sum_lines, total_or_zero
 from tallystar.functions.periods import month_index
 from tallystar.model import Star
-from tallystar.models.training import in_fixed_order, weighted_points
+from tallystar.models.training import training_points
+from tallystar.operators.ranking import with_rank
 from tallystar.operators.view import sales_view
 from tallystar.sources.scratch import materialize
 
@@ -24,7 +25,6 @@ FEATURES = {
     "pace": f"ln{_PACE}",
     "purchases_missed": f"log1p({_PACE} * datediff(cutoff, last_day))",
 }
-FEATURE_STEP = 0.25
 
 
 def _standing(month: int, period: int) -> str:
@@ -73,14 +73,14 @@ def repeat_purchase_model(star: Star, through: str, months: int = 3) -> DataFram
 def _fit(examples: DataFrame) -> Column:
     """The learned probability as an expression over the features; a constant if there is nothing to tell apart."""
     labelled = examples.withColumn("label", F.expr("CAST(bought_again AS DOUBLE)"))
-    points = weighted_points(labelled, list(FEATURES), FEATURE_STEP, keep=["label"])
-    count, customers, repeaters = points.selectExpr(
-        "count(*)", "coalesce(sum(weight), 0)", "coalesce(sum(weight) FILTER (WHERE label = 1), 0)"
+    points = training_points(labelled, list(FEATURES), keep=["label"])
+    customers, repeaters = points.selectExpr(
+        "coalesce(sum(weight), 0)", "coalesce(sum(weight) FILTER (WHERE label = 1), 0)"
     ).first()
     if repeaters in (0, customers):
         return F.lit((repeaters + 1) / (customers + 2))
     regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
-    model = regression.fit(in_fixed_order(points, count, list(FEATURES)))
+    model = regression.fit(points)
     # Six decimals are plenty, and hide the last digits, which depend on the order in which tasks report.
     terms = " + ".join(f"{weight:.6f}D * {name}" for name, weight in zip(FEATURES, model.coefficients, strict=True))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {terms})))")
@@ -89,18 +89,21 @@ def _fit(examples: DataFrame) -> Column:
 def prediction_quality(scores: DataFrame) -> DataFrame:
     """One row on how the probabilities fared against `bought_again`, and on the recent revenue they put at risk.
 
-    It has the area under the ROC curve, and the mean squared error beside that of the best constant. Probabilities
-    that agree to four decimals count as tied, which bounds the table that has to be put in order.
+    It has the exact area under the ROC curve, with ties counting half, and the mean squared error beside that of the
+    best constant. The area follows from the sum of the repeat buyers' ranks, where tied customers share their mean.
     """
-    bands = scores.groupBy(F.expr("round(repeat_probability, 4) AS band")).agg(
+    outcomes = scores.select("customer_id", "repeat_probability", "bought_again", "recent_revenue")
+    ties = with_rank(outcomes, "repeat_probability", "customer_id", "place").groupBy("place")
+    sums = ties.agg(
         F.expr("double(count_if(bought_again)) AS stayed"),
         F.expr("double(count_if(NOT bought_again)) AS lapsed"),
         F.expr("sum(pow(repeat_probability - int(bought_again), 2)) AS squared_error"),
         F.expr("sum((1 - repeat_probability) * recent_revenue) AS at_risk"),
     )
-    return bands.selectExpr("*", "sum(lapsed) OVER (ORDER BY band) - lapsed / 2 AS lapsed_below").selectExpr(
+    misordered = "sum(stayed * (place + (stayed + lapsed - 1) / 2)) - sum(stayed) * (sum(stayed) + 1) / 2"
+    return sums.selectExpr(
         "bigint(coalesce(sum(stayed + lapsed), 0)) AS customers",
-        "try_divide(sum(stayed * lapsed_below), sum(stayed) * sum(lapsed)) AS area_under_roc",
+        f"1 - try_divide({misordered}, sum(stayed) * sum(lapsed)) AS area_under_roc",
         "sum(squared_error) / sum(stayed + lapsed) AS mean_squared_error",
         "sum(stayed) * sum(lapsed) / pow(sum(stayed + lapsed), 2) AS constant_squared_error",
         "round(sum(at_risk), 2) AS revenue_at_risk",

@@ -1,4 +1,4 @@
-"""Shrinking a training set so that an iterative fit does not read every customer in every iteration."""
+"""Handing a training set to MLlib so that the fit is repeatable."""
 
 from collections.abc import Sequence
 
@@ -6,26 +6,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.sources.scratch import checkpoint
+from tallystar.sources.scratch import checkpoint, materialize
 
 POINTS_PER_TASK = 100_000
 
 
-def weighted_points(
-    rows: DataFrame, features: Sequence[str], step: float | None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Snap the features to a grid of the given `step`, if any, and count the rows at each point in `weight`.
+def training_points(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, with its exact values as the vector `features` and its number of copies as `weight`.
 
-    Every row still counts, but the number of points depends on the grid rather than on the number of rows.
+    MLlib's random choices follow partitions and row order, so the points are arranged by their values alone.
     """
-    snapped = [F.expr(f"rint({name} / {step}D) * {step}D AS {name}") for name in features] if step else features
-    return checkpoint(rows.groupBy(*snapped, *keep).agg(F.count("*").alias("weight")))
-
-
-def in_fixed_order(points: DataFrame, count: int, features: Sequence[str]) -> DataFrame:
-    """Add the vector `features`, and arrange the `count` points by their values alone.
-
-    MLlib's random choices follow partitions and row order, so this makes a fit the same on every run and cluster.
-    """
-    arranged = points.repartition(1 + count // POINTS_PER_TASK, *features).sortWithinPartitions(*points.columns)
-    return checkpoint(arranged.withColumn("features", array_to_vector(F.array(*features))))
+    points = materialize(rows.groupBy(*features, *keep).agg(F.count("*").alias("weight")))
+    arranged = points.repartition(1 + points.count() // POINTS_PER_TASK, *features)
+    vector = array_to_vector(F.array(*features))
+    return checkpoint(arranged.sortWithinPartitions(*points.columns).withColumn("features", vector))

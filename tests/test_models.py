@@ -11,7 +11,7 @@ from tallystar.models.repeat_purchase import repeat_purchase_model
 from tallystar.operators import kpis
 from tallystar.plans import learning
 from tallystar.queries.sql_parts import CATEGORIES, DATED_LINES, cents
-from tests.builders import line
+from tests.builders import line, money
 from tests.compare import assert_matches_sql, rows, sorted_rows
 
 SERIES = ["region_name", "category"]
@@ -77,7 +77,7 @@ def test_repeat_buyers_are_told_apart_in_the_held_out_quarter(spark, data_dir, t
     assert area >= 0.9 and error < stayed.var()
     quality = published.read("repeat_quality")
     [reported] = rows(quality, "area_under_roc", "mean_squared_error", "constant_squared_error")
-    assert reported == pytest.approx((area, error, stayed.var()), abs=0.002)
+    assert reported == pytest.approx((area, error, stayed.var()))
 
 
 def test_every_earlier_buyer_is_scored_on_awkward_tables(spark, awkward_folder):
@@ -95,11 +95,11 @@ def test_without_history_to_learn_from_every_buyer_gets_even_odds(star_of):
     assert rows(repeat_purchase_model(star_of(line("2025-09-30", 5)), "2025-09"), "repeat_probability") == [(0.5,)]
 
 
-def test_clusters_are_tight_ordered_and_repeatable(spark, data_dir):
-    star = load_star(spark, str(data_dir / "sf0.01"))
-    clustered = customer_clusters(star)
+def settled_distances(clustered) -> np.ndarray:
+    """Each customer's squared distance to its cluster's mean, having checked the clusters' order and membership."""
     table = clustered.toPandas().astype({"total_revenue": float})
     features = np.log1p(table[["recency_days", "transactions", "total_revenue"]].clip(lower=0))
+    features = features.loc[:, features.nunique() > 1]
     features = (features - features.mean()) / features.std(ddof=0)
     centres = features.groupby(table.cluster_no).mean()
     distances = ((features.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -107,7 +107,13 @@ def test_clusters_are_tight_ordered_and_repeatable(spark, data_dir):
     assert list(centres.index) == [1, 2, 3, 4, 5]
     assert table.groupby("cluster_no").total_revenue.mean().is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == table.cluster_no).mean() >= 0.95
-    assert distances[table.index, table.cluster_no - 1].sum() <= 0.35 * features.size
+    return distances[table.index, table.cluster_no - 1]
+
+
+def test_clusters_are_tight_ordered_and_repeatable(spark, data_dir):
+    star = load_star(spark, str(data_dir / "sf0.01"))
+    clustered = customer_clusters(star)
+    assert settled_distances(clustered).mean() <= 0.35 * 3
     reordered = star.replace(fact_sales=star.fact.repartition(5, "product_id"))
     assert sorted_rows(customer_clusters(reordered)) == sorted_rows(clustered)
 
@@ -121,17 +127,18 @@ def test_every_buyer_is_clustered_on_awkward_tables(spark, awkward_folder):
     assert_matches_sql(clustered.drop("cluster_no"), facts, awkward_folder)
 
 
-@pytest.mark.parametrize(
-    "spent, clusters",
-    [
-        ([5, 5, 5], 1),
-        ([10**12, *(1000 + n / 100 for n in range(120))], 5),
-        ([10**15, 1_010_000_000, 1_000_010_000, *(10**9 + n / 100 for n in range(120))], 5),
-    ],
-)
-def test_clusters_of_customers_who_are_all_or_nearly_alike(star_of, spent, clusters):
-    star = star_of(*[line("2025-01-05", amount, customer_id=key) for key, amount in enumerate(spent)])
-    assert sorted_rows(customer_clusters(star).select("cluster_no").distinct()) == [(n + 1,) for n in range(clusters)]
+def clusters_by_spend(star_of, spent):
+    return customer_clusters(star_of(*[line("2025-01-05", amount, customer_id=n) for n, amount in enumerate(spent)]))
+
+
+def test_customers_who_are_all_alike_form_one_cluster(star_of):
+    assert rows(clusters_by_spend(star_of, [5, 5, 5]), "cluster_no") == [(1,)] * 3
+
+
+@pytest.mark.parametrize("alike", [120, 150])
+@pytest.mark.parametrize("usual, outliers", [(1000, [10**12]), (10**9, [10**15, 1_010_000_000, 1_000_010_000])])
+def test_clusters_settle_even_beside_far_outliers(star_of, usual, outliers, alike):
+    settled_distances(clusters_by_spend(star_of, [*outliers, *(usual + n / 100 for n in range(alike))]))
 
 
 def test_only_planted_surprises_are_flagged_in_a_growing_seasonal_business(star_of):
@@ -160,6 +167,25 @@ def test_only_planted_surprises_are_flagged_in_a_growing_seasonal_business(star_
 def test_a_month_without_any_sales_is_flagged_but_no_holiday_is(spark, data_dir):
     flagged = seasonal_anomalies(load_star(spark, str(data_dir / "sf0.01")))
     assert rows(flagged.where("dimension = 'company'"), "year_month", "net_revenue") == [("2023-03", 0)]
+    assert set(rows(flagged.where("year_month = '2023-03'"), "company_wide")) == {(True,)}
+
+
+def test_thin_series_are_all_scored_and_only_the_one_that_jumps_is_flagged(star_of):
+    rng = np.random.default_rng(1)
+
+    def orders(product: int, year: int, month: int) -> int:
+        if product == 1:
+            return 500 if (year, month) == (2024, 5) else 2
+        return round(3000 * holiday_factor(month)) if product == 0 else rng.poisson(1.5 * holiday_factor(month))
+
+    products = [(key, f"Item {key}", "Kitchen", money(4), money(10)) for key in range(30)]
+    sales = [(f"{y}-{m:02d}-05", key, orders(key, y, m)) for y, m in MONTHS for key, *_ in products]
+    bulk = [line(day, 10 * count, product_id=0) for day, key, count in sales if key == 0]
+    single = [line(day, 10, product_id=key) for day, key, count in sales if key for _ in range(count)]
+    months = expected_revenue(star_of(*bulk, *single, dim_product=products)).where("dimension = 'product'").toPandas()
+    assert months.member.nunique() == 30 and months.score.notna().all()
+    flagged = months[months.score.abs() >= 4]
+    assert flagged[["label", "year_month", "company_wide"]].values.tolist() == [["Item 1", "2024-05", False]]
 
 
 def test_expectations_cover_all_revenue_on_awkward_tables(spark, awkward_folder):
