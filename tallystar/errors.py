@@ -11,3 +11,7 @@ class DataCheckError(RuntimeError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the same folder while this one was running."""
+
+
+class CheckpointError(RuntimeError):
+    """A stream's record of its progress does not belong to the output beside it."""

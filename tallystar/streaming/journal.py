@@ -8,6 +8,7 @@ batch be reduced by aggregation before any key is looked up, which a stateful op
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,50 +18,67 @@ from tallystar.sources.store import Store
 
 # This many additions are merged into one part, this many merged parts again, and so on, which keeps the files few.
 MERGE_EVERY = 16
+# A lookup counts its keys into at most this many blocks, and asks the scan for at most this many ranges of them.
+MAX_BLOCKS, MAX_RANGES = 16_384, 64
+BLOCK_WIDTH_BITS = range(0, 64, 6)
 
 
 class Journal:
-    """An append-only table of `output` that is searched by an integer `key`.
+    """An append-only table of `output` that is searched by `keys`, the first of which is an integer.
 
     `condense` may shrink older rows when their parts are merged, for example by keeping only the latest per key.
     """
 
-    def __init__(self, output: Store, table: str, key: str, condense: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, output: Store, table: str, *keys: str, condense: Callable[[DataFrame], DataFrame] | None = None):
         self.output = output
         self.table = table
-        self.key = key
+        self.keys = list(keys)
         self.condense = condense or (lambda rows: rows)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The recorded rows that share a key with `rows`, in the same columns.
+        """The recorded rows that share their keys with `rows`, in the same columns.
 
-        Files are sorted by key, so the scan skips what lies outside the batch's range of keys.
+        Files are sorted by key, so the scan skips the files and pages between the ranges that the rows hit. One
+        correction of an old line costs a page, not everything recorded since.
         """
         if self.table not in self.output:
             return rows.limit(0)
-        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
-        nearby = self.output.read(self.table).where(F.col(self.key).between(F.lit(low), F.lit(high)))
-        return nearby.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi").select(*rows.columns)
+        leading = self.keys[0]
+        hit = " OR ".join(f"{leading} BETWEEN {low:d} AND {high:d}" for low, high in key_ranges(rows, leading))
+        nearby = self.output.read(self.table).where(hit or "false")
+        return nearby.join(broadcast_if_small(rows.select(*self.keys)), self.keys, "left_semi").select(*rows.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key has not been recorded."""
-        return rows.join(self.matching(rows.select(self.key)), self.key, "left_anti")
+        """Those of `rows` whose keys have not been recorded."""
+        return rows.join(self.matching(rows.select(*self.keys)), self.keys, "left_anti")
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Record rows, and return them as stored, so that using them does not compute them again."""
         additions = self.output.notes.setdefault("additions", {})
         self._merge_parts(additions.setdefault(self.table, 0))
         additions[self.table] += 1
-        return self.output.read(self.table, self.output.append(self.table, rows.sortWithinPartitions(self.key)))
+        return self.output.read(self.table, self.output.append(self.table, rows.orderBy(*self.keys)))
 
     def _merge_parts(self, additions: int) -> None:
         while additions and additions % MERGE_EVERY == 0:
             recent = self.output.parts(self.table)[-MERGE_EVERY:]
-            merged = self.condense(self.output.read(self.table, recent)).orderBy(self.key)
+            merged = self.condense(self.output.read(self.table, recent)).orderBy(*self.keys)
             self.output.append(self.table, merged, replacing=recent)
             additions //= MERGE_EVERY
 
 
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges, both ends included, that cover all values of `key` and leave out the widest gaps between them."""
+    for bits in BLOCK_WIDTH_BITS:
+        blocks = rows.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).dropna().take(MAX_BLOCKS + 1)
+        if len(blocks) <= MAX_BLOCKS:
+            break
+    spans = sorted((low, high) for _, low, high in blocks)
+    widest_first = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = sorted({0, *widest_first[: MAX_RANGES - 1], len(spans)})
+    return [(spans[first][0], spans[after - 1][1]) for first, after in pairwise(cuts)]
+
+
 def with_stored(changes: DataFrame, output: Store, table: str) -> DataFrame:
     """A batch's changes to a table of totals, stacked on the totals so far, ready to be summed."""
     return changes.unionByName(output.read(table)) if table in output else changes

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallystar.errors import CheckpointError
 from tallystar.model import SCHEMAS
 from tallystar.session import using_settings
+from tallystar.sources import filesystem
 from tallystar.sources.store import Store
 
-# Lets Spark merge the small partitions of a cached batch, which would otherwise each become a file.
-STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+STREAM_SETTINGS = {
+    # Lets Spark merge the small partitions of a cached batch, which would otherwise each become a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A page is the least that a lookup in a stream's history has to read.
+    "parquet.page.row.count.limit": 256,
+}
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive.
+    """A folder in which files arrive.
 
     Without an `interval`, such as "5 minutes", a stream works through the files that are there and then ends.
     """
@@ -29,9 +36,15 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of `table`."""
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
+        return self._reader(spark).schema(SCHEMAS[table]).parquet(self.folder)
+
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of arriving text files, in `value`."""
+        return self._reader(spark).text(self.folder)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark would pass over a file that is more than a week older than the newest.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
 
 def start(
@@ -45,19 +58,28 @@ def start(
 
     Spark repeats the last batch after a stop. Each release notes its batch, so a batch that was published already
     is not applied twice, and one that was not has left no trace. The stream's progress is kept in `target` too.
+    If only one of the two was lost or restored, batch numbers no longer mean the same data, and the stream stops.
     """
+    progress = f"{target}/_stream"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         output = Store(batch.sparkSession, target)
-        if batch_id <= output.notes.get("batch_id", -1):
+        stream_id = json.loads(filesystem.read_text(batch.sparkSession, f"{progress}/metadata"))["id"]
+        published, published_by = output.notes.get("batch_id", -1), output.notes.get("stream_id", stream_id)
+        if published_by != stream_id or batch_id not in (published, published + 1):
+            raise CheckpointError(
+                f"{target} ends at batch {published} of stream {published_by}, but {progress} goes on with batch "
+                f"{batch_id} of stream {stream_id}; restore both from the same moment, or start in a new folder"
+            )
+        if batch_id == published:
             # Stateful operators save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
         apply_batch(batch, output)
-        output.notes["batch_id"] = batch_id
+        output.notes.update(batch_id=batch_id, stream_id=stream_id)
         output.publish()
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish_batch).trigger(**trigger)
     with using_settings(rows.sparkSession, STREAM_SETTINGS):
-        return writer.option("checkpointLocation", f"{target}/_stream").start()
+        return writer.option("checkpointLocation", progress).start()

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.operators.kpis import ALERT_THRESHOLD_PCT, customer_type, flagged_months
+from tallystar.functions.periods import month_label
+from tallystar.operators.kpis import ALERT_THRESHOLD_PCT, flagged_months
 from tallystar.operators.series import over
+from tallystar.operators.stacking import union_all
 from tallystar.operators.view import sum_measures, sum_totals, summarize
-from tallystar.session import using_settings
-from tallystar.sources.scratch import cached
+from tallystar.sources.scratch import cached, materialize
 from tallystar.sources.store import Store
 from tallystar.sources.tables import load_star
 from tallystar.streaming.journal import Journal, with_stored
@@ -16,9 +17,6 @@ from tallystar.streaming.runner import Inbox, start
 
 MEASURES = ("transactions", "net_revenue")
 
-# The alert stream holds one total per region and day, however many lines there are, so it needs few state stores.
-ALERT_STATE_SETTINGS = {"spark.sql.shuffle.partitions": 4}
-
 
 def track_revenue_alerts(
     spark: SparkSession, inbox: Inbox, source: str, target: str, threshold_pct: float = ALERT_THRESHOLD_PCT
@@ -36,50 +34,56 @@ def track_revenue_alerts(
             star = load_star(totals.sparkSession, source).replace(fact_sales=totals)
             output.write("revenue_alerts", flagged_months(star, threshold_pct, by=["region_name"]))
 
-    with using_settings(spark, ALERT_STATE_SETTINGS):
-        return start(running, inbox, target, apply_batch, output_mode="complete")
+    return start(running, inbox, target, apply_batch, output_mode="complete")
 
 
 def track_new_vs_repeat(spark: SparkSession, inbox: Inbox, source: str, target: str) -> StreamingQuery:
     """Keep `new_vs_repeat` current: each month's lines, revenue and customers, split into new and repeat business.
 
-    For the customers in a batch, and only for them, the split of their earlier months is taken back and that of all
-    their months put in. A late line that reveals an earlier first purchase thereby turns a New month into Repeat.
+    `customer_months` lists who has bought in which month, and is read only for the batch's months. `first_months`
+    holds each customer's totals in their earliest month. A batch takes those back and classifies them anew with its
+    own lines, so a late line that reveals an earlier first purchase turns a New month into Repeat.
     """
 
     def apply_batch(batch: DataFrame, output: Store) -> None:
         star = load_star(batch.sparkSession, source).replace(fact_sales=batch)
-        journal = Journal(output, "customer_months", "customer_id", condense=_one_row_per_month)
-        totals = summarize(star, ["customer_id", "year_month"], MEASURES)
-        arrived = journal.add(totals.withColumn("release", F.lit(output.release + 1)))
-        histories = journal.matching(arrived).withColumn("earlier", F.col("release") <= output.release)
-        split = with_stored(_split_changes(histories), output, "new_vs_repeat").groupBy("year_month", "customer_type")
-        split = split.agg(*sum_totals(MEASURES), F.sum("distinct_customers").alias("distinct_customers"))
-        output.write("new_vs_repeat", split.where("transactions > 0"))
+        bought = Journal(output, "customer_months", "month_index", "customer_id")
+        firsts = Journal(output, "first_months", "customer_id", condense=_earliest_months)
+        arrived = materialize(summarize(star, ["customer_id", "month_index"], MEASURES))
+        first_seen = bought.add(bought.unseen(arrived.select(*bought.keys)))
+        standing = _earliest_months(firsts.matching(arrived))
+        months = union_all(
+            [
+                arrived.selectExpr("*", "0L AS distinct_customers", "'arrived' AS kind"),
+                first_seen.selectExpr("*", "1L AS distinct_customers"),
+                standing.selectExpr("*", "1L AS distinct_customers", "'stood' AS kind"),
+            ]
+        )
+        earliest = f"month_index = min(month_index) {over(['customer_id'])} AS earliest"
+        with cached(months.selectExpr("*", earliest)) as classified:
+            changes = with_stored(_split_changes(classified), output, "new_vs_repeat")
+            split = changes.groupBy("year_month", "customer_type")
+            split = split.agg(*sum_totals(MEASURES), F.sum("distinct_customers").alias("distinct_customers"))
+            output.write("new_vs_repeat", split.where("transactions > 0"))
+            firsts.add(classified.where("kind = 'arrived' AND earliest").select(*arrived.columns))
 
     return start(inbox.read(spark, "fact_sales"), inbox, target, apply_batch)
 
 
-def _one_row_per_month(recorded: DataFrame) -> DataFrame:
-    return recorded.groupBy("customer_id", "year_month").agg(*sum_totals(MEASURES), F.max("release").alias("release"))
+def _earliest_months(recorded: DataFrame) -> DataFrame:
+    """Each customer's earliest recorded month, with all that was recorded for it added up."""
+    months = recorded.groupBy("customer_id", "month_index").agg(*sum_totals(MEASURES))
+    earliest = months.groupBy("customer_id").agg(F.min(F.struct("month_index", *MEASURES)).alias("earliest"))
+    return earliest.select("customer_id", "earliest.*")
 
 
-def _split_changes(histories: DataFrame) -> DataFrame:
-    """For each customer and month, its place in the split now, and the negative of the place it had `earlier`."""
-    # The histories are monthly totals already, so one shuffle by customer can serve both the sums and the windows.
-    months = histories.repartition("customer_id").groupBy("customer_id", "year_month").agg(
-        *sum_totals(MEASURES), *[F.expr(f"sum({name}) FILTER (WHERE earlier) AS earlier_{name}") for name in MEASURES]
-    )
-    customer = over(["customer_id"])
-    typed = months.withColumns(
-        {
-            "type_now": customer_type(f"min(year_month) {customer}"),
-            "earlier_type": customer_type(f"min(if(earlier_transactions > 0, year_month, NULL)) {customer}"),
-        }
-    )
-    return typed.selectExpr(
-        "year_month",
-        """stack(2, type_now, transactions, net_revenue, 1L,
-                    earlier_type, -earlier_transactions, CAST(-earlier_net_revenue AS DECIMAL(28,2)), -1L)
+def _split_changes(classified: DataFrame) -> DataFrame:
+    """Each row's place in the split now, and the negative of the place that a standing first month had."""
+    changes = classified.selectExpr(
+        "month_index",
+        """stack(2, if(earliest, 'New', 'Repeat'), transactions, net_revenue, distinct_customers,
+                    if(kind = 'stood', 'New', NULL), -transactions, CAST(-net_revenue AS DECIMAL(28,2)), -1L)
            AS (customer_type, transactions, net_revenue, distinct_customers)""",
-    ).where("transactions IS NOT NULL")
+    )
+    labelled = changes.where("customer_type IS NOT NULL").withColumn("year_month", month_label("month_index"))
+    return labelled.drop("month_index")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -110,3 +111,30 @@ def test_a_journal_merges_its_parts_without_losing_rows(spark, target, monkeypat
     assert sorted_rows(added) == [(5,)]
     assert sorted_rows(output.read("seen")) == [(number,) for number in range(6)]
     assert len(output.parts("seen")) == 2
+
+
+@pytest.mark.parametrize("lost", ["_stream", "00000002.json"])
+def test_a_stream_refuses_an_output_that_was_restored_without_its_progress(spark, inbox, tmp_path, target, lost):
+    deliver(inbox, "sales_feed", [FIRST], [OTHER])
+    feed.monitor_deliveries(spark, inbox, target).awaitTermination()
+    restored = shutil.copytree(target, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    deliver(inbox, "sales_feed", [CORRECTION])
+    with pytest.raises(StreamingQueryException, match="CheckpointError"):
+        feed.monitor_deliveries(spark, inbox, str(restored)).awaitTermination()
+
+
+@pytest.mark.parametrize("max_blocks", [10_000, 50])
+def test_a_lookup_leaves_out_the_widest_gaps_between_its_keys(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(journal, "MAX_BLOCKS", max_blocks)
+    monkeypatch.setattr(journal, "MAX_RANGES", 3)
+    keys = spark.range(10**9, 10**9 + 1000, 3).union(spark.sql(f"VALUES ({-(2**63)}L), (7L), (NULL)"))
+    assert journal.key_ranges(keys, "id") == [(-(2**63), -(2**63)), (7, 7), (10**9, 10**9 + 999)]
+    assert journal.key_ranges(keys.limit(0), "id") == []
+
+
+def test_a_first_month_that_arrives_in_portions_is_moved_whole(spark, folder_of, inbox, target):
+    portions = [("2025-02-05", 100), ("2025-02-06", 10), ("2025-01-05", 1), ("2025-02-07", 1000)]
+    deliver(inbox, "fact_sales", *[[line(*portion)] for portion in portions])
+    sales.track_new_vs_repeat(spark, inbox, folder_of(), target).awaitTermination()
+    split = Store(spark, target).read("new_vs_repeat")
+    assert sorted_rows(split) == [("2025-01", "New", 1, 1, 1), ("2025-02", "Repeat", 3, 1110, 1)]
