@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.plans import exports, imports, incremental, learning, loading, pack, summaries
+from tallystar.plans import exports, history, imports, incremental, learning, loading, pack, summaries
 from tallystar.queries import all_queries
 from tallystar.session import build_session
 from tallystar.sources.formats import FORMATS
@@ -47,10 +47,13 @@ def list_stale(spark: SparkSession, target: str) -> list[str]:
 COMMANDS = (
     loading.rebuild_star,
     loading.upsert_fact,
+    loading.enforce_references,
     loading.quarantine_feed,
     loading.backfill_measures,
     loading.extend_calendar,
     loading.build_planned_fact,
+    history.record_history,
+    history.fact_as_known,
     imports.stage_csv_files,
     imports.import_fact_csv,
     imports.upsert_customer_csv,
@@ -63,7 +66,9 @@ COMMANDS = (
     exports.export_dashboard,
     pack.build_pack,
     pack.refresh_pack,
+    pack.compare_packs,
     pack.report_page,
+    pack.sliced_visuals,
     summaries.store_customer_sketches,
     learning.forecast_revenue,
     learning.score_repeat_purchases,
@@ -81,7 +86,9 @@ COMMANDS = (
 # How to read an argument of each type that is not plain text.
 ARGUMENT_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
+    Sequence[int]: {"nargs": "+", "type": int},
     Sequence[str] | None: {"nargs": "+"},
     # From a file, so that a password never shows in a process list.
     Mapping[str, str] | None: {"type": lambda path: json.loads(Path(path).read_text()), "metavar": "JSON_FILE"},

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallystar.model import Star
 from tallystar.operators.assignment import summed_weights
-from tallystar.operators.joins import fits_broadcast, lookup
+from tallystar.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from tallystar.operators.mix import WEIGHT_KINDS, PlannedMix
 from tallystar.operators.series import over
 from tallystar.operators.view import summarize
-from tallystar.session import shuffle_partitions, using_settings
+from tallystar.session import own_session, shuffle_partitions
 from tallystar.sources.scratch import checkpoint, materialize
 
 MARKET = ("year", "month", "region_id", "channel_id")
@@ -33,26 +33,35 @@ def mix_calibration(star: Star, mix: PlannedMix, sweeps: int = 10) -> DataFrame:
     if sweeps < 1:
         raise ValueError("calibration needs at least one sweep")
     weighted = materialize(_weighted_cells(star, mix))
-    spark = weighted.sparkSession
-    # Without adaptive execution a checkpoint remembers its partitioning, so no sweep has to shuffle the cells.
-    tasks = min(shuffle_partitions(spark), 1 + weighted.count() // MIN_CELLS_PER_TASK)
-    with using_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}):
-        cells = checkpoint(weighted.repartition("year", "product_id"))
-        markets = materialize(_fit_markets(cells.selectExpr("*", "1D AS factor", "double(line_count) AS fitted")))
-        # Every sweep gives the same markets, so their size needs checking only once.
-        distribute = F.broadcast if fits_broadcast(markets) else lambda table: table
-        for sweep in range(1, sweeps):
-            markets = _fit_markets(_fit_products(cells, distribute(markets)))
-            if sweep % SWEEPS_PER_CHECKPOINT == 0:
-                markets = checkpoint(markets)
+    markets = _swept_markets(weighted, sweeps)
 
     # The steps aim at bare weights; a year's scale does not affect them, and is put in here.
     products = weighted.groupBy("year", "product_id", "product_weight").agg(F.sum("line_count").alias("lines"))
     scales = products.groupBy("year").agg(F.expr("sum(lines) / sum(product_weight) AS lines_per_weight"))
-    fitted = lookup(_fit_products(cells, distribute(markets)), scales, ["year"], spread_by="product_id")
+    fitted = lookup(_fit_products(weighted, broadcast_if_small(markets)), scales, ["year"], spread_by="product_id")
     return fitted.selectExpr(*MARKET, "product_id", "line_count", "fitted * lines_per_weight AS fitted_lines")
 
 
+def _swept_markets(weighted: DataFrame, sweeps: int) -> DataFrame:
+    """The market factors after all sweeps over the stored cells.
+
+    The sweeps run in a session without adaptive execution. There a checkpoint remembers its partitioning, so no sweep
+    has to shuffle the cells.
+    """
+    spark = weighted.sparkSession
+    tasks = min(shuffle_partitions(spark), 1 + weighted.count() // MIN_CELLS_PER_TASK)
+    session = own_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks})
+    cells = checkpoint(materialize(weighted, session).repartition("year", "product_id"))
+    markets = materialize(_fit_markets(cells.selectExpr("*", "1D AS factor", "double(line_count) AS fitted")))
+    # Every sweep gives the same markets, so their size needs checking only once.
+    distribute = F.broadcast if fits_broadcast(markets) else lambda table: table
+    for sweep in range(1, sweeps):
+        markets = _fit_markets(_fit_products(cells, distribute(markets)))
+        if sweep % SWEEPS_PER_CHECKPOINT == 0:
+            markets = checkpoint(markets)
+    return materialize(markets, spark)
+
+
 def _weighted_cells(star: Star, mix: PlannedMix) -> DataFrame:
     cells = summarize(star, [*MARKET, "product_id"], ["transactions"]).withColumnRenamed("transactions", "line_count")
     for kind, spec in WEIGHT_KINDS.items():

@@ -12,9 +12,11 @@ from tallystar.functions.money import total
 from tallystar.model import DIMENSION_OF, Star
 from tallystar.operators.controls import extract_controls
 from tallystar.operators.joins import lookup
+from tallystar.operators.keysets import narrow_to
 from tallystar.operators.rules import with_rule
 from tallystar.operators.stacking import aggregate_to_rows
 from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, sum_measures, sum_totals
+from tallystar.sources.scratch import materialize
 
 # The lines that each extract covers, in terms of the columns of `key_matches`.
 COVERED_BY = {
@@ -32,7 +34,7 @@ def require_none(faults: DataFrame, problem: str) -> None:
         raise DataCheckError(f"{problem}: {[row.asDict() for row in examples]}")
 
 
-def _known(star: Star, key: str) -> DataFrame:
+def known_keys(star: Star, key: str) -> DataFrame:
     """The keys of a dimension, each once, so that a repeated dimension row cannot double any line."""
     return star[DIMENSION_OF[key]].select(key).distinct().selectExpr(key, f"true AS known_{key}")
 
@@ -50,11 +52,12 @@ def key_matches(star: Star, by: Sequence[str] = ()) -> DataFrame:
 
     lines = star.fact
     for key in small_keys:
-        lines = lookup(lines, _known(star, key), [key], "left", spread_by="transaction_id")
+        lines = lookup(lines, known_keys(star, key), [key], "left", spread_by="transaction_id")
     buyers = lines.groupBy(*by, "customer_id", *[part for key in small_keys for part in unknown(key)])
     buyers = buyers.agg(*sum_measures(LINE_TOTALS))
 
-    homes = lookup(star["dim_customer"], _known(star, "region_id"), ["region_id"], "left", spread_by="customer_id")
+    regions = known_keys(star, "region_id")
+    homes = lookup(star["dim_customer"], regions, ["region_id"], "left", spread_by="customer_id")
     customers = homes.groupBy("customer_id").agg(
         F.expr("true AS known_customer_id"), F.expr("max(known_region_id) AS known_home_region")
     )
@@ -72,7 +75,7 @@ def check_references(star: Star, matches: DataFrame | None = None) -> DataFrame:
     """
     matches = key_matches(star) if matches is None else matches
     residents = star["dim_customer"].groupBy("region_id").count()
-    homes = residents.join(_known(star, "region_id"), "region_id", "left")
+    homes = residents.join(known_keys(star, "region_id"), "region_id", "left")
     of_lines = [_orphan_finding("fact_sales", key, "transactions", "net_revenue") for key in DIMENSION_OF]
     of_customers = [_orphan_finding("dim_customer", "region_id", "count")]
     return aggregate_to_rows(matches, of_lines).union(aggregate_to_rows(homes, of_customers))
@@ -150,8 +153,14 @@ def duplicate_bookings(lines: DataFrame) -> DataFrame:
 
     `surplus_revenue` is what the group adds beyond a single line. A busy account can buy the same thing twice in a
     day, so these are leads to follow up and not errors.
+
+    A first pass shuffles only a hash of each line. Lines whose hash repeats are then compared value by value.
     """
-    groups = lines.groupBy(*[column for column in lines.columns if column != "transaction_id"]).agg(
+    compared = [column for column in lines.columns if column != "transaction_id"]
+    hashed = lines.withColumn("line_hash", F.xxhash64(*compared))
+    repeated = materialize(hashed.groupBy("line_hash").count().where("count > 1").select("line_hash"))
+    suspects = narrow_to(hashed, repeated, "line_hash")
+    groups = suspects.groupBy(*compared).agg(
         F.count("*").alias("bookings"),
         F.min("transaction_id").alias("first_transaction_id"),
         F.max("transaction_id").alias("last_transaction_id"),

@@ -12,9 +12,10 @@ from tallystar.functions.periods import revenue_column
 from tallystar.model import Star
 from tallystar.operators.extracts import customer_summary, monthly_roll_up
 from tallystar.operators.measures import customer_rank_within
+from tallystar.operators.ranking import ranked_within
 from tallystar.operators.series import years_side_by_side
-from tallystar.operators.stacking import union_all
-from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, Filters, roll_up, summarize
+from tallystar.operators.stacking import stack_named, union_all
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, Filters, roll_up, roll_up_each, summarize
 
 
 def year_scorecard(star: Star, year: int, channel: str = "Online") -> DataFrame:
@@ -142,3 +143,27 @@ def report_page(star: Star, year: int, slicers: Filters | None = None, customers
             _visual(leaders, "customers", "customer_id", revenue=F.col("total_revenue")),
         ]
     )
+
+
+def sliced_visuals(star: Star, years: Sequence[int], slicers: Filters | None = None, customers: int = 10) -> DataFrame:
+    """Two visuals over several years, from one pass over the sliced lines.
+
+    `region_by_year` has the revenue of each sale region and year. `top_customers` ranks customers over all the years,
+    keeping ties, and shows each one's home region whether or not the slicers select it.
+    """
+    grains = [["region_name", "year"], ["customer_id"]]
+    by_region, by_customer = roll_up_each(star, grains, ["net_revenue"], {**(slicers or {}), "year": years})
+    buyers = summarize(by_customer, ["customer_id", "customer_name", "customer_region"], ["net_revenue"])
+    leaders = ranked_within(buyers, "net_revenue", "customer_id", "place", (), customers)
+    visuals = {
+        "region_by_year": summarize(by_region, grains[0], ["net_revenue"]),
+        "top_customers": leaders.withColumnRenamed("customer_region", "region_name"),
+    }
+    return stack_named(visuals, "visual").selectExpr(
+        "visual",
+        *grains[0],
+        "customer_id",
+        "customer_name",
+        "CAST(place AS BIGINT) AS revenue_rank",
+        "net_revenue AS total_revenue",
+    )

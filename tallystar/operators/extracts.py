@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.model import BIGINT, INT, MONEY_TOTAL, TEXT, Star, schema_of
-from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, roll_up, summarize
+from tallystar.operators.view import LINE_TOTALS, REVENUE_AND_PROFIT, roll_up, roll_up_each, summarize
 
+MONTHLY_GRAIN = ("year", "month", "year_month", "region_name", "channel_name", "category")
 _AMOUNTS = dict.fromkeys(REVENUE_AND_PROFIT, MONEY_TOTAL)
 
 EXTRACT_SCHEMAS = {
@@ -64,17 +65,16 @@ def largest_first(customers: DataFrame) -> DataFrame:
 
 def monthly_roll_up(star: Star) -> Star:
     """The star summed to month, region, channel and category, which serves everything but customer figures."""
-    grain = ["year", "month", "year_month", "region_name", "channel_name", "category"]
-    return roll_up(star, grain, ["quantity", *REVENUE_AND_PROFIT])
+    return roll_up(star, MONTHLY_GRAIN, ["quantity", *REVENUE_AND_PROFIT])
 
 
 def all_extracts(star: Star) -> dict[str, DataFrame]:
-    """The five extracts by name. The four monthly ones share a single pass over the lines."""
-    months = monthly_roll_up(star)
+    """The five extracts by name, from a single pass over the lines."""
+    months, customers = roll_up_each(star, [MONTHLY_GRAIN, ["customer_id"]], REVENUE_AND_PROFIT)
     return {
         "monthly_kpis": monthly_kpis(months),
         "regional_monthly": regional_monthly(months),
         "channel_monthly": channel_monthly(months),
         "category_monthly": category_monthly(months),
-        "customer_summary": customer_summary(star),
+        "customer_summary": customer_summary(customers),
     }

@@ -58,8 +58,16 @@ def unusable_entries(feed: DataFrame, products: DataFrame) -> DataFrame:
 
 def priced_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     """The latest usable version of each line, as a fact row followed by its `ENTRY_VERSION` columns."""
-    winners = latest_versions(usable_entries(feed, products), ["transaction_id"], ENTRY_VERSION)
-    priced = line_measures(winners, products).withColumn("date_key", date_key("sale_date"))
+    return _as_fact_rows(latest_versions(usable_entries(feed, products), ["transaction_id"], ENTRY_VERSION), products)
+
+
+def priced_entries(feed: DataFrame, products: DataFrame) -> DataFrame:
+    """As `priced_lines`, but with every usable entry once, also those that later ones supersede."""
+    return _as_fact_rows(usable_entries(feed, products).distinct(), products)
+
+
+def _as_fact_rows(entries: DataFrame, products: DataFrame) -> DataFrame:
+    priced = line_measures(entries, products, spread_by="entry_id").withColumn("date_key", date_key("sale_date"))
     return priced.select(*FACT_COLUMNS, *ENTRY_VERSION)
 
 

@@ -56,15 +56,16 @@ def require_one_row_each(rows: DataFrame, wanted: DataFrame, key: str, problem:
     require_none(faulty, f"{problem}; see the 64 keys from each of these")
 
 
-def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_keys(tables: Mapping[str, DataFrame], nulls: DataFrame | None = None) -> DataFrame:
     """One row per column with its nulls; on the key column also repeated keys, surplus rows and conflicts.
 
     A key is in conflict if its rows differ in more than when and under which number they were received. Whole rows
-    are compared only in tables that have repeated keys.
+    are compared only in tables that have repeated keys. Pass the tables' `null_counts` if they are at hand already.
     """
+    nulls = null_counts(tables) if nulls is None else nulls
     suspects = materialize(_blocks_with_repeats(tables))
     is_key = " OR ".join(f"table_name = '{name}' AND column_name = '{KEY_OF[name]}'" for name in tables)
-    findings = [null_counts(tables).selectExpr("*", *[f"if({is_key}, 0L, NULL) AS {name}" for name in KEY_FINDINGS])]
+    findings = [nulls.selectExpr("*", *[f"if({is_key}, 0L, NULL) AS {name}" for name in KEY_FINDINGS])]
     for (name,) in suspects.select("table_name").distinct().collect():
         findings.append(_repeats(name, tables[name], suspects.where(F.col("table_name") == name)))
     counts = [F.sum(count).alias(count) for count in ("row_count", "null_count", *KEY_FINDINGS)]

@@ -10,6 +10,7 @@ periods they are compared with.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import growth, ratio, sum_lines, total
 from tallystar.model import Star
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.operators.ranking import with_rank
+from tallystar.operators.ranking import ranked_within
 from tallystar.operators.series import over
 from tallystar.operators.view import ATTRIBUTES, REVENUE_AND_PROFIT, Filters, sales_view, sum_totals, summarize
+from tallystar.sources.scratch import materialize
 
 
 def _with_history(filters: Filters | None, years: Collection[int] | None, months_back: int) -> Filters:
@@ -82,10 +84,19 @@ def calendar_mom(
     )
 
 
-# For each grain: a period's label, and the slot that it shares with the same period of other years.
-_YEARLY_PERIODS = {
-    "month": "named_struct('period_label', year_month, 'slot', month)",
-    "year": "named_struct('period_label', CAST(year AS STRING), 'slot', 0)",
+class _Grain(NamedTuple):
+    """A kind of period: the calendar columns it needs, its label, and the slot it shares with those of other years."""
+
+    columns: tuple[str, ...]
+    label: str
+    slot: str
+
+
+_GRAINS = {
+    "day": _Grain(("full_date",), "string(full_date)", "month(full_date) * 100 + day(full_date)"),
+    "month": _Grain(("month", "year_month"), "year_month", "month"),
+    "quarter": _Grain(("quarter",), "format_string('%04d-Q%d', year, quarter)", "-quarter"),
+    "year": _Grain((), "string(year)", "0"),
 }
 
 
@@ -96,15 +107,21 @@ def calendar_yoy(
     filters: Filters | None = None,
     years: Collection[int] | None = None,
 ) -> DataFrame:
-    """Revenue of each period with sales, beside that of the same period a year before. Grains are month and year."""
-    months = summarize(star, [*by, "year", "month", "year_month"], ["net_revenue"], _with_history(filters, years, 12))
+    """Revenue of each day, month, quarter or year with sales, beside that of the same period a year before.
+
+    29 February is compared with the 28th.
+    """
+    chosen = [_GRAINS[grain] for grain in grains]
+    columns = dict.fromkeys(column for grain in chosen for column in grain.columns)
+    sold = summarize(star, [*by, "year", *columns], ["net_revenue"], _with_history(filters, years, 12))
+    labelled = ", ".join(f"struct({grain.label} AS period_label, {grain.slot} AS slot)" for grain in chosen)
     periods = (
-        months.selectExpr("*", f"inline(array({', '.join(_YEARLY_PERIODS[grain] for grain in grains)}))")
+        sold.selectExpr("*", f"inline(array({labelled}))")
         .groupBy(*by, "slot", "year", "period_label")
         .agg(total("sum(net_revenue)").alias("total_revenue"))
     )
-    year_before = over([*by, "slot"], "year", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
-    compared = periods.selectExpr("*", f"max(total_revenue) {year_before} AS prior_year_revenue")
+    year_before = over([*by, "if(slot = 229, 228, slot)"], "year", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+    compared = periods.selectExpr("*", f"max(if(slot = 229, NULL, total_revenue)) {year_before} AS prior_year_revenue")
     return _shown(compared, "year", years).select(
         *by,
         "period_label",
@@ -121,12 +138,14 @@ def calendar_ytd(
     filters: Filters | None = None,
     years: Collection[int] | None = None,
 ) -> DataFrame:
-    """Revenue since 1 January for every day or month of the calendar, carried through periods without sales.
+    """Revenue since 1 January for every day, month or quarter of the calendar, carried through those without sales.
 
     It is null until a series' first sale of the year.
     """
-    period = {"day": "full_date", "month": "year_month"}[grain]
-    calendar = _shown(star["dim_date"], "year", years).select("full_date", "year", "year_month")
+    period = {"day": "full_date", "month": "year_month", "quarter": "year_quarter"}[grain]
+    calendar = _shown(star["dim_date"], "year", years).selectExpr(
+        "full_date", "year", "year_month", f"{_GRAINS['quarter'].label} AS year_quarter"
+    )
     sold = summarize(star, [*by, "full_date"], ["net_revenue"], _with_history(filters, years, 0))
 
     # Each selling day stands for the days up to the next one, and the first also for those before it.
@@ -150,6 +169,45 @@ def calendar_ytd(
     return periods.select(*by, period, revenue, so_far.alias("ytd_revenue"))
 
 
+def period_comparisons(star: Star, by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
+    """Every day and quarter of the calendar for each series: its revenue, a month and a year earlier, and to date.
+
+    A period moves back by whole months, so the second quarter's prior month is March to May, and a day that the
+    earlier month lacks becomes its last. A sum without lines is null, and counts as 0 when it is compared.
+    """
+    sold = materialize(summarize(star, [*by, "full_date"], ["net_revenue"], _with_history(filters, None, 0)))
+    quarter_start = "trunc(full_date, 'quarter')"
+    periods = star["dim_date"].selectExpr(
+        "year",
+        f"""stack(2, 'day', {_GRAINS["day"].label}, full_date, 'quarter', {_GRAINS["quarter"].label}, {quarter_start})
+            AS (grain, period_label, start)""",
+    ).distinct()
+    period = ["year", "grain", "period_label"]
+
+    first = "add_months(start, -months_back)"
+    last = f"if(grain = 'day', {first}, last_day(add_months(start, 2 - months_back)))"
+    moved = periods.selectExpr("*", "explode(array(0, 1, 12)) AS months_back")
+    days_counted = moved.selectExpr(*period, "months_back", f"explode(sequence({first}, {last})) AS full_date")
+    counted = sold.join(broadcast_if_small(days_counted), "full_date")
+    all_periods = periods.agg(F.collect_list(F.struct(*period))).scalar()
+    blank = sold.select(*by).distinct().withColumn("periods", all_periods).select(*by, F.inline("periods"))
+
+    revenues = {"total_revenue": 0, "prior_month_revenue": 1, "prior_year_revenue": 12}
+    sums = counted.unionByName(blank, allowMissingColumns=True).groupBy(*by, *period)
+    sums = sums.agg(*[total(f"sum(if(months_back = {n}, net_revenue, NULL))").alias(c) for c, n in revenues.items()])
+    return sums.select(
+        *by,
+        "grain",
+        "period_label",
+        "total_revenue",
+        "prior_month_revenue",
+        growth("coalesce(total_revenue, 0)", "prior_month_revenue", otherwise=0).alias("mom_ratio"),
+        "prior_year_revenue",
+        growth("coalesce(total_revenue, 0)", "prior_year_revenue", otherwise=0).alias("yoy_ratio"),
+        total(f"sum(total_revenue) {over([*by, 'grain', 'year'], 'period_label')}").alias("ytd_revenue"),
+    )
+
+
 def trailing_daily_avg(
     star: Star,
     months: int = 3,
@@ -181,16 +239,8 @@ def trailing_daily_avg(
 def customer_rank_within(
     star: Star, by: Sequence[str] = (), filters: Filters | None = None, n: int | None = 10
 ) -> DataFrame:
-    """The known customers ranked `n` or better by revenue within each group, keeping ties; all if `n` is None.
-
-    Spark plans the rank filter as a window group limit: each task passes on only its own leaders per group. A full
-    ranking has no such shortcut, and is spread over the cluster by `with_rank`.
-    """
+    """The known customers ranked `n` or better by revenue within each group, keeping ties; all if `n` is None."""
     totals = summarize(star, [*by, "customer_id", "customer_name"], ["net_revenue"], filters)
-    if n is None:
-        ranked = with_rank(totals, "net_revenue", key="customer_id", name="place", by=by)
-    else:
-        ranked = totals.selectExpr("*", f"rank() {over(by, 'net_revenue DESC')} AS place").where(f"place <= {n:d}")
-    return ranked.selectExpr(
+    return ranked_within(totals, "net_revenue", "customer_id", "place", by, n).selectExpr(
         *by, "customer_id", "customer_name", "net_revenue AS total_revenue", "CAST(place AS BIGINT) AS revenue_rank"
     )

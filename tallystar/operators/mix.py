@@ -100,6 +100,12 @@ def _attainable(mix: PlannedMix, star: Star) -> dict[str, DataFrame]:
     }
 
 
+def allows_lines(mix: PlannedMix, star: Star) -> bool:
+    """Whether the plan leaves a month and a product to draw. Otherwise `build_fact` gives no lines."""
+    weights = _attainable(mix, star)
+    return not (weights["month"].isEmpty() or weights["product"].isEmpty())
+
+
 def build_fact(keys: DataFrame, mix: PlannedMix, rules: DataFrame, star: Star, seed: int) -> DataFrame:
     """One priced fact line per `transaction_id` in `keys`, following the planned mix and the channel rules.
 

@@ -76,9 +76,27 @@ def with_rank(rows: DataFrame, value: str, key: str, name: str, by: Sequence[str
     return placed.selectExpr(f"{rank} AS {name}", *rows.columns)
 
 
+def ranked_within(rows: DataFrame, value: str, key: str, name: str, by: Sequence[str], n: int | None) -> DataFrame:
+    """The rows that `with_rank` ranks `n` or better, keeping ties; all of them if `n` is None."""
+    if n is not None and _limits_each_task(rows, n):
+        ranked = rows.selectExpr("*", f"rank() {over(by, f'{value} DESC')} AS {name}")
+    else:
+        ranked = with_rank(rows, value, key, name, by)
+    return ranked if n is None else ranked.where(f"{name} <= {n:d}")
+
+
+def _limits_each_task(rows: DataFrame, n: int) -> bool:
+    """Whether Spark lets each task pass on only its own first `n` rows per group, which it does for short lists."""
+    return n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in `name`.
 
-    Spark plans this as a window group limit, so each task passes on at most `n` rows per group to the shuffle.
+    No task receives a whole group: short lists are cut before the shuffle, and long ones are numbered in slices.
     """
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"{name} <= {n:d}")
+    if _limits_each_task(rows, n):
+        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return numbered.where(f"{name} <= {n:d}")
+    first = with_position(rows, by, order).where(f"position < {n:d}")
+    return first.selectExpr(*rows.columns, f"int(position) + 1 AS {name}")

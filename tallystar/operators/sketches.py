@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.draws import stable_hash
 from tallystar.model import Star
-from tallystar.operators.joins import broadcast_if_small, lookup
+from tallystar.operators.joins import lookup
 from tallystar.operators.ranking import first_rows
 from tallystar.operators.series import over
 from tallystar.operators.view import sales_view
-from tallystar.session import shuffle_partitions
 from tallystar.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
@@ -19,8 +18,10 @@ CUSTOMER_SKETCH_BITS = 14
 # A KLL sketch of this size keeps about 12,000 values and misplaces a quantile by under 0.07% of the lines at 99%
 # confidence.
 QUANTILE_SKETCH_SIZE = 4096
-# The number of tasks that share the merging of one group's quantile sketches.
+# The number of tasks that share the merging of one group's sketches.
 MERGE_FAN_OUT = 64
+# With this many counters for each pair that could be frequent, no count is off by even a third of the threshold.
+COUNTERS_PER_FREQUENT_PAIR = 10
 
 
 def customer_sketches(star: Star) -> DataFrame:
@@ -67,17 +68,21 @@ def line_quantiles(star: Star, by: Sequence[str], percents: Sequence[int] = (50,
 
 
 def frequent_purchases(lines: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The customer and product pairs that account for at least one line in `one_in`, which must be below 10,000.
+    """The customer and product pairs that account for at least one line in `one_in`, which is at most 100,000.
 
-    A first pass keeps about `one_in` counters (Karp, Shenker and Papadimitriou, 2003) and cannot miss such a pair.
-    A second pass counts just those candidates, so `estimated_lines` has no error and false alarms drop out.
+    A first pass keeps a bounded set of counters per input split (Misra and Gries, 1982), merges them in two levels,
+    and cannot miss such a pair. A second pass counts just those candidates, so `estimated_lines` has no error and
+    false alarms drop out.
     """
+    counters = COUNTERS_PER_FREQUENT_PAIR * one_in
     pairs = lines.selectExpr("customer_id", "product_id", "xxhash64(customer_id, product_id) AS pair")
-    # One summary per shuffle partition rather than per input split keeps their final merge small.
-    summaries = pairs.coalesce(shuffle_partitions(lines.sparkSession))
-    candidates = summaries.freqItems(["pair"], 1 / (one_in + 1)).selectExpr("explode(pair_freqItems) AS pair")
+    shards = pairs.withColumn("shard", F.spark_partition_id() % MERGE_FAN_OUT).groupBy("shard")
+    merged = shards.agg(F.expr(f"approx_top_k_accumulate(pair, {counters:d}) AS counts")).agg(
+        F.expr(f"approx_top_k_combine(counts, {counters:d}) AS counts")
+    )
+    candidates = merged.selectExpr(f"explode(approx_top_k_estimate(counts, {counters:d}).item) AS pair")
     counted = (
-        pairs.join(broadcast_if_small(candidates), "pair", "left_semi")
+        pairs.join(F.broadcast(candidates), "pair", "left_semi")
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("estimated_lines"))
     )

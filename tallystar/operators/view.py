@@ -7,7 +7,8 @@ Only the dimensions that are asked for get joined. A line whose key is missing f
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import sum_lines, total
 from tallystar.model import DIMENSION_OF, SCHEMAS, Star
 from tallystar.operators.joins import fits_broadcast, lookup, salted_join
-from tallystar.sources.scratch import checkpoint
+from tallystar.sources.scratch import checkpoint, materialize
 
 # The attributes reached through each foreign key. `region_name` is the region of the sale and `customer_region`
 # the customer's home region. `month_index` counts months from year 0.
@@ -34,13 +35,19 @@ LINE_TOTALS = ("transactions", *REVENUE_AND_PROFIT)
 Filters = Mapping[str, Collection]
 
 
-class _DimensionJoin(NamedTuple):
+@dataclass
+class _DimensionJoin:
     key: str
     table: DataFrame
     attributes: list[str]
     how: str
     filtered: bool
-    small: bool
+    whole: DataFrame
+
+    @cached_property
+    def small(self) -> bool:
+        """Whether the dimension may be broadcast."""
+        return fits_broadcast(self.whole)
 
 
 def sales_view(
@@ -99,6 +106,19 @@ def roll_up(star: Star, by: Sequence[str], measures: Sequence[str], filters: Fil
     return star.replace(fact_sales=checkpoint(summarize(star, by, measures, filters, keep_unknown=True)))
 
 
+def roll_up_each(
+    star: Star, grains: Sequence[Sequence[str]], measures: Sequence[str], filters: Filters | None = None
+) -> list[Star]:
+    """`roll_up` to several grains that share no attribute, in one pass and without summing by their combinations."""
+    attributes = [attribute for grain in grains for attribute in grain]
+    measures = list(dict.fromkeys(["transactions", *measures]))
+    number = F.coalesce(*[F.when(F.grouping(grain[0]) == 0, place) for place, grain in enumerate(grains)])
+    lines = sales_view(star, attributes, filters, keep_unknown=True)
+    sums = materialize(lines.groupingSets(grains, *attributes).agg(*sum_measures(measures), number.alias("grain")))
+    parts = [sums.where(F.col("grain") == place).select(*grain, *measures) for place, grain in enumerate(grains)]
+    return [star.replace(fact_sales=part) for part in parts]
+
+
 def sum_measures(measures: Sequence[str]) -> list[Column]:
     """Aggregates that turn lines into the named measures."""
     counts = {"transactions": "count(*)", "quantity": "sum(quantity)"}
@@ -138,8 +158,7 @@ def _dimension_joins(
         else:
             how = "left" if keep_unknown and not tested else "inner"
         table = _matching(_dimension(star, key, {*shown, *tested}, keep_unknown), tested)
-        small = fits_broadcast(star[DIMENSION_OF[key]])
-        joins.append(_DimensionJoin(key, table.select(key, *shown), shown, how, bool(tested), small))
+        joins.append(_DimensionJoin(key, table.select(key, *shown), shown, how, bool(tested), star[DIMENSION_OF[key]]))
     return joins
 
 

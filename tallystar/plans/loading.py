@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.errors import DataCheckError
-from tallystar.model import STAR_TABLES
-from tallystar.operators import dimensions, feed, keys, mix, pricing
+from tallystar.model import STAR_TABLES, Star
+from tallystar.operators import checks, dimensions, feed, keys, mix, pricing, references
 from tallystar.operators.rules import standard_channel_rules
+from tallystar.operators.stacking import union_all
 from tallystar.operators.view import sum_measures
 from tallystar.plans.merge import append_unseen, merge_newer
-from tallystar.session import run_together, using_settings
+from tallystar.session import own_session, run_together
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
 from tallystar.sources.tables import (
@@ -74,9 +75,8 @@ def rebuild_star(spark: SparkSession, source: str, target: str) -> Store:
 def upsert_fact(spark: SparkSession, source: str, target: str) -> Store:
     """Merge the feed's new and corrected lines into the fact table in `target`.
 
-    A target without one starts from a copy of the source's, which the first correction splits by month. From then on
-    only months that hold a replaced line are rewritten. Applying the same feed again changes nothing. Unusable
-    entries are added to `rejected_entries`.
+    A target without one starts from a copy of the source's, split by month. Only months that hold a replaced line
+    are rewritten. Applying the same feed again changes nothing. Unusable entries are added to `rejected_entries`.
     """
     entries, products = load_table(spark, source, "sales_feed"), load_table(spark, source, "dim_product")
     output = Store(spark, target)
@@ -92,6 +92,35 @@ def upsert_fact(spark: SparkSession, source: str, target: str) -> Store:
     return output
 
 
+def enforce_references(spark: SparkSession, source: str, target: str) -> Store:
+    """Publish the star without the rows that break a foreign key, so that every extract adds up to the same total.
+
+    Those rows are kept in `customers_set_aside` and `lines_set_aside`, with the keys that they break.
+    """
+    given, output = load_star(spark, source), Store(spark, target)
+    sound, customers, lines = references.set_aside_orphans(given)
+    run_together(
+        spark,
+        partial(write_star, sound, output),
+        partial(output.write_all, {"customers_set_aside": customers, "lines_set_aside": lines}),
+    )
+
+    stored = Star.of(**output.read_all(STAR_TABLES))
+    orphans = checks.check_references(stored).where("orphan_rows > 0")
+    every_line = union_all([stored.fact, output.read("lines_set_aside")])
+    every_customer = union_all([stored["dim_customer"], output.read("customers_set_aside")])
+    _, before, after = run_together(
+        spark,
+        partial(checks.require_none, orphans, "orphans remain"),
+        lambda: {**_line_totals(given.fact), "customers": given["dim_customer"].count()},
+        lambda: {**_line_totals(every_line), "customers": every_customer.count()},
+    )
+    if after != before:
+        raise DataCheckError(f"read {before} but published or set aside {after}")
+    output.publish()
+    return output
+
+
 def quarantine_feed(spark: SparkSession, source: str, target: str) -> Store:
     """Store every feed entry that a load leaves out as `entries_left_out`, with its values and the reason."""
     entries, products = load_table(spark, source, "sales_feed"), load_table(spark, source, "dim_product")
@@ -134,14 +163,16 @@ def extend_calendar(spark: SparkSession, source: str, target: str) -> Store:
 
 
 def build_planned_fact(spark: SparkSession, source: str, target: str, seed: int = DEFAULT_SEED) -> Store:
-    """Store a fact table that follows the planned mix, with exactly one line for each transaction id of the feed."""
-    ids = load_table(spark, source, "sales_feed").select("transaction_id").dropna()
-    planned, rules = load_planned_mix(spark, source), standard_channel_rules(spark)
-    lines = mix.build_fact(ids.distinct(), planned, rules, load_star(spark, source), seed)
-    output = Store(spark, target)
-    with using_settings(spark, KEY_EXPANSION_SETTINGS):
-        output.write("fact_sales", lines)
-    problem = "not every key got exactly one line, as happens when the plan has no usable weights"
-    keys.require_one_row_each(output.read("fact_sales"), ids, "transaction_id", problem)
+    """Store a fact table that follows the planned mix, with exactly one line for each transaction id of the feed.
+
+    If the weights allow no line at all, the table is empty.
+    """
+    session, output = own_session(spark, KEY_EXPANSION_SETTINGS), Store(spark, target)
+    ids = load_table(session, source, "sales_feed").select("transaction_id").dropna()
+    planned, star = load_planned_mix(session, source), load_star(session, source)
+    output.write("fact_sales", mix.build_fact(ids.distinct(), planned, standard_channel_rules(session), star, seed))
+    lines = output.read("fact_sales")
+    if not lines.isEmpty() or mix.allows_lines(planned, star):
+        keys.require_one_row_each(lines, ids, "transaction_id", "not every key got exactly one line")
     output.publish()
     return output

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallystar.model import KEY_OF, SCHEMAS, TEXT
-from tallystar.operators.joins import broadcast_if_small, fits_broadcast, measured
+from tallystar.operators.joins import fits_broadcast, lookup, measured
 from tallystar.operators.keysets import narrow_to
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import PART, Store, label_of, split_by
@@ -32,12 +32,8 @@ def merge_newer(
     SQL expression `matched_origin`, which may use its old values as `stored_<column>`. With `part_label`, what is
     written is split by that expression.
     """
-
-    def laid_out(rows: DataFrame) -> DataFrame:
-        return rows if part_label is None else split_by(rows, part_label)
-
     if not target.parts(table):
-        target.write(table, laid_out(incoming.selectExpr("*", "'inserted' AS origin")))
+        target.write(table, _laid_out(incoming.selectExpr("*", "'inserted' AS origin"), part_label))
         return
 
     key = KEY_OF[table]
@@ -45,22 +41,31 @@ def merge_newer(
     schema = StructType(list(fields.values()))
     stored = target.read(table, schema=schema).withColumn("label", F.lit("") if part_label is None else part_label)
     changes = materialize(_changes(incoming, stored, key, version, matched_origin))
-    # At most one label per stored part, and null for rows that replace nothing.
-    labels = {label for (label,) in changes.select("label").distinct().collect()}
-    if not labels:
-        return
+    if not changes.isEmpty():
+        replace_rows(target, table, key, changes.where("label IS NOT NULL"), changes.select(*fields), part_label)
+
 
-    touched = target.parts(table, labels) if labels != {None} else []
-    replaced = measured(changes.where("label IS NOT NULL").select(key))
-    survivors = target.read(table, touched, schema).join(broadcast_if_small(replaced), key, "left_anti")
-    if part_label is not None and fits_broadcast(replaced) and all(map(label_of, touched)):
-        # The surviving rows are still grouped by part, so only the changes need a shuffle.
-        rewritten = survivors.withColumn(PART, part_label).unionByName(laid_out(changes.drop("label")))
+def replace_rows(
+    target: Store, table: str, key: str, outdated: DataFrame, rows: DataFrame, part_label: Column | None
+) -> None:
+    """Drop the stored rows of the keys in `outdated`, and add `rows`. Only parts with a `label` in it are rewritten."""
+    # At most one label per stored part.
+    labels = {label for (label,) in outdated.select("label").distinct().collect()}
+    touched = target.parts(table, labels) if labels else []
+    stored, dropped = target.read(table, touched, rows.schema), measured(outdated.select(key).distinct())
+    if part_label is not None and all(map(label_of, touched)) and fits_broadcast(dropped):
+        # The surviving rows are still grouped by part, so only the new ones need a shuffle.
+        survivors = stored.join(F.broadcast(dropped), key, "left_anti")
+        rewritten = survivors.withColumn(PART, part_label).unionByName(_laid_out(rows, part_label))
     else:
-        rewritten = laid_out(survivors.unionByName(changes.drop("label")))
+        rewritten = _laid_out(lookup(stored, dropped, [key], "left_anti").unionByName(rows), part_label)
     target.append(table, rewritten, replacing=touched)
 
 
+def _laid_out(rows: DataFrame, part_label: Column | None) -> DataFrame:
+    return rows if part_label is None else split_by(rows, part_label)
+
+
 def _changes(
     incoming: DataFrame, stored: DataFrame, key: str, version: Sequence[str], matched_origin: str
 ) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.periods import month_index
-from tallystar.operators import checks, dashboard, extracts, keys, kpis, reports
+from tallystar.model import DIMENSION_OF, Star
+from tallystar.operators import checks, controls, dashboard, extracts, keys, kpis, reports
+from tallystar.operators.changes import changed_figures
 from tallystar.operators.joins import lookup
+from tallystar.operators.view import Filters
 from tallystar.session import run_together
 from tallystar.sources.scratch import checkpoint
 from tallystar.sources.store import Store
@@ -24,7 +27,23 @@ REPORTS = (
     "latest_month_cards",
     "customer_leaders",
 )
-PACK_TABLES = (*extracts.EXTRACT_SCHEMAS, *REPORTS, "revenue_anomalies")
+# The tables of a pack, each with the columns that identify its rows.
+PACK_KEYS = {
+    "monthly_kpis": ("year_month",),
+    "regional_monthly": ("region_name", "year_month"),
+    "channel_monthly": ("channel_name", "year_month"),
+    "category_monthly": ("category", "year_month"),
+    "customer_summary": ("customer_id",),
+    "monthly_report": ("year_month",),
+    "regional_report": ("region_name", "is_total"),
+    "channel_report": ("channel_name",),
+    "category_report": ("category",),
+    "customer_ranking": ("customer_id",),
+    "latest_month_cards": ("year_month",),
+    "customer_leaders": ("customer_id",),
+    "revenue_anomalies": ("year_month",),
+}
+PACK_TABLES = tuple(PACK_KEYS)
 
 
 def build_pack(spark: SparkSession, source: str, target: str, year: int) -> Store:
@@ -45,7 +64,14 @@ def refresh_pack(spark: SparkSession, source: str, target: str, as_of: str) -> S
     `key_findings` and `orphan_findings` describe the whole source star. Orphans do not stop the run; an extract
     that does not add up to its lines does. All tables appear together, so readers never see a mix of two packs.
     """
-    whole, output = load_star(spark, source), Store(spark, target)
+    return publish_pack(load_star(spark, source), Store(spark, target), as_of)
+
+
+def publish_pack(whole: Star, output: Store, as_of: str) -> Store:
+    """`refresh_pack` for a star that is at hand.
+
+    The fact is read three times: for the extracts, independently for its orphans, nulls and totals, and for its ids.
+    """
     year, month = divmod(month_index(as_of), 12)
     in_period = f"date_key <= {year}{month + 1:02d}31"
     days = whole["dim_date"].select("date_key")
@@ -58,24 +84,37 @@ def refresh_pack(spark: SparkSession, source: str, target: str, as_of: str) -> S
         exceptions = kpis.revenue_anomalies(star.replace(fact_sales=written["monthly_kpis"]))
         output.write_all({**reports.all_reports(written, year), "revenue_anomalies": exceptions})
 
-    def write_orphan_findings() -> DataFrame:
-        marked = whole.replace(fact_sales=whole.fact.withColumn("in_period", F.expr(in_period)))
-        matches = checkpoint(checks.key_matches(marked, by=["in_period"]))
-        output.write("orphan_findings", checks.check_references(whole, matches))
+    def write_findings() -> DataFrame:
+        marked = controls.with_null_bits(whole.fact).withColumn("in_period", F.expr(in_period))
+        matches = checkpoint(checks.key_matches(whole.replace(fact_sales=marked), by=["in_period", "null_bits"]))
+        of_dimensions = controls.null_counts({name: whole[name] for name in DIMENSION_OF.values()})
+        nulls = controls.null_counts_of_lines(matches, whole.fact.columns).union(of_dimensions)
+        run_together(
+            output.spark,
+            lambda: output.write("orphan_findings", checks.check_references(whole, matches)),
+            lambda: output.write("key_findings", keys.check_keys(whole.tables(), nulls)),
+        )
         return matches
 
-    _, matches, _ = run_together(
-        spark,
-        write_pack,
-        write_orphan_findings,
-        lambda: output.write("key_findings", keys.check_keys(whole.tables())),
-    )
+    _, matches = run_together(output.spark, write_pack, write_findings)
     checks.require_reconciled(matches.where("in_period AND known_date_key"), output.read_all(extracts.EXTRACT_SCHEMAS))
     output.notes["as_of"] = as_of
     output.publish()
     return output
 
 
+def compare_packs(spark: SparkSession, old: str, new: str, target: str, old_release: int | None = None) -> Store:
+    """Store as `pack_changes` every figure that differs between two published packs.
+
+    To see what the last refresh of a folder changed, name that folder twice and give the `old_release`.
+    """
+    before, after = Store(spark, old, old_release).read_all(PACK_KEYS), Store(spark, new).read_all(PACK_KEYS)
+    output = Store(spark, target)
+    output.write("pack_changes", changed_figures(before, after, PACK_KEYS))
+    output.publish()
+    return output
+
+
 def report_page(
     spark: SparkSession,
     source: str,
@@ -85,11 +124,27 @@ def report_page(
 ) -> DataFrame:
     """Every visual of the report page for a year. A slicer that is left out selects everything."""
     star = load_star(spark, source)
+    return _under_slicers(star, regions, channels, lambda slicers: dashboard.report_page(star, year, slicers))
+
+
+def sliced_visuals(
+    spark: SparkSession,
+    source: str,
+    years: Sequence[int],
+    regions: Sequence[str] | None = None,
+    channels: Sequence[str] | None = None,
+) -> DataFrame:
+    """Region revenue by year and the top ten customers, over several years. Slicers work as on the report page."""
+    star = load_star(spark, source)
+    return _under_slicers(star, regions, channels, lambda slicers: dashboard.sliced_visuals(star, years, slicers))
+
+
+def _under_slicers(
+    star: Star, regions: Sequence[str] | None, channels: Sequence[str] | None, draw: Callable[[Filters], DataFrame]
+) -> DataFrame:
     chosen = {"region_name": regions, "channel_name": channels}
     slicers = {name: values for name, values in chosen.items() if values is not None}
     # A repeated dimension key would count its lines twice.
     dimensions = {name: star[name] for name in ("dim_date", "dim_region", "dim_channel", "dim_customer")}
-    _, page = run_together(
-        spark, lambda: keys.require_unique_keys(dimensions), lambda: dashboard.report_page(star, year, slicers)
-    )
+    _, page = run_together(star.fact.sparkSession, lambda: keys.require_unique_keys(dimensions), lambda: draw(slicers))
     return page

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallystar.operators.sketches import customer_sketches
-from tallystar.session import using_settings
+from tallystar.session import own_session
 from tallystar.sources.store import Store
 from tallystar.sources.tables import load_star
 
@@ -14,7 +14,6 @@ SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold":
 def store_customer_sketches(spark: SparkSession, source: str, target: str) -> Store:
     """Store `customer_sketches`, one distinct-customer summary per sale region and month."""
     output = Store(spark, target)
-    with using_settings(spark, SKETCH_SETTINGS):
-        output.write("customer_sketches", customer_sketches(load_star(spark, source)))
+    output.write("customer_sketches", customer_sketches(load_star(own_session(spark, SKETCH_SETTINGS), source)))
     output.publish()
     return output

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.model import SCHEMAS
+from tallystar.model import DIMENSION_OF, SCHEMAS
 from tallystar.operators import dimensions
-from tallystar.plans import imports, incremental, loading
+from tallystar.operators.stacking import stack_named
+from tallystar.plans import history, imports, incremental, loading
 from tallystar.plans.merge import read_merged
-from tallystar.queries.sql_parts import DATED_LINES, WINNING_ENTRIES, cents
+from tallystar.queries.sql_parts import CUSTOMER_HOMES, DATED_LINES, PRICED_ENTRIES, WINNING_ENTRIES, cents
 from tallystar.sources.scratch import scratch_folder
 from tallystar.sources.tables import load_star, load_table, open_table
 
@@ -31,6 +32,45 @@ UNION ALL
 SELECT *, if(transaction_id IN (SELECT transaction_id FROM fact_sales), 'replaced', 'inserted') FROM winners"""
 
 
+def fact_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each line, with the time it was in force and the change in revenue that it brought."""
+    versions = history.record_history(spark, folder, scratch_folder(spark)).read(history.HISTORY)
+    when = ["transaction_id", "version_no", "entry_id", "valid_from", "valid_to"]
+    return versions.select(*when, "date_key", "net_revenue", "gross_profit", "revenue_change")
+
+
+FACT_VERSION_HISTORY_SQL = f"""
+SELECT transaction_id, (row_number() OVER line)::INT AS version_no, entry_id, received_at AS valid_from,
+       lead(received_at) OVER line AS valid_to, date_key, net_revenue, gross_profit,
+       {cents("net_revenue::DECIMAL(28,2) - coalesce(lag(net_revenue) OVER line, 0)")} AS revenue_change
+FROM (FROM fact_sales UNION ALL BY NAME FROM {PRICED_ENTRIES})
+WINDOW line AS (PARTITION BY transaction_id ORDER BY received_at NULLS FIRST, entry_id)"""
+
+
+def star_enforce_references(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers and lines that had to be set aside for all foreign keys of the published star to hold."""
+    published = loading.enforce_references(spark, folder, scratch_folder(spark))
+    lines = published.read("lines_set_aside").selectExpr(
+        "transaction_id AS row_id", "broken_keys", "knock_on", "net_revenue"
+    )
+    customers = published.read("customers_set_aside").selectExpr(
+        "customer_id AS row_id", "broken_keys", "false AS knock_on"
+    )
+    return stack_named({"fact_sales": lines, "dim_customer": customers}, "table_name")
+
+
+_BROKEN_KEYS = ", ".join(
+    f"if({key} IN (SELECT {key} FROM {table.replace('dim_customer', CUSTOMER_HOMES)}), NULL, '{key}')"
+    for key, table in DIMENSION_OF.items()
+)
+STAR_ENFORCE_REFERENCES_SQL = f"""
+SELECT 'fact_sales' AS table_name, transaction_id AS row_id, broken_keys,
+       broken_keys = 'customer_id' AND customer_id IN (SELECT customer_id FROM dim_customer) AS knock_on, net_revenue
+FROM (SELECT *, concat_ws(',', {_BROKEN_KEYS}) AS broken_keys FROM fact_sales) WHERE broken_keys <> ''
+UNION ALL
+SELECT 'dim_customer', customer_id, 'region_id', false, NULL FROM dim_customer ANTI JOIN dim_region USING (region_id)"""
+
+
 def incremental_extract_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The regional extract after applying the feed month by month."""
     return incremental.refresh_regional_extract(spark, folder, scratch_folder(spark)).read(incremental.EXTRACT)

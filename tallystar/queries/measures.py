@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators import measures, view
 from tallystar.plans import pack
-from tallystar.queries.defaults import PAGE_CHANNELS, PAGE_REGIONS, YEAR
+from tallystar.queries.defaults import PAGE_CHANNELS, PAGE_REGIONS, PRIOR_YEAR, YEAR
 from tallystar.queries.sql_parts import CATEGORIES, CUSTOMER_HOMES, DATED_LINES, cents, fraction
 from tallystar.sources.tables import load_star
 
@@ -105,6 +105,42 @@ FROM grid LEFT JOIN sold USING (region_name, channel_name, full_date)
 WINDOW this_year AS (PARTITION BY region_name, channel_name, year(full_date) ORDER BY full_date)"""
 
 
+def period_comparisons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's prior-month, prior-year and year-to-date revenue, by day and by quarter."""
+    return measures.period_comparisons(load_star(spark, folder), by=["region_name"])
+
+
+def _revenue_between(first: str, last: str) -> str:
+    return cents(f"sum(revenue) FILTER (sold_on BETWEEN {first} AND {last})")
+
+
+def _revenue_moved_back(months: int) -> str:
+    end = f"last - INTERVAL {months} MONTH"
+    return _revenue_between(f"first - INTERVAL {months} MONTH", f"if(grain = 'day', {end}, last_day({end}))")
+
+
+PERIOD_COMPARISONS_SQL = f"""
+WITH sold AS (
+    SELECT region_name, full_date AS sold_on, sum(net_revenue) AS revenue
+    FROM {DATED_LINES} JOIN dim_region USING (region_id) GROUP BY ALL),
+periods AS (
+    SELECT 'day' AS grain, full_date::VARCHAR AS period_label, full_date AS first, full_date AS last FROM dim_date
+    UNION
+    SELECT 'quarter', year || '-Q' || quarter, make_date(year, quarter * 3 - 2, 1),
+           last_day(make_date(year, quarter * 3, 1))
+    FROM dim_date),
+sums AS (
+    SELECT region_name, grain, period_label, {_revenue_moved_back(0)} AS total_revenue,
+           {_revenue_moved_back(1)} AS month_before, {_revenue_moved_back(12)} AS year_before,
+           {_revenue_between("date_trunc('year', first)", "last")} AS ytd_revenue
+    FROM sold, periods GROUP BY ALL)
+SELECT region_name, grain, period_label, total_revenue, month_before AS prior_month_revenue,
+       coalesce({fraction("coalesce(total_revenue, 0) - month_before", "month_before")}, 0) AS mom_ratio,
+       year_before AS prior_year_revenue,
+       coalesce({fraction("coalesce(total_revenue, 0) - year_before", "year_before")}, 0) AS yoy_ratio, ytd_revenue
+FROM sums"""
+
+
 def trailing_daily_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's mean revenue per selling day over the last three calendar months."""
     return measures.trailing_daily_avg(load_star(spark, folder), months=3, by=["product_id"])
@@ -156,3 +192,20 @@ UNION ALL SELECT 'channel', channel_name, 'revenue', sum(net_revenue) FROM page
 UNION ALL SELECT 'customers', customer_id::VARCHAR, 'revenue', sum(net_revenue)
           FROM page SEMI JOIN dim_customer USING (customer_id) GROUP BY customer_id
           QUALIFY rank() OVER (ORDER BY sum(net_revenue) DESC) <= 10"""
+
+
+def sliced_visuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Region revenue by year, and the top ten customers of both years, under the standard slicers."""
+    return pack.sliced_visuals(spark, folder, [PRIOR_YEAR, YEAR], PAGE_REGIONS, PAGE_CHANNELS)
+
+
+SLICED_VISUALS_SQL = f"""
+WITH sliced AS (SELECT * FROM {_SLICED_LINES} AND year IN (2024, 2025))
+SELECT 'region_by_year' AS visual, region_name, year, NULL AS customer_id, NULL AS customer_name, NULL AS revenue_rank,
+       {cents("sum(net_revenue)")} AS total_revenue
+FROM sliced GROUP BY region_name, year
+UNION ALL
+SELECT 'top_customers', customer_region, NULL, customer_id, customer_name,
+       rank() OVER (ORDER BY sum(net_revenue) DESC) AS place, {cents("sum(net_revenue)")}
+FROM sliced JOIN {CUSTOMER_HOMES} USING (customer_id) GROUP BY customer_id, customer_name, customer_region
+QUALIFY place <= 10"""

@@ -69,7 +69,7 @@ def refresh_pack(spark: SparkSession, folder: str) -> DataFrame:
     return controls.table_controls(published.read_all(pack.PACK_TABLES), _REVENUE_COLUMNS).drop("null_cells")
 
 
-_PACK_TABLES = {
+PACK_TABLES_SQL = {
     **_EXTRACTS,
     **{name: getattr(reports, f"{name.upper()}_SQL") for name in pack.REPORTS},
     "revenue_anomalies": kpis.REVENUE_ANOMALIES_SQL,
@@ -78,7 +78,7 @@ REFRESH_PACK_SQL = f"WITH closed AS (SELECT fact_sales.* FROM {DATED_LINES} WHER
     " UNION ALL ".join(
         f"""SELECT '{name}' AS table_name, count(*) AS row_count, {_REVENUE_TOTAL} AS revenue_total
             FROM ({sql.replace("fact_sales", "closed")}) result"""
-        for name, sql in _PACK_TABLES.items()
+        for name, sql in PACK_TABLES_SQL.items()
     )
 )
 

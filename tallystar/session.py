@@ -33,6 +33,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with other SQL settings, for a job that must not change them for its neighbours."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, str(value))
+    return session
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings to the whole session while the block runs, then put the earlier values back."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallystar.model import SCHEMAS
 
-DUCKDB_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+DUCKDB_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def rows(table: DataFrame, *columns: str) -> list[tuple]:

@@ -110,6 +110,16 @@ def test_a_built_line_does_not_depend_on_the_other_keys(spark, folder_of):
     assert sorted_rows(mix.build_fact(spark, folder_of(sales_feed=feed[:19:-1], **plan))) == everything[20:]
 
 
-def test_keys_that_the_plan_cannot_place_stop_the_build(spark, folder_of):
+def test_a_plan_that_allows_no_line_gives_an_empty_table(spark, folder_of):
+    assert sorted_rows(mix.build_fact(spark, folder_of(sales_feed=[entry(1, "2026-01-01", 1, None)]))) == []
+
+
+def test_a_build_that_gives_a_key_two_lines_is_stopped(spark, folder_of):
+    folder = folder_of(
+        sales_feed=[entry(1, "2026-01-01", 1, None)],
+        dim_channel=[(1, "Online"), (1, "Retail")],
+        product_weights=[(1, 1)],
+        **dict.fromkeys(["month_weights", "region_weights", "channel_weights"], [(2025, 1, 1)]),
+    )
     with pytest.raises(DataCheckError, match="exactly one line"):
-        mix.build_fact(spark, folder_of(sales_feed=[entry(1, "2026-01-01", 1, None)]))
+        mix.build_fact(spark, folder)

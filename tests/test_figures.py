@@ -167,3 +167,20 @@ def test_the_calendar_of_a_leap_year(spark):
     days = dimensions.calendar_dim(spark, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     assert [row.asDict() for row in days.collect()] == calendar(2024, 2024)
     assert rows(dimensions.calendar_dim(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1))) == []
+
+
+def test_days_and_quarters_are_compared_across_short_months_and_leap_years(star_of):
+    star = star_of(line("2023-02-28", 10), line("2024-02-28", 15), line("2024-02-29", 30), line("2025-02-28", 60))
+    yearly = measures.calendar_yoy(star, ["day", "quarter"], years=[2024, 2025])
+    assert sorted_rows(yearly, "period_label", "prior_year_revenue") == [
+        ("2024-02-28", 10),
+        ("2024-02-29", 10),
+        ("2024-Q1", 10),
+        ("2025-02-28", 15),
+        ("2025-Q1", 45),
+    ]
+    quarters = measures.calendar_ytd(star, "quarter", years=[2024])
+    assert sorted_rows(quarters) == [("2024-Q1", 45, 45), *[(f"2024-Q{number}", None, 45) for number in (2, 3, 4)]]
+    march = measures.period_comparisons(star).where("period_label BETWEEN '2024-03-27' AND '2024-04-01'")
+    compared = [row[1:] for row in sorted_rows(march, "period_label", "prior_month_revenue", "mom_ratio")]
+    assert compared == [(None, 0), (15, -1), (30, -1), (30, -1), (30, -1), (None, 0)]

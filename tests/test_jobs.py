@@ -4,14 +4,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallystar import Store, load_star, load_table
 from tallystar.errors import DataCheckError
 from tallystar.model import SCHEMAS
 from tallystar.operators import extracts, reports
+from tallystar.operators.changes import changed_figures
 from tallystar.operators.deliveries import parse_lines
-from tallystar.plans import exports, imports, incremental, loading, pack
+from tallystar.plans import exports, history, imports, incremental, loading, pack
 from tallystar.plans.merge import read_merged
+from tallystar.queries.checks import reconcile_totals
 from tallystar.session import using_settings
 from tallystar.sources.store import label_of
 from tests.builders import PLAIN_DIMENSIONS, calendar, csv_file, entry, line, money
@@ -77,6 +80,49 @@ def test_an_upsert_can_be_stopped_repeated_and_fed_out_of_order(spark, folder_of
     assert merged.parts("fact_sales", ["2025-01", "2025-02", "2025-03"]) == untouched
 
 
+def test_the_first_merge_rewrites_only_the_months_that_hold_a_replaced_line(spark, folder_of, target):
+    fact = [line(f"2025-0{month}-05", 1, transaction_id=key) for key, month in enumerate((1, 2, 2, 3))]
+    source = folder_of(fact_sales=fact, sales_feed=[entry(1, "2026-01-05", 1, "2025-02-06")])
+    parts = parts_by_label(loading.upsert_fact(spark, source, target), "fact_sales")
+    written_by = {label: part.partition("/")[0] for label, part in parts.items()}
+    assert written_by["2025-01"] == written_by["2025-03"] != written_by["2025-02"]
+    assert spark.read.parquet(f"{target}/fact_sales/{written_by['2025-02']}").count() == 2
+
+
+def test_a_star_without_its_orphans_balances_and_loses_nothing_more(spark, awkward_folder, tmp_path, target):
+    first = loading.enforce_references(spark, awkward_folder, target)
+    every_line = first.read("fact_sales").union(first.read("lines_set_aside").drop("broken_keys", "knock_on"))
+    assert sorted_rows(every_line) == sorted_rows(load_star(spark, awkward_folder).fact)
+    assert rows(reconcile_totals(spark, target), "balanced") == [(True,)] * 5
+    second = loading.enforce_references(spark, target, str(tmp_path / "again"))
+    assert contents(second) == {**contents(first), "lines_set_aside": [], "customers_set_aside": []}
+
+
+def test_a_late_entry_takes_its_place_in_the_history_and_a_repeated_one_adds_nothing(spark, folder_of, target):
+    fact = [line("2025-01-05", 7, transaction_id=1), line("2025-03-05", 1, transaction_id=2)]
+    source = folder_of(fact_sales=fact, sales_feed=[entry(9, "2026-03-01", 1, "2025-02-05", quantity=3)])
+    first = history.record_history(spark, source, target)
+    assert history.record_history(spark, source, target).parts("fact_history") == first.parts("fact_history")
+
+    late = [entry(n, "2026-02-01", 1, "2025-01-05", quantity=n) for n in (2, 1, 2)] + [entry(3, "2026-02-01", 1, None)]
+    extended = history.record_history(spark, folder_of(sales_feed=late), target)
+    versions = extended.read("fact_history").selectExpr(
+        "transaction_id", "version_no", "entry_id", "month(valid_from)", "month(valid_to)", "revenue_change"
+    )
+    assert sorted_rows(versions) == [
+        (1, 1, None, None, 2, 7),
+        (1, 2, 1, 2, 2, 3),
+        (1, 3, 2, 2, 3, 10),
+        (1, 4, 9, 3, None, 10),
+        (2, 1, None, None, None, 1),
+    ]
+    assert rows(extended.read("rejected_entries"), "entry_id") == [(3,)]
+    assert extended.parts("fact_history", ["2025-03"]) == first.parts("fact_history", ["2025-03"])
+    for moment, revenue in {"2026-01-31 23:59:59": 7, "2026-02-01": 20, "2030-01-01": 30}.items():
+        known = history.fact_as_known(spark, target, moment)
+        assert sorted_rows(known, "transaction_id", "net_revenue") == [(1, revenue), (2, 1)]
+
+
 EXTRACT_FACT = [line(f"2025-0{month}-05", month, transaction_id=month) for month in (1, 2, 3)]
 EXTRACT_FEED = [
     entry(1, "2026-01-10", 1, "2025-02-07", region_id=2),
@@ -186,6 +232,24 @@ def test_lines_are_numbered_correctly_in_files_that_are_read_in_pieces(spark, tm
     assert sorted_rows(load_table(spark, target, "csv_lines")) == expected
 
 
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_delivered_files_are_staged_once_across_stops(spark, tmp_path, target, after_publishing):
+    delivery = tmp_path / "delivery"
+    for table in ("fact_sales", "dim_customer"):
+        (delivery / table).mkdir(parents=True)
+    (delivery / "fact_sales" / "day 1+.csv").write_bytes(b'a\r\n\n"b\rc"\n')
+    imports.stage_csv_files(spark, str(delivery), target)
+    (delivery / "dim_customer" / "day 1+.csv").write_bytes(b" a")
+    with stop_at_release(2, after_publishing), pytest.raises(StreamingQueryException, match="Stopped"):
+        imports.stage_csv_files(spark, str(delivery), target)
+
+    staged = imports.stage_csv_files(spark, str(delivery), target)
+    files = sorted_rows(staged.read("staged_files"))
+    assert files == [("dim_customer", "day 1+.csv", 1), ("fact_sales", "day 1+.csv", 4)]
+    lines = sorted_rows(staged.read("csv_lines"), "table_name", "line_no", "raw_line")
+    assert [row[1:] for row in lines] == [(1, " a"), (1, "a"), (2, ""), (3, '"b'), (4, 'c"')]
+
+
 def test_an_export_is_headed_sorted_and_replaces_the_last_one(spark, folder_of, target):
     exports.export_extracts(spark, folder_of(fact_sales=[line("2023-01-05", 9)]), target)
     lines = [line("2025-02-05", 2.5, 1), line("2025-01-05", 1)]
@@ -218,7 +282,7 @@ def test_a_pack_is_not_built_from_broken_extracts(spark, tmp_path, target, text)
     for name, schema in extracts.EXTRACT_SCHEMAS.items():
         if content := (text if name == "regional_monthly" else "{header}\n"):
             (tmp_path / f"{name}.csv").write_text(content.format(header=",".join(schema.names)))
-    with pytest.raises(Exception, match="holds no table|FAILED_READ_FILE|unreadable number"):
+    with pytest.raises(Exception, match="holds no table|lacks required columns|unreadable number"):
         pack.build_pack(spark, str(tmp_path), target, 2025)
     assert Store(spark, target).release == 0
 
@@ -248,6 +312,34 @@ def test_the_earlier_pack_stands_until_a_sound_new_one_is_complete(spark, folder
     assert november.read("key_findings").where("table_name = 'fact_sales'").count() == len(SCHEMAS["fact_sales"])
 
 
+def test_packs_are_compared_figure_by_figure(spark, folder_of, tmp_path, target):
+    source, changes = folder_of(fact_sales=[line("2025-10-31", 10), line("2025-11-01", 20)]), str(tmp_path / "changes")
+    for month in ("2025-10", "2025-11"):
+        pack.refresh_pack(spark, source, target, month)
+    changed = pack.compare_packs(spark, target, target, changes, old_release=1).read("pack_changes")
+    revenues = changed.where("table_name RLIKE 'cards|leaders' AND column_name IN ('net_revenue', 'total_revenue')")
+    assert sorted_rows(revenues.drop("column_name")) == [
+        ("customer_leaders", "1", "changed", 10, 30),
+        ("latest_month_cards", "2025-10", "removed", 10, None),
+        ("latest_month_cards", "2025-11", "added", None, 20),
+    ]
+    assert rows(pack.compare_packs(spark, target, target, changes).read("pack_changes")) == []
+    with pytest.raises(FileNotFoundError, match="monthly_kpis"):
+        pack.compare_packs(spark, source, target, changes)
+
+
+def test_doubles_have_a_tolerance_but_decimals_have_none_and_keys_may_not_repeat(spark):
+    def edition(*figures: str) -> dict:
+        return {"report": spark.sql(f"SELECT * FROM VALUES {', '.join(figures)} AS report(name, amount, share)")}
+
+    old = edition("('a', 1e20BD, 0.5D)", "('b', 1.00, 0.5D)")
+    new = edition("('a', 100000000000000000000.01, 0.5000000001D)", "('b', 1.00, 0.50001D)")
+    changed = changed_figures(old, new, {"report": ["name"]})
+    assert sorted_rows(changed, "row_key", "column_name") == [("a", "amount"), ("b", "share")]
+    with pytest.raises(DataCheckError, match="keys repeat"):
+        changed_figures(old, edition(*["('b', 1.00, 0.5D)"] * 2), {"report": ["name"]})
+
+
 def test_the_report_page_refuses_a_repeated_dimension_key(spark, folder_of):
     with pytest.raises(DataCheckError, match="dim_channel"):
         pack.report_page(spark, folder_of(dim_channel=[(1, "Online"), (1, "Retail")]), 2025)

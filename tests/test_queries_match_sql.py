@@ -1,6 +1,7 @@
 """Every ready-made query that has a SQL statement must return exactly what the statement does."""
 
 import inspect
+import re
 from functools import partial
 
 import pytest
@@ -9,6 +10,7 @@ from tallystar.queries import all_queries
 from tallystar.session import run_together
 from tests.builders import write_folder
 from tests.compare import assert_matches_sql
+from tests.plans import plans_run
 
 QUERIES = all_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
@@ -26,17 +28,25 @@ def sessions(spark, data_dir, awkward_folder, no_sales_folder):
     return {folder: spark.newSession() for folder in (str(data_dir / "sf0.001"), awkward_folder, no_sales_folder)}
 
 
+@pytest.fixture
+def with_sound_plans(spark):
+    """No step of a query, including the writes and checks inside a job, may run Python or join all pairs."""
+    with plans_run(spark) as plans:
+        yield
+    assert plans and not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", "".join(plans))
+
+
 def check(name: str, session, folder: str) -> None:
     assert_matches_sql(QUERIES[name](session, folder), SQL[name], folder)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_awkward_and_empty_tables(spark, sessions, name):
+def test_on_sample_awkward_and_empty_tables(spark, sessions, with_sound_plans, name):
     run_together(spark, *[partial(check, name, session, folder) for folder, session in sessions.items()])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_the_other_queries_give_no_rows_without_sales(spark, no_sales_folder, name):
+def test_the_other_queries_give_no_rows_without_sales(spark, no_sales_folder, with_sound_plans, name):
     assert QUERIES[name](spark, no_sales_folder).collect() == []
 
 
@@ -55,6 +65,10 @@ def test_the_other_queries_give_no_rows_without_sales(spark, no_sales_folder, na
         "restatement_impact",
         "incremental_extract_refresh",
         "fact_upsert",
+        "fact_version_history",
+        "star_enforce_references",
+        "reconcile_totals",
+        "duplicate_bookings",
         "feed_quarantine",
         "weighted_assign",
         "assign_member",

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from tallystar import load_star
 from tallystar.model import BIGINT, schema_of
-from tallystar.operators import extracts, joins, keysets, kpis, measures, ranking, view
+from tallystar.operators import calibration, extracts, joins, keysets, kpis, measures, ranking, view
+from tallystar.plans import pack
 from tallystar.queries import all_queries
-from tallystar.session import using_settings
+from tallystar.session import own_session, using_settings
 from tallystar.sources.literals import lookup_table
+from tallystar.sources.scratch import materialize
 from tests.compare import sorted_rows
-
-
-def plan_of(table) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
+from tests.plans import plan_of, plans_run
 
 
 @pytest.fixture
@@ -44,6 +43,15 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert not joins.fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "k long"))
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 5000)", "array(named_struct('name', repeat('x', 5000)))"])
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark, value):
+    customers = materialize(spark.range(30_000).selectExpr("id", f"{value} AS name"))
+    assert joins.fits_broadcast(customers.select("id")) and not joins.fits_broadcast(customers)
+    lines = spark.range(10**7)
+    for joined in (lines.join(joins.broadcast_if_small(customers), "id"), joins.lookup(lines, customers, ["id"])):
+        assert "SortMergeJoin" in plan_of(joined)
+
+
 def test_a_small_summary_of_a_large_table_can_be_broadcast_once_measured(spark):
     summary = spark.range(10**7).groupBy(F.expr("id % 3 AS id")).count()
     assert not joins.fits_broadcast(summary)
@@ -110,3 +118,44 @@ def test_lines_are_summed_before_any_shuffle_even_without_broadcasts(spark, awkw
 def test_group_leaders_are_picked_in_each_task_before_the_shuffle(spark, awkward_folder):
     leaders = measures.customer_rank_within(load_star(spark, awkward_folder), by=["year"])
     assert re.search("WindowGroupLimit .* Partial", plan_of(leaders))
+
+
+def test_long_lists_are_cut_without_sending_a_whole_group_to_one_task(spark, scores):
+    _, table = scores
+
+    def lists() -> list:
+        return [
+            ranking.ranked_within(table, "value", "key", "place", ["team"], 30).select("key", "place"),
+            ranking.first_rows(table, ["team"], [F.desc("value"), "key"], 30, "place"),
+        ]
+
+    with using_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 29}):
+        spread = lists()
+    for long, short in zip(spread, lists()):
+        assert "_slice" in plan_of(long) and "_slice" not in plan_of(short)
+        assert sorted_rows(long) == sorted_rows(short)
+
+
+def test_the_pack_reads_the_fact_in_three_actions(spark, awkward_folder, target):
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), plans_run(spark) as plans:
+        pack.refresh_pack(spark, awkward_folder, target, "2025-11")
+    assert sum("fact_sales.parquet" in plan for plan in plans) == 3
+
+
+def test_a_session_of_its_own_inherits_settings_and_keeps_its_changes_to_itself(spark):
+    with using_settings(spark, {joins.BROADCAST_LIMIT_SETTING: 5}):
+        session = own_session(spark, {"spark.sql.shuffle.partitions": 99})
+    assert session.conf.get(joins.BROADCAST_LIMIT_SETTING) == "5"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (session, spark)] == ["99", "4"]
+
+
+def test_calibration_leaves_adaptive_execution_on_for_its_neighbours(spark, awkward_folder, monkeypatch):
+    seen, fit_markets = set(), calibration._fit_markets
+
+    def watched(cells):
+        seen.add(spark.conf.get("spark.sql.adaptive.enabled"))
+        return fit_markets(cells)
+
+    monkeypatch.setattr(calibration, "_fit_markets", watched)
+    assert all_queries()["mix_calibration"](spark, awkward_folder).sparkSession is spark
+    assert seen == {"true"}
