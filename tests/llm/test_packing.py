@@ -29,7 +29,7 @@ def pieces_of():
         for doc_id, text, *_ in docs:
             ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
             spans = [(max(end - 1024, 0), end) for end in range(len(ids), 0, -1024)][::-1]
-            pieces += [(doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(spans)]
+            pieces += [(doc_id, n, at, end - at, ids[at:end].tobytes()) for n, (at, end) in enumerate(spans)]
         return in_order(pieces)
 
     return cut

@@ -55,7 +55,7 @@ def test_the_limits_on_words_and_repeats_are_exact(spark):
         return " ".join([*["again"] * repeated, *(f"w{number}" for number in range(distinct))])
 
     docs = documents(spark, enumerate([text(49, 0), text(50, 0), text(30, 30), text(30, 31)]))
-    assert sorted_rows(quality_rules.judge(docs), "doc_id", "base_failed") == list(enumerate([True, False, False, True]))
+    assert sorted_rows(quality_rules.judge(docs).where("base_failed"), "doc_id") == [(0,), (3,)]
 
 
 def test_compression_rejects_what_the_word_counts_let_through(spark):

@@ -33,7 +33,8 @@ def test_new_forms_are_caught_anywhere_in_a_text_and_odd_rows_are_scored(spark):
     taught = [(n, f"{prose(n)} {INSULTS[n % 3]}" if n % 4 == 0 else prose(n)) for n in range(240)]
     unseen = [(1000, f"{prose(1000, 2000)} You ZORFQUATS, you blixnard!"), (1001, prose(1001))]
     docs = with_clashing_columns(documents(spark, taught + unseen + ODD_ROWS))
-    marks = labels(spark, [*((n, int(n % 4 == 0)) for n in range(240)), (0, 0), (1, None), (None, 1), (-1, 0), (777, 1)])
+    odd_marks = [(0, 0), (1, None), (None, 1), (-1, 0), (777, 1)]
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(240)] + odd_marks)
 
     scored = rows(toxicity.score_toxicity(docs, marks), "doc_id", "score")
     assert len(scored) == docs.count() and all(0 <= score <= 1 for _, score in scored)

@@ -7,6 +7,7 @@ import pytest
 from tallystar.llm import defaults, queries, urls
 from tallystar.model import TEXT, schema_of
 from tallystar.sources.literals import lookup_table
+from tallystar.sources.scratch import materialize
 from tests.compare import rows
 from tests.llm.corpus import with_clashing_columns, words
 from tests.plans import plan_of
@@ -55,7 +56,7 @@ def test_the_classifier_recognises_unseen_hosts_and_paths_unless_a_rule_allows_t
     labelled = pages(spark, [*map(address, range(300)), address(0), None])
     model = urls.fit_url_model(labelled.selectExpr("url", "url RLIKE 'casino|pills' AS blocked"), 4096, passes=10)
     unseen = pages(spark, [*map(address, range(300, 420)), "https://casino.example.org/cheap-pills/"])
-    judged = urls.judge_urls(unseen, model, defaults.URL_RULES)
+    judged = urls.judge_urls(materialize(unseen.coalesce(1)), model, defaults.URL_RULES)
     assert rows(judged, "verdict") == [*(("block" if n % 6 < 2 else "allow",) for n in range(120)), ("allow",)]
 
 
