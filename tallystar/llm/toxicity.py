@@ -1,14 +1,15 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The scaling (Wang and Manning, 2012) lets n-grams that lean clearly to one class take large weights cheaply, and
-n-grams of characters also catch inflected and compound forms. A few words can make a long text toxic, so n-grams
-count as present or absent, and those whose counts do not differ significantly between the classes are left out.
+n-grams of characters also catch inflected and compound forms. A few words can make a long text toxic, so repeats
+count only logarithmically, and n-grams that are not significantly more common in one class are left out.
 
 Only the text enters a score. A null text scores as an empty one, equal texts score alike, and every input row gets
 its own result, also with a null or repeated id. With labels of one class only, or none, all scores are equal.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,15 +27,16 @@ from tallystar.llm.fitting import bounded_sample, sum_over
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
+LETTERS = re.compile(r"\w+")
 NGRAM_LENGTHS = range(4, 8)
 HASH_BITS = 22
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-# The likelihood-ratio statistic that chance exceeds for one n-gram in ten thousand.
-SIGNIFICANT = 15.1
+# The likelihood-ratio statistic that chance exceeds for one n-gram in a thousand.
+SIGNIFICANT = 10.8
 # Long texts hold more n-grams by chance, so values shrink with a low power of the number of n-grams. The offset
 # keeps them from growing large in very short texts.
-TYPICAL_NGRAMS, NGRAM_OFFSET, LENGTH_POWER = 3000, 100, 0.25
-PENALTY = 0.5
+TYPICAL_NGRAMS, NGRAM_OFFSET, LENGTH_POWER = 2000, 100, 0.25
+PENALTY = 1.0
 MAX_ITERATIONS = 60
 
 
@@ -82,8 +84,8 @@ def fit_toxicity_model(
 def log_count_ratios(counts: np.ndarray, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that best tell the classes apart, and the logarithm of each one's toxic over its clean frequency.
 
-    `counts` has a row for clean and one for toxic texts. One pseudo-count per n-gram is shared between the classes
-    in proportion to their totals, so that a rare n-gram leans to neither.
+    `counts` holds the number of clean texts with each n-gram, and that of toxic ones. One pseudo-count per n-gram is
+    shared between the classes in proportion to their totals, so that a rare n-gram leans to neither.
     """
     totals = counts.sum(axis=1, keepdims=True)
     if not totals.all():
@@ -120,27 +122,31 @@ def _no_counts() -> np.ndarray:
 def _count_ngrams(examples: pa.RecordBatch) -> np.ndarray:
     counts = _no_counts()
     for label, text in zip(examples["label"].to_pylist(), examples["text"]):
-        counts[label][_ngram_hashes(text.as_py())] += 1
+        held, _ = _ngram_hashes(text.as_py())
+        counts[label][held] += 1
     return counts
 
 
 def _features(text: bytes, ngrams: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in `ngrams` of those that the text holds, and their scaled values."""
-    held = _ngram_hashes(text)
+    held, repeats = _ngram_hashes(text)
     both = np.sort(np.concatenate([held, ngrams]), kind="stable")
-    places = ngrams.searchsorted(both[1:][both[1:] == both[:-1]]).astype(np.int32)
-    return places, scales[places] * (TYPICAL_NGRAMS / (len(held) + NGRAM_OFFSET)) ** LENGTH_POWER
+    common = both[1:][both[1:] == both[:-1]]
+    places = ngrams.searchsorted(common).astype(np.int32)
+    shrinkage = (TYPICAL_NGRAMS / (len(held) + NGRAM_OFFSET)) ** LENGTH_POWER
+    return places, scales[places] * (1 + np.log(repeats[held.searchsorted(common)])) * shrinkage
 
 
-def _ngram_hashes(text: bytes) -> np.ndarray:
-    """The distinct hashes, ascending, of the n-grams of a text in lower case and with single spaces around words."""
-    plain = " ".join(["", *text.decode(errors="replace").lower().split(), ""])
+def _ngram_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, ascending, of the n-grams of each lower-cased word between two spaces, and their counts."""
+    plain = " ".join(["", *LETTERS.findall(text.decode(errors="replace").lower()), ""])
     characters = np.frombuffer(plain.encode("utf-32-le"), np.uint32)
-    rolling, found = np.zeros(len(characters) + 1, np.uint32), []
+    rolling, in_one_word, found = np.zeros(len(characters) + 1, np.uint32), np.ones(len(characters), bool), []
     for length in range(1, NGRAM_LENGTHS.stop):
         rolling = (rolling[:-1] ^ characters[length - 1 :]) * HASH_MULTIPLIER
         rolling ^= rolling >> 15
+        if length > 2:
+            in_one_word = in_one_word[: len(rolling)] & (characters[length - 2 : -1] != ord(" "))
         if length in NGRAM_LENGTHS:
-            found.append(rolling)
-    hashes = np.sort(np.concatenate(found) >> (32 - HASH_BITS))
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+            found.append(rolling[in_one_word])
+    return np.unique(np.concatenate(found) >> (32 - HASH_BITS), return_counts=True)
