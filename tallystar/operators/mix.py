@@ -22,7 +22,7 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.pricing import line_measures
 from tallystar.operators.series import share
 from tallystar.operators.stacking import union_all
-from tallystar.operators.view import summarize
+from tallystar.operators.view import sales_view
 from tallystar.session import run_together
 from tallystar.sources.scratch import materialize
 
@@ -69,15 +69,17 @@ def mix_buckets(mix: PlannedMix) -> DataFrame:
 def mix_vs_weights(star: Star, mix: PlannedMix) -> DataFrame:
     """Each member's actual share of the dated lines beside its planned share, also if it has only one of the two."""
     # Months, regions and channels have few combinations, so one set of counts serves all three.
-    combined = summarize(star, ["year", "month", "region_id", "channel_id"], ["transactions"]).selectExpr(
-        "stack(3, 'month', CAST(month AS BIGINT), 'region', region_id, 'channel', channel_id) AS (kind, member)",
+    markets, products = ["year", "month", "region_id", "channel_id"], ["product_id"]
+    counts = sales_view(star, ["year", "month"]).groupingSets([markets, products], *markets, *products)
+    actual = counts.agg(F.count("*").alias("transactions")).selectExpr(
+        """stack(4, 'month', CAST(month AS BIGINT), 'region', region_id, 'channel', channel_id, 'product', product_id)
+           AS (kind, member)""",
         "year",
         "transactions",
     )
-    products = _by_member("product", summarize(star, ["year", "product_id"], ["transactions"]).drop("year"))
     planned = [_by_member(kind, valid_weights(mix[kind])) for kind in WEIGHT_KINDS]
     members = (
-        union_all([combined, products, *planned])
+        union_all([actual.where("member IS NOT NULL"), *planned])
         .groupBy("kind", "year", "member")
         .agg(F.expr("coalesce(sum(transactions), 0) AS line_count"), F.expr("coalesce(sum(weight), 0) AS weight"))
     )

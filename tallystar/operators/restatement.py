@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 
 from tallystar.functions.money import ratio, sum_lines, total, total_or_zero
 from tallystar.model import Star
-from tallystar.operators.feed import priced_lines, usable_entries
+from tallystar.operators.feed import priced_lines
 from tallystar.operators.keysets import key_set, mark_members
 from tallystar.operators.series import over
 from tallystar.operators.stacking import union_all
 from tallystar.operators.view import sales_view, summarize
+from tallystar.sources.scratch import materialize
 
 
 def restatement_impact(star: Star, feed: DataFrame) -> DataFrame:
     """Each calendar month's revenue before and after applying the feed, with the change so far that year."""
     month = ["year", "year_month"]
-    corrected = key_set(usable_entries(feed, star["dim_product"]), "transaction_id")
+    winners = materialize(priced_lines(feed, star["dim_product"]).select("transaction_id", "date_key", "net_revenue"))
+    corrected = key_set(winners, "transaction_id")
     reported = (
         mark_members(sales_view(star, month), corrected, "transaction_id", "corrected")
         .groupBy(*month)
@@ -23,7 +25,7 @@ def restatement_impact(star: Star, feed: DataFrame) -> DataFrame:
             sum_lines("if(corrected, NULL, net_revenue)").alias("restated"),
         )
     )
-    from_feed = summarize(star.replace(fact_sales=priced_lines(feed, star["dim_product"])), month, ["net_revenue"])
+    from_feed = summarize(star.replace(fact_sales=winners), month, ["net_revenue"])
     months = (
         union_all([reported, from_feed.withColumnRenamed("net_revenue", "restated")])
         .groupBy(*month)

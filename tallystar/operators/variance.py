@@ -65,11 +65,13 @@ def anomaly_drivers(star: Star, threshold_pct: float = ALERT_THRESHOLD_PCT, n: i
     )
     lines = lookup(sales_view(star, ["year_month"]), sides, ["year_month"], "left_semi", spread_by="transaction_id")
     members = {"region_id": "region", "channel_id": "channel", "product_id": "product", "customer_id": "customer"}
+    grains = [["year_month", "region_id", "channel_id", "product_id"], ["year_month", "customer_id"]]
     member_months = (
-        lines.withColumnsRenamed(members)
-        .unpivot(["year_month", "net_revenue"], list(members.values()), "dimension", "member_id")
-        .groupBy("year_month", "dimension", "member_id")
+        lines.groupingSets(grains, "year_month", *members)
         .agg(sum_lines("net_revenue").alias("net_revenue"))
+        .withColumnsRenamed(members)
+        .unpivot(["year_month", "net_revenue"], list(members.values()), "dimension", "member_id")
+        .where("member_id IS NOT NULL")
     )
     changes = (
         lookup(member_months, sides, ["year_month"], spread_by="member_id")
