@@ -7,7 +7,8 @@ is all that links connect. Signatures only propose links; each is confirmed on t
 2. In each band's bucket, every member is compared with the one of the smallest id. These stars make at most one
    candidate per document and band, however large the bucket.
 3. Two members can be alike though neither is like the centre. Buckets whose members are still in different groups
-   are therefore finished exactly, with further stars inside tiles of bounded size.
+   are therefore finished exactly. Members with too few shingles in common with other groups are ruled out by
+   counting; the others meet in further stars, inside tiles of bounded size.
 
 So the only link that can be missed is one between sets that share no bucket; see `minhash.band_length`.
 
@@ -36,7 +37,7 @@ def find_groups(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id in its group) and `kept` (it has that id).
 
-    A tile holds two blocks of about `block_shingles` shingles. That sets the size of tasks and drops no comparison.
+    A tile holds two blocks of up to about `block_shingles` shingles. That bounds a task and drops no comparison.
     """
     sketch = minhash.sketch(shingle_words, similarity_pct / 100)
     sketches = materialize(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
@@ -51,9 +52,9 @@ def find_groups(
     sets = materialize(texts.select("doc_id", minhash.shingle_set(shingle_words).alias("shingles")))
 
     roots = connected_components(_confirmed_spokes(spokes, sets, similarity_pct))
-    more_links = materialize(_links_in_tiles(_unsettled(spokes, roots), sets, similarity_pct, block_shingles))
-    if not more_links.isEmpty():
-        roots = connected_components(roots.union(more_links))
+    linkable = materialize(_still_linkable(materialize(_unsettled(spokes, roots)), sets, similarity_pct))
+    if not linkable.isEmpty():
+        roots = connected_components(roots.union(_links_in_tiles(linkable, sets, similarity_pct, block_shingles)))
 
     grouped = originals.join(roots.toDF("doc_id", "root"), "doc_id", "left").where("copies > 1 OR root IS NOT NULL")
     grouped = materialize(grouped.selectExpr("digest", "coalesce(root, doc_id) AS root"))
@@ -110,35 +111,53 @@ def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(members, mixed, ["bucket"], spread_by="doc_id").select("home", "doc_id", "root").distinct()
 
 
-def _links_in_tiles(unsettled: DataFrame, sets: DataFrame, similarity_pct: int, block_shingles: int) -> DataFrame:
+def _still_linkable(unsettled: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """Those of the unsettled documents, with their `size`, that share enough shingles with other groups for a link.
+
+    This takes one count per shingle, and clears the buckets that a common passage has filled with unlike documents.
+    """
+    sized = unsettled.select("doc_id", "root").distinct().join(sets, "doc_id").withColumn("size", F.size("shingles"))
+    held = sized.select("doc_id", "root", "size", F.explode("shingles").alias("shingle"))
+    spans = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("in_several_groups"))
+    shared = materialize(spans.where("in_several_groups").select("shingle"))
+    counts = lookup(held, shared, ["shingle"], "left_semi", spread_by="doc_id").groupBy("doc_id", "size").count()
+    return unsettled.join(counts.where(f"100 * count >= {similarity_pct:d} * size").drop("count"), "doc_id")
+
+
+def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity_pct: int, block_shingles: int) -> DataFrame:
     """Links between the groups that meet in a home.
 
     Its visitors are hashed into the first blocks and its own group into the rest. Every block of visitors shares a
-    tile with every other block; the home's own documents are connected already and need not meet.
+    tile with every other block; the home's own documents are connected already and need not meet. A home with a
+    large share of all members gets smaller blocks, so that it has tiles for about that share of the tasks.
     """
-    members = materialize(unsettled.join(sets.selectExpr("doc_id", "size(shingles) AS size"), "doc_id"))
+    tasks = shuffle_partitions(sets.sparkSession)
     room = F.greatest("size", F.lit(LEAST_SHINGLES_COUNTED))
+    fair_blocks = F.sqrt(2 * tasks * F.sum(room) / (members.agg(F.sum(room)).first()[0] or 1))
+    block_room = F.least(F.sum(room) / fair_blocks, F.lit(block_shingles))
     visiting = F.col("root") != F.col("home")
     blocks = members.groupBy("home").agg(
-        F.ceil(F.sum(F.when(visiting, room)) / block_shingles).alias("visitor_blocks"),
-        F.ceil(F.sum(F.when(~visiting, room)) / block_shingles).alias("own_blocks"),
+        F.ceil(F.sum(F.when(visiting, room)) / block_room).alias("visitor_blocks"),
+        F.coalesce(F.ceil(F.sum(F.when(~visiting, room)) / block_room), F.lit(1)).alias("own_blocks"),
     )
-    placed = lookup(members, blocks, ["home"], spread_by="doc_id").selectExpr(
-        "home",
-        "doc_id",
-        "root",
+    placed = lookup(members, blocks.where("visitor_blocks > 0"), ["home"], spread_by="doc_id").selectExpr(
+        "*",
         "if(root <> home, pmod(xxhash64(doc_id), visitor_blocks), visitor_blocks + pmod(xxhash64(doc_id), own_blocks))"
         " AS block",
         "if(root <> home, visitor_blocks + own_blocks, visitor_blocks) AS partners",
     )
     paired = placed.join(sets, "doc_id").withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
     tiled = paired.where("partner <> block").selectExpr(
-        "home", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "root", "shingles"
+        "home",
+        "least(block, partner) * (visitor_blocks + own_blocks) + greatest(block, partner) AS tile",
+        "block < partner AS in_lower_block",
+        "root",
+        "shingles",
     )
-    # Tiles are small in bytes for the work they hold, so their partitions must not be merged by size.
-    tile = ["home", "low", "high"]
-    spread = tiled.repartition(shuffle_partitions(sets.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(lambda rows: _link_tile(rows, similarity_pct), "node long, root long")
+    # A home's tiles go to the tasks in turn. They are small in bytes for their work, and must not be merged by size.
+    task = F.pmod(F.hash("home") + F.col("tile"), F.lit(tasks)).cast("int")
+    tiles = tiled.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "home", "tile")
+    return tiles.applyInArrow(lambda rows: _link_tile(rows, similarity_pct), "node long, root long")
 
 
 def _link_tile(tile: pa.Table, similarity_pct: int) -> pa.Table:
@@ -146,13 +165,11 @@ def _link_tile(tile: pa.Table, similarity_pct: int) -> pa.Table:
     sets = tile["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     starts = sizes.cumsum() - sizes
-    _, shingles, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    # A document with too many shingles that no other one here holds cannot be like any of them.
-    hopeful = 100 * np.add.reduceat(holders[shingles] > 1, starts) >= similarity_pct * sizes
+    distinct, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
 
     roots, merged, into = tile["root"].to_numpy().copy(), [], []
-    for centre in np.flatnonzero(hopeful & (tile["block"].to_numpy() == tile["low"].to_numpy())):
-        in_centre = np.zeros(len(holders), np.int32)
+    for centre in np.flatnonzero(tile["in_lower_block"]):
+        in_centre = np.zeros(len(distinct), np.int32)
         in_centre[shingles[starts[centre] : starts[centre] + sizes[centre]]] = 1
         common = np.add.reduceat(in_centre.take(shingles), starts, dtype=np.int32).astype(np.int64)
         reached = np.setdiff1d(roots[_similar(common, sizes + sizes[centre], similarity_pct)], roots[centre])
