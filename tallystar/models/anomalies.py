@@ -22,6 +22,8 @@ from tallystar.sources.scratch import materialize
 SERIES = ("dimension", "member")
 # A few lines do not show how large a series' orders can get. What its peers show counts as this many more lines.
 POOLED_LINES = 100
+# A series with this many lines has its own seasons believed by half, and follows the company's for the rest.
+SEASON_LINES = 120
 # The part of the expected revenue by which even a very large series may stray, as one standard deviation.
 MODEL_TOLERANCE = 0.05
 # The sums over a month's lines that tell how much its revenue varies by chance.
@@ -77,14 +79,18 @@ def _with_expectation(months: DataFrame) -> DataFrame:
     """Add `expected`: the company's `usual` revenue, times the series' level around that month, times its season."""
     relative = months.selectExpr("*", "double(net_revenue) / usual AS relative")
     nearby = over(SERIES, "month_index", "ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING")
+    # Where most months are silent the median says nothing, and the mean of the other months takes its place.
+    flat = "relative / growth_curve"
+    others = f"try_divide(sum({flat}) {nearby} - {flat}, count(*) {nearby} - 1)"
     levelled = _with_growth_curve(relative, SERIES, "relative").selectExpr(
-        "*", f"growth_curve * percentile(relative / growth_curve, 0.5) {nearby} AS level"
+        "*", f"growth_curve * coalesce(nullif(percentile({flat}, 0.5) {nearby}, 0), {others}, 0) AS level"
     )
     # A deviation counts as seasonal if most years share it. An even number of years is tipped towards "none".
     years = f"collect_list(try_divide(relative, level)) {over([*SERIES, 'month_index % 12'])} AS years"
     median = "sort_array(if(size(years) % 2 = 0, array_append(years, 1D), years))[size(years) div 2]"
-    return levelled.selectExpr("*", years).selectExpr(
-        "*", f"usual * level * if(size(years) < 2, 1, {median}) AS expected"
+    trust = f"1 - {SEASON_LINES} / (sum(lines) {over(SERIES)} + {SEASON_LINES}) AS trust"
+    return levelled.selectExpr("*", years, trust).selectExpr(
+        "*", f"usual * level * if(size(years) < 2, 1, 1 + trust * ({median} - 1)) AS expected"
     )
 
 
@@ -102,13 +108,15 @@ def _score() -> Column:
     """The deviation in standard deviations, for a revenue that is the sum of a random number of orders.
 
     Order sizes are taken from the series' other months, so that one huge order cannot explain itself away. They are
-    shrunk towards orders of the series' own mean size that are as uneven as those of its peers.
+    shrunk towards orders of the series' own mean size that are as uneven as those of its peers. The fewer lines
+    that mean rests on, the more room is left for it being too low.
     """
     lines, magnitude, squares = (f"greatest(sum({name}) {over(SERIES)} - {name}, 0)" for name in ORDER_SIZES)
     mean = f"coalesce(nullif(try_divide({magnitude}, {lines}), 0), try_divide(magnitude, lines))"
     pooled = f"{POOLED_LINES} * {mean}"
     order_size = f"try_divide({squares} + {pooled} * {mean} * unevenness, {magnitude} + {pooled})"
-    variance = f"{order_size} * (abs(net_revenue) + abs(expected)) / 2 + pow({MODEL_TOLERANCE} * expected, 2)"
+    doubt = f"(1 + (unevenness - 1) / greatest({lines}, 1))"
+    variance = f"{doubt} * {order_size} * (abs(net_revenue) + abs(expected)) / 2 + pow({MODEL_TOLERANCE} * expected, 2)"
     return F.expr(f"coalesce(try_divide(net_revenue - expected, sqrt({variance})), 0)")
 
 
