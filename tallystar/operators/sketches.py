@@ -77,9 +77,9 @@ def frequent_purchases(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     counters = COUNTERS_PER_FREQUENT_PAIR * one_in
     pairs = lines.selectExpr("customer_id", "product_id", "xxhash64(customer_id, product_id) AS pair")
     shards = pairs.withColumn("shard", F.spark_partition_id() % MERGE_FAN_OUT).groupBy("shard")
-    merged = shards.agg(F.expr(f"approx_top_k_accumulate(pair, {counters:d}) AS counts")).agg(
-        F.expr(f"approx_top_k_combine(counts, {counters:d}) AS counts")
-    )
+    summaries = shards.agg(F.expr(f"approx_top_k_accumulate(pair, {counters:d}) AS counts"))
+    # Spark cannot combine no summaries at all. With a group, a task that has none does not try.
+    merged = summaries.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(counts, {counters:d}) AS counts"))
     candidates = merged.selectExpr(f"explode(approx_top_k_estimate(counts, {counters:d}).item) AS pair")
     counted = (
         pairs.join(F.broadcast(candidates), "pair", "left_semi")

@@ -65,7 +65,7 @@ def anomaly_drivers(star: Star, threshold_pct: float = ALERT_THRESHOLD_PCT, n: i
     )
     lines = lookup(sales_view(star, ["year_month"]), sides, ["year_month"], "left_semi", spread_by="transaction_id")
     members = {"region_id": "region", "channel_id": "channel", "product_id": "product", "customer_id": "customer"}
-    grains = [["year_month", "region_id", "channel_id", "product_id"], ["year_month", "customer_id"]]
+    grains = [["year_month", *keys] for keys in (["region_id", "channel_id"], ["product_id"], ["customer_id"])]
     member_months = (
         lines.groupingSets(grains, "year_month", *members)
         .agg(sum_lines("net_revenue").alias("net_revenue"))
