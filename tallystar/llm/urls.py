@@ -87,13 +87,17 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 def fit_url_model(labelled: DataFrame, buckets: int = 16_384, max_examples: int = 50_000, passes: int = 20) -> UrlModel:
     """Learn from at most `max_examples` rows of `url` and `blocked` (boolean), in at most `passes` passes over them.
 
-    Rows with a null are ignored and repeated rows count once. Without any row, every URL scores 0.5.
+    Blocked and allowed rows weigh half each in all, so a few blocked ones are not outvoted. Rows with a null are
+    ignored and repeated rows count once. Without any row, every URL scores 0.5.
     """
     sample = bounded_sample(labelled.select("url", "blocked").dropna().distinct(), max_examples)
     label = F.col("blocked").cast("double").alias("label")
     described = sample.repartition(TRAINING_TASKS).select(label, _features(F.col("url"), buckets).alias("parts"))
 
-    with cached(described) as examples:
+    with cached(described):
+        [blocked_share] = described.agg(F.avg("label")).first()
+        own_share = F.when(F.col("label") == 1, F.lit(blocked_share)).otherwise(1 - F.lit(blocked_share))
+        examples = described.withColumn("importance", 0.5 / own_share)
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             value, gradient = PENALTY / 2 * weights @ weights, PENALTY * weights
@@ -107,11 +111,10 @@ def fit_url_model(labelled: DataFrame, buckets: int = 16_384, max_examples: int
 
 def _slopes(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Per bucket, the slope of the log loss and the loss of the examples in it. The bias bucket holds each once."""
-    margin, label = F.col("margin"), F.col("label")
+    margin, label, importance = F.col("margin"), F.col("label"), F.col("importance")
+    log_loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
     errors = examples.withColumn("margin", _margin(F.col("parts"), weights)).select(
-        "parts",
-        (logistic(margin) - label).alias("error"),
-        (F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin).alias("loss"),
+        "parts", (importance * (logistic(margin) - label)).alias("error"), (importance * log_loss).alias("loss")
     )
     by_part = errors.select("error", "loss", F.inline("parts"))
     by_bucket = by_part.selectExpr("explode(buckets) AS bucket", "error * value AS slope", "loss")
