@@ -31,6 +31,7 @@ MAX_COPIES = 2
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+ID_BYTES = 2
 SEQUENCE_TOKENS = 1024
 SHARDS = 24
 

@@ -24,10 +24,10 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "labels").where(~defaults.QUALITY_FOLD.held_out()).where("quality = 1").select("doc_id")
 
 
-def standard_pieces(docs: DataFrame) -> DataFrame:
+def standard_pieces(docs: DataFrame, id_bytes: int = defaults.ID_BYTES) -> DataFrame:
     """The documents as pieces of token ids, by the standard tokenizer and sequence length."""
     tokenizer = tokens.tokenizer_path(defaults.TOKENIZER_FILE)
-    return tokens.cut_pieces(docs, tokenizer, defaults.SEQUENCE_TOKENS, defaults.END_OF_DOCUMENT_ID)
+    return tokens.cut_pieces(docs, tokenizer, defaults.SEQUENCE_TOKENS, defaults.END_OF_DOCUMENT_ID, id_bytes)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +84,8 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Each piece's place in the training sequences, with a checksum in place of its token ids."""
-    pieces = standard_pieces(load(spark, folder, "documents"))
+    """Each piece's place in the training sequences, with a checksum in place of its 32-bit token ids."""
+    pieces = standard_pieces(load(spark, folder, "documents"), id_bytes=4)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), defaults.SEQUENCE_TOKENS)
 
 

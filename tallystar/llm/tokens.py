@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 DOCUMENTS_PER_BATCH = 500
-ID_TYPE = "<u4"
 PIECE_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -51,23 +50,27 @@ def read_vocabulary(path: Path | str) -> dict[bytes, int]:
     return {token.translate(byte_of).encode("latin-1"): number for token, number in ordinary.items()}
 
 
-def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: int, id_bytes: int = 4) -> DataFrame:
     """Tokenize each whole text, append `end_id`, and cut only what is longer than `capacity`.
 
     The first piece takes the remainder, so all later ones are full. The columns are `doc_id`, `piece` (from 0),
-    `start` (the document's tokens before the piece), `length`, and `ids` as little-endian unsigned 32-bit numbers.
+    `start` (the document's tokens before the piece), `length`, and `ids` as little-endian unsigned numbers of
+    `id_bytes` each. Two bytes suffice for up to 65,536 tokens, and leave less to store and shuffle.
+
     A null or empty text gives one piece holding `end_id`. The names of special tokens are ordinary text. Every row
     gives its own pieces, also with a null or repeated id; other columns are not passed on. Only the submitting
     machine reads the tokenizer file.
     """
-    vocabulary = read_vocabulary(tokenizer)
+    vocabulary, id_type = read_vocabulary(tokenizer), np.dtype(f"<u{id_bytes}")
+    if max(end_id, *vocabulary.values()) > np.iinfo(id_type).max:
+        raise ValueError(f"the ids do not fit {id_bytes} bytes")
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
         def cut(doc_id: int | None, text: bytes | None) -> Iterator[dict]:
             ids = encoding.encode_to_numpy((text or b"").decode(errors="replace"), disallowed_special=())
-            ids = np.append(ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
+            ids = np.append(ids, np.uint32(end_id)).astype(id_type, copy=False)
             ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
                 held = ids[start:end]

@@ -24,10 +24,10 @@ def pieces_of():
     tokenizer = Tokenizer.from_file(str(tokens.tokenizer_path(defaults.TOKENIZER_FILE)))
     tokenizer.encode_special_tokens = True
 
-    def cut(docs) -> list[tuple]:
+    def cut(docs, id_type: str = "<u2") -> list[tuple]:
         pieces = []
         for doc_id, text, *_ in docs:
-            ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+            ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], id_type)
             spans = [(max(end - 1024, 0), end) for end in range(len(ids), 0, -1024)][::-1]
             pieces += [(doc_id, n, at, end - at, ids[at:end].tobytes()) for n, (at, end) in enumerate(spans)]
         return in_order(pieces)
@@ -71,7 +71,9 @@ def test_millions_of_spaces_in_a_row_are_tokenized(spark):
     assert rows(pieces.groupBy().sum("length")) == [(2_000_001,)]
 
 
-def test_a_tokenizer_of_another_kind_is_refused():
+def test_ids_too_wide_and_a_tokenizer_of_another_kind_are_refused(no_docs):
+    with pytest.raises(ValueError, match="do not fit 1 bytes"):
+        queries.standard_pieces(no_docs, id_bytes=1)
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         tokens.read_vocabulary(tokens.tokenizer_path("word_bpe_49k.json"))
 
@@ -79,7 +81,7 @@ def test_a_tokenizer_of_another_kind_is_refused():
 def test_the_sample_is_packed_whole_and_as_tightly_as_by_sequential_best_fit(spark, data_dir, pieces_of):
     folder = str(data_dir / "sf0.001")
     packed = queries.packed_pieces(spark, folder).collect()
-    expected = pieces_of(rows(queries.load(spark, folder, "documents")))
+    expected = pieces_of(rows(queries.load(spark, folder, "documents")), "<u4")
     assert sorted(piece[:5] for piece in packed) == [(*piece[:4], zlib.crc32(piece[4])) for piece in expected]
     assert sound_sequences(packed, 1024) <= sequential_best_fit([piece.length for piece in packed], 1024)
 
@@ -107,7 +109,7 @@ def test_no_more_sequences_are_opened_than_are_needed(lengths):
 def test_odd_documents_come_back_from_their_sequences(odd_docs, pieces_of):
     packed = packing.pack(with_clashing_columns(queries.standard_pieces(odd_docs)), 1024)
     recovered = [
-        (doc_id, sequence.ids[4 * start : 4 * end])
+        (doc_id, sequence.ids[defaults.ID_BYTES * start : defaults.ID_BYTES * end])
         for sequence in packing.assemble(packed).collect()
         for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], sequence.length])
     ]
