@@ -25,7 +25,6 @@ from tallystar.sources.scratch import materialize
 
 # Bitmap words that one step of the arithmetic covers, over all its queries: enough to vectorise, few enough to cache.
 WORDS_AT_ONCE = 1024
-MAX_SCORE = 2.0**62
 
 # A number per row, as one bitmap per bit, the least significant first.
 Slices = list[np.ndarray]
@@ -48,8 +47,8 @@ def build_index(quantised: DataFrame, block_rows: int = 32_768) -> DataFrame:
 def search(index: DataFrame, queries: DataFrame, k: int, batch_rows: int = 16_384) -> DataFrame:
     """For each quantised query, the `k` best rows of the index other than that of its own id; all, if there are fewer.
 
-    The columns are `query_id`, `rank` (from 1), `vec_id` and `score`. Ties go to the smaller id. Components so
-    large that a score might not fit 64 bits are an error.
+    The columns are `query_id`, `rank` (from 1), `vec_id` and `score`. Ties go to the smaller id. A score that
+    does not fit 64 bits is an error.
     """
     blocks, batches = (index.agg(F.max("block")).first()[0] or 0) + 1, _part_count(queries, batch_rows)
 
@@ -92,19 +91,18 @@ def _search_tile(block: pa.Table, batch: pa.Table, k: int) -> pa.Table:
         ids, lows, bits = np.array(stored["ids"]), np.array(stored["lows"]), stored["bits"]
         query_ids, weights = batch["vec_id"].to_numpy(), _matrix(batch)[:, : len(lows)]
         slices = np.frombuffer(stored["slices"], np.uint64).reshape(bits, len(lows), -1)[:, : weights.shape[1]]
-        lows = lows[: weights.shape[1]]
-        if (np.abs(weights.astype(float)) @ (np.abs(lows.astype(float)) + 2.0**bits)).max() > MAX_SCORE:
-            raise OverflowError("scores may not fit 64 bits; quantise with a smaller scale")
 
         # A negative weight takes the complemented slices, which count down from the attribute's highest value.
         terms = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
-        bases = weights @ lows + np.minimum(weights, 0).sum(axis=1) * (2**bits - 1)
+        # Sums and bases can exceed 64 bits where the score does not, so they meet as Python integers.
+        origins = lows[: weights.shape[1]].astype(object)
+        bases = (weights * np.where(weights < 0, origins + (2**bits - 1), origins)).sum(axis=1)
         at_once = max(WORDS_AT_ONCE // slices.shape[2], 1)
         for first in range(0, len(batch), at_once):
             some = slice(first, first + at_once)
             sums = _weighted_sum(terms, weights[some])
             queries, rows = np.nonzero(_best_rows(sums, _pack(ids != query_ids[some, None]), k))
-            scores = bases[some][queries] + _read(sums, queries, rows)
+            scores = (bases[some][queries] + _read(sums, queries, rows)).astype(np.int64)
             found.append(np.stack([query_ids[some][queries], ids[rows], scores]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
@@ -158,7 +156,7 @@ def _best_rows(sums: Slices, eligible: np.ndarray, k: int) -> np.ndarray:
 
 def _read(sums: Slices, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     held = [bitmaps.view(np.uint8)[queries, rows // 8] >> rows % 8 & 1 for bitmaps in sums]
-    return sum(flags << bit for bit, flags in enumerate(held))
+    return sum(flags.astype(object) << bit for bit, flags in enumerate(held))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

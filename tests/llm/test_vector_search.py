@@ -52,6 +52,8 @@ def test_without_candidates_there_are_no_rows(spark, vectors):
     assert rows(nearest(spark, vectors, 5)) == []
 
 
-def test_scores_that_would_overflow_are_an_error(spark):
-    with pytest.raises(PythonException, match="64 bits"):
+def test_scores_are_exact_up_to_64_bits_and_an_error_beyond(spark):
+    largest = [(number, [(-1) ** number * (1.18e7 - number)]) for number in range(8)]
+    assert sorted_rows(nearest(spark, largest, 7)) == by_brute_force(largest, 7)
+    with pytest.raises(PythonException, match="OverflowError"):
         nearest(spark, [(1, [1e9]), (2, [1e9])], 1).collect()
