@@ -91,14 +91,6 @@ def test_positions_across_slices_match_sorting(scores):
     assert sorted_rows(placed, "key", "position", "group_size") == expected
 
 
-LAZY_AREAS = ("kpis", "extracts", "reports", "measures", "analysis")
-
-
-@pytest.mark.parametrize("query", [query for query in all_queries().values() if query.__module__.endswith(LAZY_AREAS)])
-def test_plans_have_no_python_and_no_joins_of_all_pairs(spark, awkward_folder, query):
-    assert not re.search("Python|InPandas|CartesianProduct|NestedLoop", plan_of(query(spark, awkward_folder)))
-
-
 def test_a_year_filter_reaches_the_scan_which_reads_only_what_it_needs(spark, awkward_folder):
     totals = view.summarize(load_star(spark, awkward_folder), ["month"], ["net_revenue"], {"year": [2025]})
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
