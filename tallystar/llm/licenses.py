@@ -69,7 +69,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     units = per_text(_units, "array<struct<first_line: int, last_line: int, digest: binary>>")
     listed = docs.select("doc_id", units.alias("units")).selectExpr("doc_id", "units[0].digest AS whole", "units")
-    candidates = listed.selectExpr("doc_id", "whole", "posexplode(units) AS (place, unit)")
+    # For a plain explode Spark would first test each list for emptiness, and compute all digests twice.
+    candidates = listed.selectExpr("doc_id", "whole", "posexplode_outer(units) AS (place, unit)")
     candidates = candidates.selectExpr("doc_id", "whole", "place = 0 AS entire", "unit.*")
     matched = lookup(candidates, known, ["digest"], "left", spread_by="doc_id").where("entire OR license IS NOT NULL")
     match = F.when(F.col("license").isNotNull(), F.struct("first_line", "last_line", "license"))
