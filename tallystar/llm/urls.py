@@ -25,6 +25,8 @@ NGRAM_LENGTHS = (3, 4, 5)
 BIAS_BUCKET = 0
 PENALTY = 0.05
 TRAINING_TASKS = 4
+# Spark spells the weights out in every plan that it logs and keeps, so they go there without needless digits.
+WEIGHT_DECIMALS = 3
 
 
 class Rule(NamedTuple):
@@ -122,7 +124,7 @@ def _slopes(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 
 def _margin(parts: Column, weights: Sequence[float]) -> Column:
-    table = constant_array(weights, "double")
+    table = constant_array([round(weight, WEIGHT_DECIMALS) for weight in weights], "double")
 
     def add_part(total: Column, part: Column) -> Column:
         return total + part["value"] * F.aggregate(part["buckets"], F.lit(0.0), lambda held, at: held + table[at])
