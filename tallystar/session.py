@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -19,6 +20,8 @@ SESSION_SETTINGS = {
     # Jobs and streams run the same plans many times. These two let them reuse the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -36,10 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def own_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A copy of a session with other SQL settings, for a job that must not change them for its neighbours."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, str(value))
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A session may list application-wide settings that came too late to take effect. Spark refuses to copy them.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
     return session
 
 
