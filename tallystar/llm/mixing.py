@@ -4,7 +4,8 @@ A source's target over its size is the number of copies due to each of its docum
 every document on its own would miss the target by chance. Pivotal rounding (Deville and Tillé, 1998) pairs documents
 instead, and moves words from one to the other at random until one has a whole number of copies. Each keeps its
 expected copies, and the pair keeps its words. The document left over in each small group goes up a tree to meet
-those of other groups, so a source of any size is spread over many tasks. All of it is Spark expressions.
+those of other groups, so a source of any size is spread over many tasks. The one left at the root tends to be long,
+so a few shorter documents are rounded the other way to make up for rounding it. All of it is Spark expressions.
 
 Sizes are in words; a null text has none. A null source is a source of its own. Rows that are equal in `doc_id`,
 `source` and `text` all count and get the same copies. Draws are hashes of those three, which may be null, so neither
@@ -23,6 +24,8 @@ from tallystar.operators.ranking import with_position
 from tallystar.sources.scratch import materialize
 
 FAN_IN = 64
+SIZE_CLASSES_PER_DOUBLING = 4
+CHOICES_KEPT = 32
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -46,7 +49,8 @@ def plan_copies(docs: DataFrame, weights: DataFrame, share: float, max_copies: i
     The sources divide `share` times the corpus by `weights` (`source`, `weight`). A target stops at `max_copies`
     times its source's size, and the excess goes to the others by weight. Repeated weights add up, and a source
     without a positive weight gets nothing. A source's copies miss its target by at most half of one document, taken
-    together with that document's repeats. A document without words gets only the whole part of the copies due.
+    together with that document's repeats; where lengths vary, by about as much as its shortest ones hold. A document
+    without words gets only the whole part of the copies due.
     """
     sized = materialize(docs.select("doc_id", _pool(), _key(seed), word_count().alias("size")))
     sources = _targets(sized, weights, share, max_copies)
@@ -57,8 +61,9 @@ def plan_copies(docs: DataFrame, weights: DataFrame, share: float, max_copies: i
     units = units.selectExpr(
         "pool", "pmod(key, leaves) AS node", "struct(key, size, size * (rate - floor(rate)) AS mass) AS unit"
     )
-    raised = _round_up(units, sources.agg(F.max("leaves")).first()[0] or 1).withColumn("extra", F.lit(1))
-    return lookup(rows, materialize(raised), ["pool", "key"], "left", spread_by="key").selectExpr(
+    settled = materialize(_settle(units, sources.agg(F.max("leaves")).first()[0] or 1))
+    raised = materialize(_round_up(settled).withColumn("extra", F.lit(1)))
+    return lookup(rows, raised, ["pool", "key"], "left", spread_by="key").selectExpr(
         "doc_id", "pool.source", "key", "size", "source_size", "target", "int(floor(rate) + nvl(extra, 0)) AS copies"
     )
 
@@ -93,38 +98,72 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     return sources.withColumns({"target": target, "rate": F.zeroifnull(F.try_divide(target, size))}).drop("weight")
 
 
-def _round_up(units: DataFrame, leaves: int) -> DataFrame:
-    """The `pool` and `key` of the units that get one more copy. A unit's `mass` is the words still due to it."""
+def _settle(units: DataFrame, leaves: int) -> DataFrame:
+    """Every unit's `pool`, `key`, `size` and `mass`, the words still due to it, after all duels.
+
+    The mass is then nothing or the whole size, but for one unit of each pool.
+    """
     levels = 1
     while FAN_IN ** (levels - 1) < leaves:
         levels += 1
-    raised = []
+    settled = []
     for level in range(levels):
         groups = units.groupBy("pool", "node").agg(F.sort_array(F.collect_list("unit")).alias("units"))
-        start = F.struct(F.col("units")[0].alias("holder"), F.array().cast("array<long>").alias("raised"))
+        start = F.struct(F.col("units")[0].alias("holder"), F.slice("units", 1, 0).alias("settled"))
         outcome = F.aggregate(F.slice("units", 2, F.size("units")), start, partial(_duel, level))
-        settled = groups.select("pool", "node", outcome.alias("outcome"))
-        raised.append(settled.selectExpr("pool", "explode(outcome.raised) AS key"))
-        units = settled.selectExpr("pool", f"node div {FAN_IN} AS node", "outcome.holder AS unit")
-    raised.append(units.where("2 * unit.mass >= unit.size").select("pool", "unit.key"))
-    return reduce(DataFrame.unionByName, raised)
+        outcomes = groups.select("pool", "node", outcome.alias("outcome"))
+        settled.append(outcomes.selectExpr("pool", "inline(outcome.settled)"))
+        units = outcomes.selectExpr("pool", f"node div {FAN_IN} AS node", "outcome.holder AS unit")
+    return reduce(DataFrame.unionByName, settled, units.select("pool", "unit.*"))
 
 
 def _duel(level: int, state: Column, rival: Column) -> Column:
     """One of two units takes as much of their mass as it can hold, with the odds that keep both expectations.
 
-    Either the winner is then full and rounded up, or the loser is empty and rounded down. The other one stays.
+    Either the winner is then full or the loser is empty. That one is settled, and the other one stays.
     """
     holder = state["holder"]
     mass = holder["mass"] + rival["mass"]
     if_won, if_lost = F.least(holder["size"], mass), F.greatest(mass - rival["size"], F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(level), rival["key"]), 11) / 2.0**53
     holder_wins = draw * (if_won - if_lost) < holder["mass"] - if_lost
-    winner, loser = F.when(holder_wins, holder).otherwise(rival), F.when(holder_wins, rival).otherwise(holder)
 
-    def stays(unit: Column, with_mass: Column, raised: Column) -> Column:
-        remaining = F.struct(unit["key"].alias("key"), unit["size"].alias("size"), with_mass.alias("mass"))
-        return F.struct(remaining.alias("holder"), raised.alias("raised"))
+    def outcome(stays: Column, leaves: Column) -> Column:
+        return F.struct(stays.alias("holder"), F.array_append(state["settled"], leaves).alias("settled"))
+
+    def won_by(winner: Column, loser: Column) -> Column:
+        taken = F.least(winner["size"], mass)
+        richer, poorer = winner.withField("mass", taken), loser.withField("mass", mass - taken)
+        return F.when(mass >= winner["size"], outcome(poorer, richer)).otherwise(outcome(richer, poorer))
+
+    return F.when(holder_wins, won_by(holder, rival)).otherwise(won_by(rival, holder))
+
+
+def _round_up(settled: DataFrame) -> DataFrame:
+    """The `pool` and `key` of the units that get one more copy.
+
+    Rounding a pool's last unit leaves it some words `owed`. Each size class offers one raised and one other unit to
+    be turned, so a pool has at most a few hundred such spares however large it is. They are tried longest first,
+    each with the best choices so far, and the choice that ends closest to the target is taken.
+    """
+    rounded = settled.withColumn("raised", F.expr("2 * mass >= size"))
+    classes = rounded.groupBy("pool", "raised", F.floor(SIZE_CLASSES_PER_DOUBLING * F.log2("size"))).agg(
+        F.expr("min_by(struct(size, key, raised), key) AS spare"), F.expr("sum(mass - if(raised, size, 0)) AS owed")
+    )
+    spares = F.sort_array(F.collect_list("spare"), asc=False).alias("spares")
+    pools = classes.groupBy("pool").agg(spares, F.sum("owed").alias("owed"))
+    best = F.aggregate("spares", F.array(_choice(F.col("owed"), F.array().cast("array<long>"))), _try_spare)[0]
+    turned = pools.select("pool", F.explode(best["turned"]).alias("key"))
+    raised_or_turned = rounded.where("raised").select("pool", "key").union(turned)
+    return raised_or_turned.groupBy("pool", "key").count().where("count = 1").drop("count")
+
+
+def _choice(owed: Column, turned: Column) -> Column:
+    """Spares to turn, in a form that sorts by the miss that they leave and then by their number."""
+    return F.struct(F.abs(owed).alias("miss"), F.size(turned).alias("n"), owed.alias("owed"), turned.alias("turned"))
+
 
-    filled = stays(loser, mass - winner["size"], F.concat(state["raised"], F.array(winner["key"])))
-    return F.when(mass >= winner["size"], filled).otherwise(stays(winner, mass, state["raised"]))
+def _try_spare(choices: Column, spare: Column) -> Column:
+    freed = F.when(spare["raised"], spare["size"]).otherwise(-spare["size"])
+    more = F.transform(choices, lambda old: _choice(old["owed"] + freed, F.array_append(old["turned"], spare["key"])))
+    return F.slice(F.sort_array(F.concat(choices, more)), 1, CHOICES_KEPT)

@@ -33,7 +33,7 @@ def exact_targets(sizes: dict[str, int]) -> dict[str, Fraction]:
             del weights[source]
 
 
-def test_every_source_comes_within_half_a_document_of_its_exact_target(spark, sample_folder):
+def test_every_source_comes_close_to_its_exact_target(spark, sample_folder):
     mix = queries.source_mix(spark, sample_folder).toPandas().set_index("doc_id")
     texts = rows(queries.load(spark, sample_folder, "documents"), "doc_id", "text")
     assert mix["size"].to_dict() == {doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", text)) for doc_id, text in texts}
@@ -41,7 +41,7 @@ def test_every_source_comes_within_half_a_document_of_its_exact_target(spark, sa
     for source, docs in mix.groupby("source"):
         assert set(docs.source_size) == {docs["size"].sum()}
         assert docs.target.tolist() == pytest.approx([targets[source]] * len(docs))
-        assert abs(docs.taken.sum() - targets[source]) <= docs["size"].max() / 2
+        assert abs(docs.taken.sum() - targets[source]) <= min(docs["size"].max() / 2, targets[source] / 200)
         assert (docs.copies <= 2).all() and (abs(docs.copies - docs.target / docs.source_size) < 1).all()
 
 
@@ -59,6 +59,14 @@ def test_a_deep_tree_keeps_the_total_and_every_documents_odds_under_any_partitio
     assert sorted_rows(mixing.plan_copies(docs, weights, 1.3, 2, seed=1), "doc_id", "copies") != copies
 
 
+def test_short_documents_make_up_for_rounding_a_very_long_one(spark):
+    docs = documents(spark, enumerate("word " * size for size in (3000, *range(1, 400, 3))))
+    for seed in range(2):
+        plan = mixing.plan_copies(docs, weights_of(spark, ("web", 1)), 0.5, 2, seed)
+        [(missed, most)] = rows(plan.selectExpr("abs(sum(size * copies) - max(target))", "max(copies)"))
+        assert missed <= 10 and most == 1
+
+
 def test_sources_take_their_weights_by_code_point_with_null_last(odd_docs):
     assert sorted_rows(mixing.cyclic_weights(odd_docs, (5, 2, 1))) == [("books", 5), ("web", 2), ("Ω", 1), (None, 5)]
 
