@@ -4,8 +4,8 @@ Two documents are linked if their shingle sets share at least `similarity_pct` p
 is all that links connect. Signatures only propose links; each is confirmed on the full sets.
 
 1. Documents with equal sets become one, so any number of exact copies costs one row.
-2. In each band's bucket, every member is compared with the one of the smallest id. These stars make at most one
-   candidate per document and band, however large the bucket.
+2. In each band's bucket, every member is compared with the most typical one. These stars make at most one candidate
+   per document and band, however large the bucket.
 3. Two members can be alike though neither is like the centre. Buckets whose members are still in different groups
    are therefore finished exactly. Members with too few shingles in common with other groups are ruled out by
    counting; the others meet in further stars, inside tiles of bounded size.
@@ -18,7 +18,7 @@ either: it has no group and is kept. Rows that share an id are one document, to
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm import minhash
@@ -46,7 +46,7 @@ def find_groups(
         usable.groupBy("digest", "buckets").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
-    spokes = _spokes(originals)
+    spokes = materialize(_spokes(originals))
     involved = materialize(spokes.selectExpr("explode(array(doc_id, centre)) AS doc_id").distinct())
     texts = lookup(docs.select("doc_id", "text").dropna(), involved, ["doc_id"], "left_semi")
     sets = materialize(texts.select("doc_id", minhash.shingle_set(shingle_words).alias("shingles")))
@@ -79,11 +79,22 @@ def drop_near_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle_word
 
 
 def _spokes(originals: DataFrame) -> DataFrame:
-    """Each bucket's members other than its `centre`, and in `members` how many it has in all."""
+    """Each bucket's members other than its `centre`, and in `members` how many it has in all.
+
+    The centre is the member with the most company over all its buckets. Among edited copies that is their original,
+    which links them all even where they are too unlike to link one another.
+    """
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("members"))
-    shared = materialize(buckets.where("members > 1"))
-    return materialize(lookup(members, shared, ["bucket"], spread_by="doc_id").where("doc_id <> centre"))
+    shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    company = F.sum("members").over(Window.partitionBy("doc_id"))
+    members = materialize(lookup(members, shared, ["bucket"], spread_by="doc_id").withColumn("company", company))
+    centres = materialize(members.groupBy("bucket").agg(_with_most("company", "doc_id").alias("centre")))
+    return lookup(members.drop("company"), centres, ["bucket"], spread_by="doc_id").where("doc_id <> centre")
+
+
+def _with_most(amount: str, key: str) -> Column:
+    """The aggregate that gives the `key` with the largest `amount`; of several, the smallest."""
+    return F.min_by(key, F.struct(-F.col(amount), key))
 
 
 def _confirmed_spokes(spokes: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
@@ -100,28 +111,38 @@ def _similar(common, sizes, similarity_pct: int):
 
 
 def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
-    """`doc_id` and `root` of the spokes whose bucket holds spokes of several groups.
+    """`home`, `doc_id` and `root` of the spokes whose bucket holds spokes of several groups."""
+    members = spokes.where("members > 2").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    return _pool_mixed_buckets(members.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS root"))
+
 
-    Buckets with the same smallest group are pooled under that `home`, so that bands do not repeat one another's work.
+def _pool_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with a `home` in place of their `bucket`.
+
+    Buckets with the same largest group are pooled under its root, so that bands do not repeat one another's work.
     """
-    members = spokes.where("members > 2").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    members = members.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS root")
-    spans = members.groupBy("bucket").agg(F.min("root").alias("home"), F.max("root").alias("last"))
-    mixed = materialize(spans.where("home <> last").select("bucket", "home"))
-    return lookup(members, mixed, ["bucket"], spread_by="doc_id").select("home", "doc_id", "root").distinct()
+    groups = members.groupBy("bucket", "root").count()
+    buckets = groups.groupBy("bucket").agg(_with_most("count", "root").alias("home"), F.count("*").alias("groups"))
+    mixed = materialize(buckets.where("groups > 1").select("bucket", "home"))
+    return lookup(members, mixed, ["bucket"], spread_by="doc_id").drop("bucket").distinct()
 
 
 def _still_linkable(unsettled: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
     """Those of the unsettled documents, with their `size`, that share enough shingles with other groups for a link.
 
     This takes one count per shingle, and clears the buckets that a common passage has filled with unlike documents.
+    No partner is smaller than the home's smallest member, which also rules out copies with a few edits too many.
     """
     sized = unsettled.select("doc_id", "root").distinct().join(sets, "doc_id").withColumn("size", F.size("shingles"))
     held = sized.select("doc_id", "root", "size", F.explode("shingles").alias("shingle"))
     spans = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("in_several_groups"))
     shared = materialize(spans.where("in_several_groups").select("shingle"))
     counts = lookup(held, shared, ["shingle"], "left_semi", spread_by="doc_id").groupBy("doc_id", "size").count()
-    return unsettled.join(counts.where(f"100 * count >= {similarity_pct:d} * size").drop("count"), "doc_id")
+    hopeful = materialize(unsettled.join(counts.where(f"100 * count >= {similarity_pct:d} * size"), "doc_id"))
+    smallest = materialize(hopeful.groupBy("home").agg(F.min("size").cast("long").alias("smallest")))
+    within_reach = _similar(F.col("count"), F.col("size") + F.col("smallest"), similarity_pct)
+    left = lookup(hopeful, smallest, ["home"], spread_by="doc_id").where(within_reach)
+    return _pool_mixed_buckets(left.selectExpr("home AS bucket", "doc_id", "root", "size"))
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity_pct: int, block_shingles: int) -> DataFrame:

@@ -56,6 +56,20 @@ def test_loose_groups_chains_and_the_exact_threshold_match_all_pairs_across_many
     assert sorted_rows(found) == by_all_pairs(docs, 85)
 
 
+def test_copies_that_resemble_only_their_original_and_those_just_short_of_it_need_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", lambda *_: pytest.fail("the stars left work undone"))
+    rng, original = random.Random(4), words(5, 400)
+
+    def edited(doc_id: int, edits: int) -> tuple[int, str]:
+        places = rng.sample(range(5, 395, 5), edits)
+        return doc_id, " ".join(f"edit{doc_id}" if place in places else word for place, word in enumerate(original))
+
+    docs = [*(edited(number, 8 if number < 50 else 5) for number in range(200)), edited(200, 0)]
+    expected = by_all_pairs(docs, 85)
+    assert [root for _, _, root, _ in expected] == [*range(50), *[50] * 151]
+    assert sorted_rows(near_duplicates.find_groups(documents(spark, docs), 85)) == expected
+
+
 def test_odd_rows_when_nothing_can_be_broadcast(spark, as_if_large):
     docs = documents(spark, [*ODD_ROWS, (4, f"{LONG_TEXT} and more")])
     groups = near_duplicates.find_groups(with_clashing_columns(docs))
