@@ -5,8 +5,12 @@ return rows of the input with their columns unchanged. Nulls, empty texts and re
 stage's operator describes, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar import build_session
 from tallystar.llm import defaults, mixing, near_duplicates, packing, quality_classifier, quality_rules
 from tallystar.llm.queries import load, standard_pieces, trusted_documents
 from tallystar.sources.scratch import materialize
@@ -53,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus and write its training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    packing.assemble(run(build_session(), args.source)).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
