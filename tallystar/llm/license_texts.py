@@ -1,11 +1,12 @@
 """A starter catalogue for licence scans: common short licences, standard file headers and one-line notices.
 
-Licences are named by their SPDX identifiers. For others, add rows to the table, such as the texts of the SPDX list.
+Licences are named by their SPDX identifiers. `read_licenses` adds others, such as the texts of the SPDX list.
 """
 
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.model import TEXT, schema_of
 from tallystar.sources.literals import lookup_table
@@ -128,3 +129,9 @@ def common_licenses(spark: SparkSession) -> DataFrame:
         if spdx_id in TEXTS:
             rows += [(spdx_id, f"{article} {name}\n{TEXTS[spdx_id]}") for article, name in product(("", "The"), names)]
     return lookup_table(spark, rows, schema_of(license=TEXT, text=TEXT))
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one UTF-8 file per licence. A file's name, less any `.txt`, names its licence."""
+    name = F.regexp_replace(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))

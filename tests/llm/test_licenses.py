@@ -64,6 +64,16 @@ def test_the_samples_notices_are_found_as_by_plain_search(spark, sample_folder):
     assert sum(map(bool, found.values())) > 10
 
 
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    own = {"House terms 1.0+": f"{prose(1)}\n\n{prose(2)}", "Other-2.1": prose(3)}
+    for (name, text), suffix in zip(own.items(), (".txt", "")):
+        (tmp_path / f"{name}{suffix}").write_text(f"Copyright (c) <year> <holder>\n\n{text}\n", encoding="utf-8")
+    catalogue = license_texts.common_licenses(spark).union(license_texts.read_licenses(spark, str(tmp_path)))
+    docs = documents(spark, enumerate(as_comment(text, 70) for text in (*own.values(), BSD)))
+    found = licenses.scan_licenses(docs, licenses.known_digests(catalogue))
+    assert sorted_rows(found, "doc_id", "license") == list(enumerate([*own, "BSD-3-Clause"]))
+
+
 def test_odd_rows_and_an_odd_catalogue_that_cannot_be_broadcast(spark, odd_docs, no_docs, as_if_large):
     entries = [("B", prose(906)), ("A", prose(906).upper().replace("SS", "ß")), ("Blank", "..."), ("Null", None)]
     own = licenses.known_digests(lookup_table(spark, [*entries, (None, "x")], schema_of(license=TEXT, text=TEXT)))
