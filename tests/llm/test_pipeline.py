@@ -39,6 +39,15 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, folder):
     assert packed == mixed
 
 
+def test_the_command_writes_nearly_full_sequences_of_clean_documents(spark, folder):
+    documents(spark, CLEAN + JUNK + COPIES).write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    lengths, ids, doc_ids = zip(*rows(spark.read.parquet(f"{folder}/sequences"), "length", "ids", "doc_ids"))
+    assert [len(held) for held in ids] == [2 * length for length in lengths]
+    assert max(lengths) <= 1024 and sum(lengths) >= 0.85 * 1024 * len(lengths)
+    assert set().union(*doc_ids) <= {doc_id for doc_id, *_ in CLEAN}
+
+
 def test_no_documents_give_no_pieces(spark, folder, no_docs):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, folder)) == []
