@@ -71,12 +71,15 @@ def salted_join(
     """A shuffle join that deals the rows of each hot key over as many tasks as its share calls for.
 
     Rows are dealt by a hash of `spread_by`, a column that tells them apart, or by default of all their columns.
-    A retried task therefore deals them the same way. Only the table rows of hot keys are copied.
+    A retried task therefore deals them the same way. Only the table rows of hot keys are copied. Rows with a null
+    key match nothing, so they are dealt over all tasks.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(rows, keys))
     identity = F.xxhash64(*([spread_by] if spread_by else rows.columns))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(identity, F.expr("coalesce(_salts, 1)")))
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    salts = F.expr(f"if({keyless}, {shuffle_partitions(rows.sparkSession)}, coalesce(_salts, 1))")
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(identity, salts))
     copied = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

@@ -37,6 +37,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
         assert per_task.agg(F.max("count")).first()[0] < 6_000
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_salted_join_spreads_the_rows_without_a_key(spark, skewed, as_if_large, how):
+    lines, table = skewed
+    with using_settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        joined = joins.lookup(lines.selectExpr("id", "nullif(k, 0) AS k"), table, ["k"], how)
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6_000
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(10**9))
