@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from tallystar.errors import SchemaError
 from tallystar.model import COLUMN_DEFAULTS, SCHEMAS, TEXT, Star
 from tallystar.sources import filesystem
+from tallystar.sources.csv_pieces import in_pieces
 from tallystar.sources.formats import csv_headers, read_csv
 from tallystar.sources.store import Store, split_by
 
@@ -99,8 +100,13 @@ def _open_parquet(spark: SparkSession, path: str, name: str, schema: StructType)
 
 def _open_csv(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
     """Files are read in one scan per header. Each scan lists the whole folder and opens only its own files."""
-    declared = tuple(schema.names)
-    unusual = {header: files for header, files in csv_headers(spark, path).items() if header != declared}
+    declared, files_of = tuple(schema.names), csv_headers(spark, path)
+    for header, files in files_of.items():
+        _require_columns(name, schema, header, files[0])
+    numbers_and_dates = {field.name for field in schema if field.dataType != TEXT}
+    if not numbers_and_dates.issuperset(chain(*files_of)) and (pieces := in_pieces(spark, path)) != path:
+        path, files_of = pieces, csv_headers(spark, pieces)
+    unusual = {header: files for header, files in files_of.items() if header != declared}
 
     def read(header: Sequence[str], chosen: Column) -> DataFrame:
         layout = StructType([schema[column] if column in declared else StructField(column, TEXT) for column in header])
@@ -109,7 +115,6 @@ def _open_csv(spark: SparkSession, path: str, name: str, schema: StructType) ->
     file = F.col("_metadata.file_path")
     table = read(declared, ~file.isin(list(chain(*unusual.values()))))
     for header, files in unusual.items():
-        _require_columns(name, schema, header, files[0])
         table = table.union(read(header, file.isin(files)))
     return table
 

@@ -1,6 +1,9 @@
 """Typed loading, CSV round trips, published folders and database reads."""
 
+import csv
 import datetime as dt
+import io
+import random
 import uuid
 from pathlib import Path
 
@@ -17,6 +20,8 @@ from tallystar import Store, load_star, load_table
 from tallystar.errors import ConcurrentWriteError, DataCheckError, SchemaError
 from tallystar.model import BIGINT, DATE, MONEY, SCHEMAS, STAR_TABLES, TEXT, schema_of
 from tallystar.plans import exports, imports
+from tallystar.session import using_settings
+from tallystar.sources.csv_pieces import LARGEST_WHOLE_FILE_SETTING
 from tallystar.sources.formats import FORMATS, export_csv, read_csv
 from tallystar.sources.jdbc import Database
 from tallystar.sources.literals import lookup_table
@@ -81,6 +86,41 @@ def test_csv_columns_may_come_in_any_order_and_among_others(spark, tmp_path):
     assert rows(load_table(spark, str(tmp_path), "dim_channel")) == [(1, "Online")]
 
 
+@pytest.fixture
+def in_small_blocks(spark):
+    with using_settings(spark, {LARGEST_WHOLE_FILE_SETTING: 1000, "spark.sql.files.maxPartitionBytes": 300}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_files_are_parsed_in_pieces_though_names_span_lines(spark, tmp_path, in_small_blocks, line_end):
+    rng = random.Random(1)
+    names = ["".join(rng.choices(['"', ",", "\n", "\r\n", " ", "é"], k=rng.randint(1, 9))) for _ in range(150)]
+    names[70:72] = ["a line\n" * 150, "x" * 1000]
+    channels = list(enumerate(names))
+    reordered = [("channel_name", "channel_id"), *((name, -1 - key) for key, name in channels)]
+    (folder := tmp_path / "dim_channel.csv").mkdir()
+    for number, records in enumerate([[("channel_id", "channel_name"), *channels], reordered]):
+        csv.writer(text := io.StringIO(), lineterminator=line_end).writerows(records)
+        (folder / f"part {number}.csv").write_bytes(text.getvalue().removesuffix(line_end).encode("utf-8-sig"))
+
+    loaded = load_table(spark, str(tmp_path), "dim_channel")
+    with using_settings(spark, {LARGEST_WHOLE_FILE_SETTING: 10**9}):
+        uncut = load_table(spark, str(tmp_path), "dim_channel")
+    written = sorted([*channels, *((key, name) for name, key in reordered[1:])])
+    # Cut or not, a file's own line end reads as LF inside a name.
+    assert sorted_rows(loaded) == sorted_rows(uncut) == [(key, name.replace(line_end, "\n")) for key, name in written]
+    assert loaded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40
+
+
+def test_a_broken_record_in_a_large_csv_file_is_still_an_error(spark, tmp_path, in_small_blocks):
+    # The record without a name field is broken on purpose.
+    sound = "".join(f'{number},"two\nlines"\n' for number in range(50))
+    (tmp_path / "dim_channel.csv").write_text(f"channel_id,channel_name\n{sound}99\n{sound}")
+    with pytest.raises(Exception, match="FAILED_READ"):
+        load_table(spark, str(tmp_path), "dim_channel").collect()
+
+
 # Deliberately broken records, made up for the test.
 @pytest.mark.parametrize("record, problem", [("1,", "hold nulls"), ("x,a", "FAILED_READ"), ("1,a,b", "FAILED_READ")])
 def test_a_star_with_a_broken_csv_record_is_not_imported(spark, tmp_path, target, record, problem):
