@@ -13,7 +13,7 @@ is all that links connect. Signatures only propose links; each is confirmed on t
 So the only link that can be missed is one between sets that share no bucket; see `minhash.band_length`.
 
 A null or wordless text has an empty set and is linked with nothing. A row with a null id is linked with nothing
-either: it has no group and is kept. Rows that share an id are one document, to which a link with any of them counts.
+either: it has no group and is kept. Rows that share an id are one document, and its longest text speaks for them all.
 """
 
 import numpy as np
@@ -28,17 +28,51 @@ from tallystar.operators.ranking import first_rows
 from tallystar.session import shuffle_partitions
 from tallystar.sources.scratch import materialize
 
+BLOCK_SHINGLES = 200_000
 # A short document takes up this much of a block, which bounds a tile's documents as well as its shingles.
 LEAST_SHINGLES_COUNTED = 100
 
 
 def find_groups(
-    docs: DataFrame, similarity_pct: int = 80, shingle_words: int = 5, block_shingles: int = 200_000
+    docs: DataFrame, similarity_pct: int = 80, shingle_words: int = 5, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id in its group) and `kept` (it has that id).
 
     A tile holds two blocks of up to about `block_shingles` shingles. That bounds a task and drops no comparison.
     """
+    distinct = _one_row_per_id(texts := docs.select("doc_id", "text"))
+    groups = _groups(distinct, similarity_pct, shingle_words, block_shingles)
+    if distinct is texts:
+        return groups
+    groups = materialize(groups)
+    return lookup(docs.select("doc_id"), groups, ["doc_id"]).union(groups.where("doc_id IS NULL"))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle_words: int = 5) -> DataFrame:
+    """The document with the smallest id of each group, with its columns unchanged. A repeated id keeps one row."""
+    distinct = _one_row_per_id(docs)
+    groups = _groups(distinct, similarity_pct, shingle_words, BLOCK_SHINGLES)
+    return _join_ids(distinct, materialize(groups.where("NOT kept").select("doc_id")), "left_anti").select("row.*")
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share an id, the one with the longest text. If no id repeats, this is `docs` itself."""
+    repeated = materialize(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs
+    longest_first = [F.length("row.text").desc(), F.col("row.text"), F.to_json("row")]
+    chosen = first_rows(_join_ids(docs, repeated, "left_semi"), ["doc_id"], longest_first, 1, "turn")
+    return materialize(_join_ids(docs, repeated, "left_anti").select("row").union(chosen.select("row"))).select("row.*")
+
+
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents that are among the ids, or are not, each packed into `row` so that no column's name can clash."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    return lookup(rows, ids, ["doc_id"], how, spread_by="version")
+
+
+def _groups(docs: DataFrame, similarity_pct: int, shingle_words: int, block_shingles: int) -> DataFrame:
+    """`find_groups` for documents whose ids do not repeat."""
     sketch = minhash.sketch(shingle_words, similarity_pct / 100)
     sketches = materialize(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -64,20 +98,6 @@ def find_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle_words: int = 5) -> DataFrame:
-    """The document with the smallest id of each group, with its columns unchanged. A repeated id keeps one row."""
-    groups = find_groups(docs, similarity_pct, shingle_words).where("doc_id IS NOT NULL")
-    by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    affected = materialize(by_id.where("NOT kept OR copies > 1"))
-
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    kept = lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti", spread_by="version").select("row.*")
-    if (repeated_ids := affected.where("kept").select("doc_id")).isEmpty():
-        return kept
-    repeated = lookup(rows, repeated_ids, ["doc_id"], "left_semi", spread_by="version")
-    return kept.union(first_rows(repeated, ["doc_id"], [F.to_json("row")], 1, "turn").select("row.*"))
-
-
 def _spokes(originals: DataFrame) -> DataFrame:
     """Each bucket's members other than its `centre`, and in `members` how many it has in all.
 

@@ -11,7 +11,7 @@ from tallystar.llm.components import connected_components
 from tallystar.model import BIGINT, schema_of
 from tallystar.sources.literals import lookup_table
 from tests.compare import rows, sorted_rows
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns, words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns, words
 
 
 def smallest_reachable(nodes, links) -> dict[int, int]:
@@ -90,6 +90,33 @@ def test_one_unchanged_row_stays_per_group_and_repeated_id(odd_docs, no_docs):
     assert rows(near_duplicates.drop_near_duplicates(no_docs)) == []
 
 
+def test_the_longest_text_speaks_for_all_rows_of_a_repeated_id(spark):
+    short, long = prose(1), prose(2, 240)
+    docs = documents(spark, [(1, short), (2, short), (2, long), (2, None), (3, long), (3, prose(3)), (4, prose(3))])
+    assert sorted_rows(near_duplicates.find_groups(docs), "doc_id", "component_id") == [
+        (1, 1),
+        *[(2, 2)] * 3,
+        *[(3, 2)] * 2,
+        (4, 4),
+    ]
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted_rows(kept, "doc_id", "text") == [(1, short), (2, long), (4, prose(3))]
+
+
+def test_rows_that_repeat_many_times_are_compared_once(spark, monkeypatch):
+    link_counts = []
+
+    def counting(links):
+        link_counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counting)
+    docs = documents(spark, [(1, prose(1)), (2, f"{prose(1)} Again.")] * 200)
+    found = sorted_rows(near_duplicates.find_groups(docs), "doc_id", "component_id")
+    assert found == [(1, 1)] * 200 + [(2, 1)] * 200
+    assert link_counts == [1]
+
+
 @pytest.mark.parametrize("size", [8, 60, 4000])
 def test_signatures_agree_as_often_as_the_sets_overlap_even_with_mostly_empty_bins(size):
     rng, probes, agreement = np.random.default_rng(size), minhash.probe_order(192), []
