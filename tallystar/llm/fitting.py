@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUM_BLOCK_LENGTH = 32_768
+SUM_FAN_IN = 256
 REMEMBERED_STEPS = 10
 SUFFICIENT_DECREASE = 1e-4
 NEGLIGIBLE_GAIN = 1e-7
@@ -31,7 +32,8 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], zero: np.ndarray) -> np.ndarray:
     """The sum of an array-valued statistic over all rows. `zero` gives its shape and type.
 
-    Each task sums its own batches, and a shuffle adds the tasks' sums block by block. Only the total is collected.
+    Each task sums its own batches. The tasks' sums go up a tree block by block, so no group holds more than
+    `SUM_FAN_IN` blocks however many tasks there are. Only the total is collected.
     """
     shape, dtype = zero.shape, zero.dtype
     starts = list(range(0, zero.size, SUM_BLOCK_LENGTH))
@@ -47,13 +49,17 @@ def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray],
     def sum_blocks(blocks: pa.Table) -> pa.Table:
         # Sorted, so that rounding does not depend on the order in which the tasks' sums arrive.
         total = sum(np.frombuffer(block, dtype) for block in sorted(blocks["block"].to_pylist()))
-        return pa.table({"start": blocks["start"][:1], "block": [total.tobytes()]})
-
-    schema = "start long, block binary"
-    summed = rows.mapInArrow(sum_batches, schema).groupBy("start").applyInArrow(sum_blocks, schema)
+        return pa.table({"start": blocks["start"][:1], "block": [total.tobytes()], "node": blocks["node"][:1]})
+
+    sums = rows.mapInArrow(sum_batches, "start long, block binary").withColumn("node", F.spark_partition_id())
+    last_node = rows.rdd.getNumPartitions() - 1
+    while last_node > 0:
+        siblings = sums.withColumn("node", F.expr(f"int(node div {SUM_FAN_IN})")).groupBy("start", "node")
+        sums = siblings.applyInArrow(sum_blocks, "start long, block binary, node int")
+        last_node //= SUM_FAN_IN
     total = zero.flatten()
-    for start, block in summed.collect():
-        total[start : start + SUM_BLOCK_LENGTH] = np.frombuffer(block, dtype)
+    for start, block, _ in sums.collect():
+        total[start : start + SUM_BLOCK_LENGTH] += np.frombuffer(block, dtype)
     return total.reshape(shape)
 
 

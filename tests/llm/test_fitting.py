@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from tallystar.llm import fitting
 from tallystar.llm.fitting import SUM_BLOCK_LENGTH, Minimiser, bounded_sample, sum_over
 from tests.compare import rows
+from tests.plans import plans_run
 
 
 def test_the_minimiser_finds_the_bottom_of_a_narrow_bowl():
@@ -29,3 +31,14 @@ def test_arrays_longer_than_a_block_are_summed_over_all_tasks(spark):
         numbers, lambda batch: np.bincount(batch["id"].to_numpy() % length, minlength=length), np.zeros(length, int)
     )
     assert counts.tolist() == [4, 4, *[3] * (length - 2)]
+
+
+@pytest.mark.parametrize("tasks, levels", [(1, 0), (3, 1), (4, 2), (10, 3)])
+def test_the_sums_of_many_tasks_go_up_a_tree(spark, monkeypatch, tasks, levels):
+    monkeypatch.setattr(fitting, "SUM_FAN_IN", 3)
+    numbers = spark.range(1000, numPartitions=tasks)
+    with plans_run(spark) as plans:
+        counts = sum_over(numbers, lambda batch: np.bincount(batch["id"], minlength=1000), np.zeros(1000, int))
+    assert counts.tolist() == [1] * 1000
+    final_tree = plans[-1].partition("\n\n")[0].partition("Initial Plan")[0]
+    assert final_tree.count("FlatMapGroupsInArrow") == levels
