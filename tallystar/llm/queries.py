@@ -3,10 +3,13 @@
 They apply one operator, with the parameters in `defaults`, to a whole table.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm import defaults, licenses, mixing, near_duplicates, packing, quality_rules, tokens, vector_search
+from tallystar.llm.columns import WORD
 from tallystar.llm.license_texts import common_licenses
 from tallystar.llm.quality_classifier import score_quality
 from tallystar.llm.sharding import assign_shards
@@ -58,6 +61,31 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_groups(load(spark, folder, "documents"), defaults.REPORTED_SIMILARITY_PCT)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM placed QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(run) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b ON a.run = b.run AND a.doc_id <> b.doc_id GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= {defaults.REPORTED_SIMILARITY_PCT} * (a.n_shingles + b.n_shingles - common)
+), reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
     docs = load(spark, folder, "documents")

@@ -10,7 +10,7 @@ from tallystar.llm import minhash, near_duplicates, queries
 from tallystar.llm.components import connected_components
 from tallystar.model import BIGINT, schema_of
 from tallystar.sources.literals import lookup_table
-from tests.compare import rows, sorted_rows
+from tests.compare import assert_matches_sql, rows, sorted_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns, words
 
 
@@ -40,6 +40,11 @@ def test_the_sample_has_the_groups_of_all_pairs(spark, data_dir):
     assert sorted_rows(queries.near_duplicate_groups(spark, folder)) == expected
 
 
+def test_the_larger_sample_matches_its_sql(spark, sample_folder):
+    sql = queries.NEAR_DUPLICATE_GROUPS_SQL.replace("FROM documents", f"FROM '{sample_folder}/documents.parquet'")
+    assert_matches_sql(queries.near_duplicate_groups(spark, sample_folder), sql, sample_folder)
+
+
 def test_loose_groups_chains_and_the_exact_threshold_match_all_pairs_across_many_tiles(spark):
     rng, base, tape = random.Random(2), words(1, 120), words(2, 700)
     variants = []
