@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallystar.sources.scratch import materialize, scratch_folder
 
 LARGEST_WHOLE_FILE_SETTING = "spark.tallystar.largestWholeCsvBytes"
-DEFAULT_LARGEST_WHOLE_FILE = 256 * 1024 * 1024
+# Cutting is several times the work of parsing, so it pays only where one task would be busy for minutes.
+DEFAULT_LARGEST_WHOLE_FILE = 4 * 1024**3
 
 
 def in_pieces(spark: SparkSession, path: str) -> str:
@@ -30,17 +31,18 @@ def in_pieces(spark: SparkSession, path: str) -> str:
             "md5(_metadata.file_path) AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS step",
-            """regexp_count(value, '"') % 2 AS odd""",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
             "value",
         )
     )
     blocks = materialize(_blocks(lines))
-    records = lines.join(blocks.drop("header"), ["file", "block"]).selectExpr(
+    records = lines.join(blocks, ["file", "block"]).selectExpr(
         "file", "if(step >= first_record, block, earlier_piece) AS piece", "block", "step", "value"
     )
-    headers = blocks.where("earlier_piece IS NOT NULL AND first_record IS NOT NULL").selectExpr(
-        "file", "block AS piece", "block", "-1L AS step", "header AS value"
-    )
+    first_block = lines.where(r"block = 0 AND value RLIKE r'\S'")
+    opening = first_block.groupBy("file").agg(F.min_by("value", "step").alias("value"))
+    later_pieces = blocks.where("block > 0 AND first_record IS NOT NULL")
+    headers = later_pieces.join(opening, "file").selectExpr("file", "block AS piece", "block", "-1L AS step", "value")
     pieces = records.union(headers).repartition("file", "piece").sortWithinPartitions("file", "piece", "block", "step")
     folder = f"{scratch_folder(spark)}/pieces"
     labelled = pieces.selectExpr("file AS cut_file", "piece AS cut_piece", "value")
@@ -49,7 +51,7 @@ def in_pieces(spark: SparkSession, path: str) -> str:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its file's `header`, the step of the `first_record` to start in it, if any, and the `earlier_piece`.
+    """Per block: the step of the `first_record` to start in it, if any, and the `earlier_piece`.
 
     A piece is named after the block in which its records start. Lines before the first record end the earlier piece.
     """
@@ -57,16 +59,13 @@ def _blocks(lines: DataFrame) -> DataFrame:
         F.sum("odd").alias("odd_lines"),
         F.min("step").alias("first_step"),
         F.expr("nullif(min(step) FILTER (WHERE odd = 1), max(step)) + 1 AS after_closing_quote"),
-        F.expr(r"min_by(value, step) FILTER (WHERE value RLIKE r'\S') AS first_line"),
     )
-    in_order = Window.partitionBy("file").orderBy("block")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     in_a_field = F.sum("odd_lines").over(before) % 2 == 1
     first_record = F.when(in_a_field, F.col("after_closing_quote")).otherwise(F.col("first_step"))
     return counted.withColumn("first_record", first_record).select(
         "file",
         "block",
         "first_record",
-        F.first("first_line", ignorenulls=True).over(in_order).alias("header"),
         F.max(F.when(F.col("first_record").isNotNull(), F.col("block"))).over(before).alias("earlier_piece"),
     )
